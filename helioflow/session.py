@@ -29,18 +29,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a local master without that setting, a fresh folder is created and set;
-    a cluster must name a shared folder itself.
+    On a local master without that setting, a fresh folder is created and used
+    as the checkpoint folder; a cluster must name a shared folder itself.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="helioflow-")
-        spark.conf.set(CHECKPOINT_DIR, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder every executor can reach")
+    root = tempfile.mkdtemp(prefix="helioflow-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

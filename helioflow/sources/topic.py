@@ -28,7 +28,20 @@ def read_topic_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    folder, pattern = stream_location(spark, path)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders: a single file is read as its folder plus a name filter."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
 
 
 def kafka_options(
