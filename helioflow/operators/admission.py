@@ -42,12 +42,26 @@ def valid_polls(polls: DataFrame, feed: str | None = None) -> DataFrame:
     return parse_polls(polls, feed).filter(F.col(ELEMENTS).isNotNull())
 
 
+def _explode(parsed: DataFrame, items, *keep: str) -> DataFrame:
+    """One row per array item, keeping ``keep``; polls without items give no row.
+
+    An outer explode followed by a filter on its own output: Spark cannot push that
+    filter below the explode, so the body is parsed once instead of once per filter.
+    """
+    exploded = parsed.select(*keep, F.posexplode_outer(items).alias("pos", "item"))
+    return exploded.filter(F.col("pos").isNotNull())
+
+
 def poll_elements(polls: DataFrame, feed: str | None = None) -> DataFrame:
     """One row per element of every successful poll, in order: ``feed, poll_id,
     fetched_at, pos, value`` where ``value`` is the element's JSON text."""
-    return valid_polls(polls, feed).select(
-        "feed", "poll_id", "fetched_at", F.posexplode(ELEMENTS).alias("pos", "value")
-    )
+    parsed = parse_polls(polls, feed)
+    rows = _explode(parsed, F.col(ELEMENTS), "feed", "poll_id", "fetched_at")
+    return rows.select("feed", "poll_id", "fetched_at", "pos", F.col("item").alias("value"))
+
+
+def _id_of(field: str):
+    return lambda x: hf.text_field(x, field)
 
 
 def element_id(feed: str | None = None):
@@ -66,8 +80,15 @@ def element_id(feed: str | None = None):
 
 
 def flare_elements(polls: DataFrame) -> DataFrame:
-    """Elements of successful flare polls with their id in ``id`` (NULL when missing)."""
-    return poll_elements(polls, schemas.FLARE_FEED).withColumn("id", element_id(schemas.FLARE_FEED))
+    """Elements of successful flare polls with their id in ``id`` (NULL when missing):
+    ``poll_id, fetched_at, pos, value, id``; each body is parsed once."""
+    parsed = parse_polls(polls, schemas.FLARE_FEED)
+    items = F.transform(
+        F.col(ELEMENTS),
+        lambda x: F.struct(x.alias("value"), _id_of(schemas.FLARES.id_field)(x).alias("id")),
+    )
+    rows = _explode(parsed, items, "poll_id", "fetched_at")
+    return rows.select("poll_id", "fetched_at", "pos", "item.value", "item.id")
 
 
 def known_ids(store: DataFrame, key: str) -> DataFrame:
@@ -75,6 +96,21 @@ def known_ids(store: DataFrame, key: str) -> DataFrame:
     return store.select(F.col(key).cast("string").alias("id")).distinct()
 
 
+def group_by_poll(candidates: DataFrame) -> DataFrame:
+    """Candidates with an id, grouped per ``(id, poll_id)`` with their copies.
+
+    Keyed on the pair, so an id that recurs in every poll is spread over many
+    partitions. Both the first-poll aggregate and the final match read this one
+    grouping, so its shuffle is computed once and reused.
+    """
+    payload = [c for c in candidates.columns if c not in ("id", "poll_id")]
+    return (
+        candidates.filter(F.col("id").isNotNull() & F.col("poll_id").isNotNull())
+        .groupBy("id", "poll_id")
+        .agg(F.collect_list(F.struct(*payload)).alias("copies"))
+    )
+
+
 def first_polls(candidates: DataFrame) -> DataFrame:
     """Per non-null id: its first poll and the highest position it has there.
 
@@ -88,31 +124,53 @@ def first_polls(candidates: DataFrame) -> DataFrame:
     return first.select("id", F.col("first.poll_id").alias("poll_id"), (-F.col("first.neg_pos")).alias("pos"))
 
 
+def _fresh_groups(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``(id, poll_id)`` groups of new ids in their first poll.
+
+    The first poll per id is read from the grouped rows (so the grouping's shuffle is
+    shared, not recomputed from the bodies), and known ids are removed after the
+    per-id reduction: the condition on the reduced value keeps Spark from moving the
+    anti join down onto raw elements.
+    """
+    grouped = group_by_poll(candidates)
+    first = grouped.groupBy("id").agg(F.min(F.struct("poll_id", F.size("copies").alias("n"))).alias("first"))
+    first = first.select("id", F.col("first.poll_id").alias("poll_id"))
+    fresh = first.join(
+        known.withColumnRenamed("id", "known_id"),
+        (F.col("id") == F.col("known_id")) & F.col("poll_id").isNotNull(),
+        "left_anti",
+    )
+    # An inner join against one row per id keeps exactly the first-poll groups; unlike a
+    # semi join it is not pushed below the grouping.
+    return grouped.join(fresh, ["id", "poll_id"], "inner")
+
+
 def fresh_ids(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """First poll and winning position of each id that is not known: ``id, poll_id, pos``."""
-    return first_polls(candidates).join(known, "id", "left_anti")
+    groups = _fresh_groups(candidates, known)
+    return groups.select("id", "poll_id", F.array_max("copies").getField("pos").alias("pos"))
 
 
 def admit(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """Candidates admitted under the first-poll-wins rule: every copy of a new id
     within the first poll that holds it."""
-    fresh = fresh_ids(candidates, known).select("id", "poll_id")
-    return candidates.join(fresh, ["id", "poll_id"], "left_semi")
+    groups = _fresh_groups(candidates, known)
+    return groups.select("id", "poll_id", F.inline("copies"))
 
 
 def admitted_versions(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The one admitted element per new id that is stored: its highest position in
-    its first poll."""
-    fresh = fresh_ids(candidates, known)
-    return candidates.join(fresh, ["id", "poll_id", "pos"], "left_semi")
+    its first poll (copies sort by position first)."""
+    groups = _fresh_groups(candidates, known)
+    return groups.select("id", "poll_id", F.inline(F.array(F.array_max("copies"))))
 
 
-def first_flare_notifications(polls: DataFrame) -> DataFrame:
+def first_flare_notifications(polls: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Per successful notification poll, its lowest-position element whose
     ``messageType`` is exactly ``FLR``, chosen within the row without a shuffle.
 
-    Returns ``poll_id, fetched_at, status, pos, value, id``; ``pos`` and
-    ``value`` are NULL when the poll has no flare notification.
+    Returns ``poll_id, fetched_at, status, pos, value, id``. With ``keep_empty``,
+    successful polls without a flare notification give a row with NULL ``pos``.
     """
     typed = F.transform(
         F.col(ELEMENTS),
@@ -120,20 +178,28 @@ def first_flare_notifications(polls: DataFrame) -> DataFrame:
             i.alias("pos"),
             x.alias("value"),
             hf.text_field(x, "messageType").alias("type"),
+            _id_of(schemas.NOTIFICATIONS.id_field)(x).alias("id"),
         ),
     )
     flare_only = F.filter(typed, lambda e: e.getField("type") == F.lit(schemas.FLARE_MESSAGE_TYPE))
-    first = F.get(flare_only, 0)
-    picked = valid_polls(polls, schemas.NOTIFICATION_FEED).select(
-        "poll_id", "fetched_at", "status", first.alias("first")
+    parsed = parse_polls(polls, schemas.NOTIFICATION_FEED)
+    listed = parsed.select(
+        "poll_id",
+        "fetched_at",
+        "status",
+        F.col(ELEMENTS).isNotNull().alias("valid"),
+        F.posexplode_outer(flare_only).alias("rank", "first"),
     )
-    return picked.select(
+    wanted = F.col("rank") == 0
+    if keep_empty:
+        wanted = wanted | (F.col("rank").isNull() & F.col("valid"))
+    return listed.filter(wanted).select(
         "poll_id",
         "fetched_at",
         "status",
         F.col("first.pos").alias("pos"),
         F.col("first.value").alias("value"),
-        hf.text_field(F.col("first.value"), schemas.NOTIFICATIONS.id_field).alias("id"),
+        F.col("first.id").alias("id"),
     )
 
 
@@ -145,8 +211,7 @@ def admit_flares(polls: DataFrame, flare_store: DataFrame) -> DataFrame:
 
 def admit_notifications(polls: DataFrame, alert_store: DataFrame) -> DataFrame:
     """Admitted notification elements, at most one per poll: ``poll_id, pos, id, value, fetched_at``."""
-    candidates = first_flare_notifications(polls).filter(F.col("pos").isNotNull())
-    candidates = candidates.select("poll_id", "pos", "id", "value", "fetched_at")
+    candidates = first_flare_notifications(polls).select("poll_id", "pos", "id", "value", "fetched_at")
     return admit(candidates, known_ids(alert_store, "message_id"))
 
 
@@ -173,7 +238,9 @@ def poll_outcomes(polls: DataFrame, flare_store: DataFrame, alert_store: DataFra
     )
 
     noted = admit_notifications(polls, alert_store).select("poll_id", F.lit(1).alias("n_admitted"))
-    firsts = first_flare_notifications(polls).select("poll_id", F.col("pos").isNotNull().alias("has_flare"))
+    firsts = first_flare_notifications(polls, keep_empty=True).select(
+        "poll_id", F.col("pos").isNotNull().alias("has_flare")
+    )
     notifications = (
         polls.filter(F.col("feed") == F.lit(schemas.NOTIFICATION_FEED))
         .select("poll_id", "feed")

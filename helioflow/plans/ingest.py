@@ -30,8 +30,7 @@ def admitted_rows(polls: DataFrame, store: DataFrame, spec: RecordSpec) -> DataF
     if spec is FLARES:
         candidates = admission.flare_elements(polls).select("poll_id", "pos", "id", "value")
     else:
-        candidates = admission.first_flare_notifications(polls).filter(F.col("pos").isNotNull())
-        candidates = candidates.select("poll_id", "pos", "id", "value")
+        candidates = admission.first_flare_notifications(polls).select("poll_id", "pos", "id", "value")
     winners = admission.admitted_versions(candidates, admission.known_ids(store, spec.key_column))
     return records.to_rows(records.parse(winners, spec), spec)
 
