@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
+from helioflow.plans.tables import current_stored_rows
 from helioflow.schemas import FLARES, NOTIFICATIONS, RecordSpec
 from helioflow.session import work_dir
 from helioflow.sources.tables import Tables
@@ -214,3 +215,36 @@ def scheduled_feed_ingest(spark: SparkSession, data_dir: str, cycles: int = 4) -
         await_all([job.start(read_polls_stream(spark, watched), {"availableNow": True})])
     await_all([job.start(read_polls_stream(spark, watched), {"availableNow": True})])
     return job.admitted(spark)
+
+
+def feed_to_table_stream(spark: SparkSession, data_dir: str, spec: RecordSpec) -> DataFrame:
+    """End to end: landed responses are admitted and published to a topic by the ingest
+    stream, the loader streams that topic into the table, and readers see the stored
+    rows plus the loaded ones, one current row per id."""
+    tables = Tables(spark, data_dir)
+    root = work_dir(spark, f"feed_to_{spec.table}")
+    landed = os.path.join(root, "landed")
+    landing.publish(spark, _landed_polls(spark, tables, root), landed)
+    ingest_job = feed_ingest_under(tables.flare_store(), tables.alert_store(), root)
+    await_all([ingest_job.start(read_polls_stream(spark, landed), {"availableNow": True})])
+    loader = loader_for(spec, root)
+    await_all([loader.start(read_topic_stream(spark, os.path.join(ingest_job.topic_path, "batch_id=*")))])
+    return current_stored_rows(tables.store(spec), spec).unionByName(loader.current(spark))
+
+
+def _landed_polls(spark: SparkSession, tables: Tables, root: str) -> list[str]:
+    staging = os.path.join(root, "_staging")
+    tables.feed_polls().write.parquet(staging)
+    return landing.data_files(spark, staging)
+
+
+def feed_to_flare_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flare table after landed flare responses flow through admission, the topic
+    and the loader, on top of the stored rows."""
+    return feed_to_table_stream(spark, data_dir, FLARES)
+
+
+def feed_to_notification_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notification table after landed notification responses flow through
+    admission, the topic and the loader, on top of the stored rows."""
+    return feed_to_table_stream(spark, data_dir, NOTIFICATIONS)

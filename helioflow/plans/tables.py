@@ -8,10 +8,11 @@ transforms as checkpointed streams.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioflow import schemas
 from helioflow.operators import envelopes, records
 from helioflow.operators.latest import latest_per_key
 from helioflow.schemas import FLARES, NOTIFICATIONS, RecordSpec
@@ -170,13 +171,25 @@ def topic_to_both_tables_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_tables_sources(Tables(spark, data_dir).topic())
 
 
-__all__ = [
-    "both_tables_sources",
-    "current_stored_rows",
-    "current_topic_rows",
-    "merged_rows",
-    "register_views",
-    "schemas",
-    "topic_rejects",
-    "topic_table_rows",
-]
+
+def upsert_store(spark: SparkSession, data_dir: str, spec: RecordSpec) -> DataFrame:
+    """Merge the topic's rows into the stored table and write the merged table, each
+    row keeping the offset it came from so that a later merge can compare against it.
+    Returns the merged table as readers see it."""
+    from helioflow.session import work_dir
+    from helioflow.sinks.tables import stamp
+
+    tables = Tables(spark, data_dir)
+    target = os.path.join(work_dir(spark, f"upsert_{spec.table}"), spec.table)
+    stamp(merged_rows(tables.store(spec), tables.topic(), spec)).write.parquet(target)
+    return spark.read.schema(spec.store).parquet(target).select(*spec.column_names)
+
+
+def flare_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flare table after merging the topic's rows into it, written anew."""
+    return upsert_store(spark, data_dir, FLARES)
+
+
+def notification_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notification table after merging the topic's rows into it, written anew."""
+    return upsert_store(spark, data_dir, NOTIFICATIONS)

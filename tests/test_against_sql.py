@@ -21,6 +21,8 @@ CASES = {
     "known_message_ids": (tables.known_message_ids, sql.KNOWN_MESSAGE_IDS_SQL),
     "flare_store_merged": (tables.flare_store_merged, sql.FLARE_STORE_MERGED_SQL),
     "notification_store_merged": (tables.notification_store_merged, sql.NOTIFICATION_STORE_MERGED_SQL),
+    "flare_store_upsert": (tables.flare_store_upsert, sql.FLARE_STORE_MERGED_SQL),
+    "notification_store_upsert": (tables.notification_store_upsert, sql.NOTIFICATION_STORE_MERGED_SQL),
     "both_tables_batch": (tables.topic_to_both_tables_batch, sql.BOTH_TABLES_SOURCES_SQL),
     "both_tables_stream": (streams.topic_to_both_tables, sql.BOTH_TABLES_SOURCES_SQL),
     "flare_feed_scan": (ingest.flare_feed_scan, sql.FLARE_FEED_SCAN_SQL),
@@ -29,6 +31,8 @@ CASES = {
     "notification_feed_ingest": (ingest.notification_feed_ingest, sql.NOTIFICATION_FEED_INGEST_SQL),
     "feed_to_flare_table": (ingest.feed_to_flare_table, sql.FEED_TO_FLARE_TABLE_SQL),
     "feed_to_notification_table": (ingest.feed_to_notification_table, sql.FEED_TO_NOTIFICATION_TABLE_SQL),
+    "feed_to_flare_table_stream": (streams.feed_to_flare_table, sql.FEED_TO_FLARE_TABLE_SQL),
+    "feed_to_notification_table_stream": (streams.feed_to_notification_table, sql.FEED_TO_NOTIFICATION_TABLE_SQL),
     "feed_history_first_seen": (ingest.feed_history_first_seen, sql.FEED_HISTORY_FIRST_SEEN_SQL),
     "ingest_rerun_noop": (ingest.ingest_rerun_noop, sql.INGEST_RERUN_NOOP_SQL),
     "ingest_latency": (ingest.ingest_latency, sql.INGEST_LATENCY_SQL),

@@ -219,3 +219,20 @@ def test_poll_outcomes_cover_every_poll(spark):
     assert len(rows) == Tables(spark, SF).feed_polls().count()
     assert all(r.reported_at >= before for r in rows)
     assert {r.outcome for r in rows} <= {"sent", "already_noted", "failed"}
+
+
+def test_landed_files_read_back_as_poll_rows(spark):
+    import os
+
+    from helioflow.session import ship_library, work_dir
+    from helioflow.sources.feeds import read_landed_files, scan_feed
+    from helioflow.streaming.landing import land_response_files
+
+    ship_library(spark)
+    polls = Tables(spark, SF).feed_polls()
+    folder = os.path.join(work_dir(spark, "landed_files"), "responses")
+    land_response_files(polls, folder).collect()
+    back = read_landed_files(spark, folder)
+    got = {r.poll_id: (r.status, r.body) for r in scan_feed(back, "flare").collect()}
+    want = {r.poll_id: (r.status, r.body or "") for r in scan_feed(polls, "flare").collect()}
+    assert got == want
