@@ -2,10 +2,12 @@
 
 Nodes on the left (here flares) link through shared right-hand keys (here
 linked activities). Each round sends every left node's label to its keys and
-back, keeping the smallest; rounds repeat until no label changes. Every round is
-two joins and two grouped ``min`` aggregates, combined map-side, so a key
-shared by very many nodes is reduced per task before its shuffle. Lineage is
-cut after each round with a reliable checkpoint.
+back, keeping the smallest, then lets every node take its label's label
+(pointer jumping), which shortens long chains by half each round; rounds repeat
+until no label changes. Every round is a few joins and grouped ``min``
+aggregates, combined map-side, so a key shared by very many nodes is reduced per
+task before its shuffle. Lineage is cut after each round with a reliable
+checkpoint.
 """
 
 from __future__ import annotations
@@ -29,13 +31,15 @@ def propagate_min_labels(edges: DataFrame, node: str, key: str, max_rounds: int
     for _ in range(max_rounds):
         key_labels = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("label"))
         pulled = edges.join(key_labels, key).groupBy(node).agg(F.min("label").alias("pulled"))
+        merged = labels.join(pulled, node, "left").select(
+            node,
+            F.col("label").alias("previous"),
+            F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
+        )
+        hops = merged.select(F.col(node).alias("label"), F.col("label").alias("hop"))
         step = (
-            labels.join(pulled, node, "left")
-            .select(
-                node,
-                F.col("label").alias("previous"),
-                F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
-            )
+            merged.join(hops, "label", "left")
+            .select(node, "previous", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = step.filter(F.col("label") < F.col("previous")).count()

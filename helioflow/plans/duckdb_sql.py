@@ -465,3 +465,74 @@ SCHEDULED_FEED_INGEST_SQL = f"""WITH {_ELEMENTS}
 SELECT 'flare' AS feed, poll_id, pos, id FROM flare_admitted
 UNION ALL
 SELECT 'notification' AS feed, poll_id, pos, id FROM note_admitted"""
+
+# --- single steps ------------------------------------------------------------------
+
+ROUTE_FLARES_SQL = f"""WITH {_DECODED}
+SELECT key, value, partition, "offset" FROM decoded WHERE key = 'data'"""
+
+ROUTE_NOTIFICATIONS_SQL = f"""WITH {_DECODED}
+SELECT key, value, partition, "offset" FROM decoded WHERE key = 'notifications'"""
+
+NOTIFICATION_JSON_PARSE_SQL = f"""WITH {_DECODED},
+m AS (
+  SELECT partition, "offset",
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN CAST(value AS JSON) END AS j
+  FROM decoded WHERE key = 'notifications'
+)
+SELECT partition, "offset",
+       json_extract_string(j, '$.messageType') AS messageType,
+       json_extract_string(j, '$.messageID') AS messageID,
+       json_extract_string(j, '$.messageURL') AS messageURL,
+       json_extract_string(j, '$.messageIssueTime') AS messageIssueTime,
+       json_extract_string(j, '$.messageBody') AS messageBody
+FROM m"""
+
+FLARE_PROJECT_SQL = f"""WITH {_FLARE_ROWS}
+SELECT partition, "offset", flr_id, begin_time, end_time, peak_time, class_type, source_location,
+       active_region_num, link
+FROM flare_rows"""
+
+NOTIFICATION_PROJECT_SQL = f"""WITH {_NOTE_MSGS}
+SELECT partition, "offset", message_id, message_url, message_issue_time, body AS message_body FROM note_rows"""
+
+NON_NULL_KEY_FILTER_SQL = f"""WITH {_FLARE_MSGS}
+SELECT partition, "offset", flrID AS flr_id FROM flare_parsed WHERE flrID IS NOT NULL"""
+
+CONFORMED_FLARE_ROWS_SQL = f"""WITH {_FLARE_ROWS}
+SELECT {_FLARE_COLS}, partition, "offset" FROM flare_rows"""
+
+FEED_TIMES_SQL = f"""WITH {_FLARE_MSGS}
+SELECT partition, "offset", beginTime AS begin_text, {_time('beginTime')} AS begin_time,
+       peakTime AS peak_text, {_time('peakTime')} AS peak_time,
+       endTime AS end_text, {_time('endTime')} AS end_time
+FROM flare_parsed"""
+
+FLARE_DURATIONS_SQL = f"""WITH {_FLARE_ROWS}
+SELECT partition, "offset", flr_id, duration FROM flare_rows"""
+
+FLARE_CLASSES_SQL = f"""WITH {_FLARE_ROWS}
+SELECT partition, "offset", flr_id, class_type, class_letter, class_type_encoded FROM flare_rows"""
+
+SUMMARIES_SQL = f"""WITH {_NOTE_MSGS}
+SELECT partition, "offset", message_id, message_body FROM note_rows"""
+
+POLL_STATUS_FILTER_SQL = "SELECT poll_id, feed, fetched_at, status, body FROM feed_polls WHERE status = 200"
+
+NOTIFICATION_TYPE_FILTER_SQL = f"""WITH {_ELEMENTS}
+SELECT poll_id, pos, mtype AS message_type, id AS message_id FROM note_el WHERE mtype = 'FLR'"""
+
+ADMITTED_COUNT_SQL = f"""WITH {_ELEMENTS}
+SELECT v.poll_id, CAST(count(a.pos) AS BIGINT) AS admitted
+FROM valid_polls v LEFT JOIN flare_admitted a ON a.poll_id = v.poll_id
+WHERE v.feed = 'flare' GROUP BY v.poll_id"""
+
+STORED_KEY_SCAN_SQL = """SELECT DISTINCT 'solar_data' AS "table", flr_id AS id FROM flare_store
+UNION ALL
+SELECT DISTINCT 'notifications' AS "table", message_id AS id FROM alert_store"""
+
+CREATED_TABLES_SQL = """SELECT 'solar_data' AS "table", count(*) AS rows FROM flare_store
+UNION ALL SELECT 'notifications', count(*) FROM alert_store"""
+
+SERVING_VIEWS_SQL = """SELECT 'solar_data' AS view, count(DISTINCT flr_id) AS rows FROM flare_store
+UNION ALL SELECT 'notifications', count(DISTINCT message_id) FROM alert_store"""

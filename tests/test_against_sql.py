@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff
 from conftest import data_dir
-from helioflow.plans import analytics, connectors, duckdb_sql as sql, ingest, streams, tables
+from helioflow.plans import analytics, connectors, duckdb_sql as sql, ingest, steps, streams, tables
 
 CASES = {
     "decode_envelopes": (tables.decode_envelopes, sql.DECODED_ENVELOPES_SQL),
@@ -64,6 +64,24 @@ CASES = {
     "flare_first_seen_stream": (streams.flare_first_seen_stream, sql.FLARE_FIRST_SEEN_SQL),
     "flare_store_compaction": (connectors.flare_store_compaction, sql.FLARE_STORE_COMPACTED_SQL),
     "alert_store_compaction": (connectors.alert_store_compaction, sql.ALERT_STORE_COMPACTED_SQL),
+    "topic_stream_scan": (steps.topic_stream_scan, sql.DECODED_ENVELOPES_SQL),
+    "stored_key_scan": (steps.stored_key_scan, sql.STORED_KEY_SCAN_SQL),
+    "create_tables": (steps.create_tables, sql.CREATED_TABLES_SQL),
+    "serving_views": (steps.serving_views, sql.SERVING_VIEWS_SQL),
+    "route_flares": (steps.route_flares, sql.ROUTE_FLARES_SQL),
+    "route_notifications": (steps.route_notifications, sql.ROUTE_NOTIFICATIONS_SQL),
+    "flare_project": (steps.flare_project, sql.FLARE_PROJECT_SQL),
+    "notification_project": (steps.notification_project, sql.NOTIFICATION_PROJECT_SQL),
+    "notification_type_filter": (steps.notification_type_filter, sql.NOTIFICATION_TYPE_FILTER_SQL),
+    "non_null_key_filter": (steps.non_null_key_filter, sql.NON_NULL_KEY_FILTER_SQL),
+    "poll_status_filter": (steps.poll_status_filter, sql.POLL_STATUS_FILTER_SQL),
+    "conform_to_table": (steps.conform_to_table, sql.CONFORMED_FLARE_ROWS_SQL),
+    "admitted_count": (steps.admitted_count, sql.ADMITTED_COUNT_SQL),
+    "notification_json_parse": (steps.notification_json_parse, sql.NOTIFICATION_JSON_PARSE_SQL),
+    "feed_times": (steps.feed_times, sql.FEED_TIMES_SQL),
+    "flare_durations": (steps.flare_durations, sql.FLARE_DURATIONS_SQL),
+    "flare_classes": (steps.flare_classes, sql.FLARE_CLASSES_SQL),
+    "summaries": (steps.summaries, sql.SUMMARIES_SQL),
 }
 
 

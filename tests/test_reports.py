@@ -236,3 +236,17 @@ def test_landed_files_read_back_as_poll_rows(spark):
     got = {r.poll_id: (r.status, r.body) for r in scan_feed(back, "flare").collect()}
     want = {r.poll_id: (r.status, r.body or "") for r in scan_feed(polls, "flare").collect()}
     assert got == want
+
+
+def test_first_notification_and_published_topic(spark):
+    from helioflow.plans import steps
+
+    firsts = steps.first_notification(spark, SF).collect()
+    assert len({r.poll_id for r in firsts}) == len(firsts)
+    assert all(json.loads(r.value)["messageType"] == "FLR" for r in firsts)
+    published = steps.topic_publish(spark, SF).collect()
+    by_key = defaultdict(set)
+    for r in published:
+        by_key[bytes(r.key)].add(r.partition)
+    assert all(len(parts) == 1 for parts in by_key.values())
+    assert len(published) == len(ingest.multiplexed_envelopes(spark, SF).collect())
