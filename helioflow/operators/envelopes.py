@@ -25,6 +25,16 @@ def route(decoded: DataFrame, key: str) -> DataFrame:
     return decoded.filter(F.col("key") == F.lit(key))
 
 
+def routed(topic: DataFrame, key: str, *keep: str) -> DataFrame:
+    """Decoded messages of one record type, routed on the raw key bytes.
+
+    Comparing the UTF-8 bytes is the same test as comparing the decoded text, and
+    a Parquet scan can take it as a pushed filter.
+    """
+    raw = topic.filter(F.col("key") == F.lit(bytearray(key.encode("utf-8"))))
+    return decode(raw, *keep)
+
+
 def unrouted(decoded: DataFrame) -> DataFrame:
     """Messages that no route takes: NULL keys and keys other than the two types."""
     routed = F.col("key").isin(schemas.FLARE_KEY, schemas.NOTIFICATION_KEY)

@@ -88,10 +88,3 @@ def table_columns(spec: RecordSpec) -> list[Column]:
 def to_rows(parsed: DataFrame, spec: RecordSpec, *keep: str) -> DataFrame:
     """Accepted messages as table rows, keeping lineage columns named in ``keep``."""
     return accepted(parsed, spec).select(*table_columns(spec), *keep)
-
-
-def topic_rows(decoded: DataFrame, spec: RecordSpec, *keep: str) -> DataFrame:
-    """Route, parse and derive in one step: decoded topic to table rows."""
-    from helioflow.operators.envelopes import route
-
-    return to_rows(parse(route(decoded, spec.topic_key), spec), spec, *keep)

@@ -49,7 +49,7 @@ def current_notifications(tables: Tables) -> DataFrame:
 
 def accepted_flare_messages(topic: DataFrame, fields: list[str] | None = None, *keep: str) -> DataFrame:
     """Every flare message with an id, repeats included, parsed as ``record``."""
-    routed = envelopes.route(envelopes.decode(topic, *keep), schemas.FLARE_KEY)
+    routed = envelopes.routed(topic, schemas.FLARE_KEY, *keep)
     return records.accepted(records.parse(routed, FLARES, fields), FLARES)
 
 
@@ -215,7 +215,7 @@ def republished_flares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_marker_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notification messages by which summary and notes markers their body holds."""
-    routed = envelopes.route(envelopes.decode(Tables(spark, data_dir).topic()), schemas.NOTIFICATION_KEY)
+    routed = envelopes.routed(Tables(spark, data_dir).topic(), schemas.NOTIFICATION_KEY)
     msgs = records.accepted(records.parse(routed, NOTIFICATIONS, ["messageID", "messageBody"]), NOTIFICATIONS)
     body = F.col("record.messageBody")
     return msgs.groupBy(hf.marker_case(body).alias("marker_case")).agg(
@@ -226,7 +226,7 @@ def summary_marker_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flare_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wire field, how many flare messages lack it or fail to parse it."""
-    routed = envelopes.route(envelopes.decode(Tables(spark, data_dir).topic()), schemas.FLARE_KEY)
+    routed = envelopes.routed(Tables(spark, data_dir).topic(), schemas.FLARE_KEY)
     parsed = records.parse(routed, FLARES)
     times = {"beginTime", "peakTime", "endTime"}
 

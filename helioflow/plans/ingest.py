@@ -214,7 +214,7 @@ def feed_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     feed_ids = admission.flare_elements(tables.feed_polls()).select(F.col("id").alias("flr_id"))
     feed_ids = feed_ids.filter(F.col("flr_id").isNotNull()).distinct().withColumn("in_feed", F.lit(True))
-    routed = envelopes.route(envelopes.decode(tables.topic()), schemas.FLARE_KEY)
+    routed = envelopes.routed(tables.topic(), schemas.FLARE_KEY)
     topic_ids = records.parse(routed, FLARES, ["flrID"]).select(F.col("record.flrID").alias("flr_id"))
     topic_ids = topic_ids.filter(F.col("flr_id").isNotNull()).distinct().withColumn("in_topic", F.lit(True))
     both = feed_ids.join(topic_ids, "flr_id", "full_outer")

@@ -26,7 +26,7 @@ from helioflow.streaming.loaders import await_all
 
 
 def _routed(spark: SparkSession, data_dir: str, spec: RecordSpec) -> DataFrame:
-    return envelopes.route(envelopes.decode(Tables(spark, data_dir).topic()), spec.topic_key)
+    return envelopes.routed(Tables(spark, data_dir).topic(), spec.topic_key)
 
 
 def route_flares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def non_null_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted flare message as a typed table row with its offset, before the
     latest row per id is chosen."""
-    return records.topic_rows(envelopes.decode(Tables(spark, data_dir).topic()), FLARES, "partition", "offset")
+    routed = envelopes.routed(Tables(spark, data_dir).topic(), FLARES.topic_key)
+    return records.to_rows(records.parse(routed, FLARES), FLARES, "partition", "offset")
 
 
 def feed_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +129,8 @@ def flare_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted summary of every accepted notification message."""
-    rows = records.topic_rows(
-        envelopes.decode(Tables(spark, data_dir).topic()), NOTIFICATIONS, "partition", "offset"
-    )
+    routed = envelopes.routed(Tables(spark, data_dir).topic(), NOTIFICATIONS.topic_key)
+    rows = records.to_rows(records.parse(routed, NOTIFICATIONS), NOTIFICATIONS, "partition", "offset")
     return rows.select("partition", "offset", "message_id", "message_body")
 
 

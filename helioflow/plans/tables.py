@@ -24,8 +24,7 @@ LINEAGE = ("partition", "offset")
 
 def topic_table_rows(topic: DataFrame, spec: RecordSpec) -> DataFrame:
     """Accepted topic messages of one record type as table rows plus ``partition, offset``."""
-    decoded = envelopes.decode(topic)
-    return records.topic_rows(decoded, spec, *LINEAGE)
+    return records.to_rows(records.parse(envelopes.routed(topic, spec.topic_key), spec), spec, *LINEAGE)
 
 
 def current_topic_rows(topic: DataFrame, spec: RecordSpec, *keep: str) -> DataFrame:
@@ -43,7 +42,7 @@ def current_stored_rows(store: DataFrame, spec: RecordSpec, *keep: str) -> DataF
 
 def topic_rejects(topic: DataFrame, spec: RecordSpec) -> DataFrame:
     """Messages of one record type that cannot be stored because they lack an id."""
-    routed = envelopes.route(envelopes.decode(topic), spec.topic_key)
+    routed = envelopes.routed(topic, spec.topic_key)
     return records.rejects(records.parse(routed, spec, [spec.id_field]), spec)
 
 

@@ -101,7 +101,7 @@ class TableLoader:
         """Start the loader on a topic stream; ``trigger`` as for ``DataStreamWriter.trigger``."""
         ensure_dir(self.table_path)
         ensure_dir(self.rejects_path)
-        routed = envelopes.route(envelopes.decode(topic_stream), self.spec.topic_key)
+        routed = envelopes.routed(topic_stream, self.spec.topic_key)
         writer = (
             routed.writeStream.foreachBatch(self.write_batch)
             .option("checkpointLocation", self.checkpoint)

@@ -56,7 +56,7 @@ class UpdatedAggregate:
 
 
 def accepted_flares(topic_stream: DataFrame, fields: list[str], *keep: str) -> DataFrame:
-    routed = envelopes.route(envelopes.decode(topic_stream, *keep), schemas.FLARE_KEY)
+    routed = envelopes.routed(topic_stream, schemas.FLARE_KEY, *keep)
     return records.accepted(records.parse(routed, FLARES, fields), FLARES)
 
 
