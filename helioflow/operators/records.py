@@ -27,8 +27,13 @@ def parse(routed: DataFrame, spec: RecordSpec, fields: list[str] | None = None)
     Parsing is permissive: unknown fields are ignored, a mistyped field is NULL,
     nested JSON in a text field is kept as its JSON text and broken JSON gives
     NULL everywhere.
+
+    The record comes out of a one-row generator: Spark can push a filter on its
+    fields (such as "has an id") below a plain projection, which would parse every
+    message a second time, but not below a generator.
     """
-    return routed.withColumn(RECORD, F.from_json(F.col("value"), wire_schema(spec, fields)))
+    parsed = F.struct(F.from_json(F.col("value"), wire_schema(spec, fields)).alias(RECORD))
+    return routed.select("*", F.inline_outer(F.array(parsed)))
 
 
 def record_id(spec: RecordSpec) -> Column:
