@@ -203,15 +203,17 @@ def first_flare_notifications(polls: DataFrame, keep_empty: bool = False) -> Dat
     )
 
 
-def admit_flares(polls: DataFrame, flare_store: DataFrame) -> DataFrame:
-    """Admitted flare elements: ``poll_id, pos, id, value, fetched_at``."""
-    candidates = flare_elements(polls).select("poll_id", "pos", "id", "value", "fetched_at")
+def admit_flares(polls: DataFrame, flare_store: DataFrame, *payload: str) -> DataFrame:
+    """Admitted flare elements: ``id, poll_id, pos`` plus the ``payload`` columns asked
+    for (``value``, ``fetched_at``). Only what is asked for travels through the shuffle."""
+    candidates = flare_elements(polls).select("poll_id", "pos", "id", *payload)
     return admit(candidates, known_ids(flare_store, "flr_id"))
 
 
-def admit_notifications(polls: DataFrame, alert_store: DataFrame) -> DataFrame:
-    """Admitted notification elements, at most one per poll: ``poll_id, pos, id, value, fetched_at``."""
-    candidates = first_flare_notifications(polls).select("poll_id", "pos", "id", "value", "fetched_at")
+def admit_notifications(polls: DataFrame, alert_store: DataFrame, *payload: str) -> DataFrame:
+    """Admitted notification elements, at most one per poll: ``id, poll_id, pos`` plus
+    the ``payload`` columns asked for."""
+    candidates = first_flare_notifications(polls).select("poll_id", "pos", "id", *payload)
     return admit(candidates, known_ids(alert_store, "message_id"))
 
 

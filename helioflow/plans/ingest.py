@@ -46,8 +46,8 @@ def feed_to_table(polls: DataFrame, store: DataFrame, spec: RecordSpec) -> DataF
 
 def envelopes_of_admitted(polls: DataFrame, flare_store: DataFrame, alert_store: DataFrame) -> DataFrame:
     """Admitted records of both feeds as ``poll_id, pos, key, value`` UTF-8 envelopes."""
-    flares = envelopes.encode(admission.admit_flares(polls, flare_store), schemas.FLARE_KEY)
-    notes = envelopes.encode(admission.admit_notifications(polls, alert_store), schemas.NOTIFICATION_KEY)
+    flares = envelopes.encode(admission.admit_flares(polls, flare_store, "value"), schemas.FLARE_KEY)
+    notes = envelopes.encode(admission.admit_notifications(polls, alert_store, "value"), schemas.NOTIFICATION_KEY)
     cols = ["poll_id", "pos", "key", "value"]
     return flares.select(*cols).unionByName(notes.select(*cols))
 
@@ -159,12 +159,14 @@ def ingest_rerun_noop(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from each newly admitted flare's begin time to the fetch that admitted it."""
     tables = Tables(spark, data_dir)
-    candidates = admission.flare_elements(tables.feed_polls()).select("poll_id", "pos", "id", "value", "fetched_at")
+    elements = admission.flare_elements(tables.feed_polls())
+    candidates = elements.select(
+        "poll_id", "pos", "id", "fetched_at", hf.text_field(F.col("value"), "beginTime").alias("begin_text")
+    )
     winners = admission.admitted_versions(candidates, admission.known_ids(tables.flare_store(), "flr_id"))
-    begin = hf.feed_time(hf.text_field(F.col("value"), "beginTime"))
     lag = F.floor((F.unix_micros("fetched_at") - F.unix_micros("begin_time")) / F.lit(1_000_000.0))
     return winners.select(
-        F.col("id").alias("flr_id"), "poll_id", "fetched_at", begin.alias("begin_time")
+        F.col("id").alias("flr_id"), "poll_id", "fetched_at", hf.feed_time(F.col("begin_text")).alias("begin_time")
     ).withColumn("lag_seconds", lag.cast("bigint"))
 
 

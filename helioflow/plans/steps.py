@@ -186,8 +186,10 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, all records of one type on one partition; returns what the topic holds."""
     tables = Tables(spark, data_dir)
     polls = tables.feed_polls()
-    notes = topic_messages(admission.admit_notifications(polls, tables.alert_store()), schemas.NOTIFICATION_KEY, "solar-flares")
-    flares = topic_messages(admission.admit_flares(polls, tables.flare_store()), schemas.FLARE_KEY, "solar-flares")
+    notes = topic_messages(
+        admission.admit_notifications(polls, tables.alert_store(), "value"), schemas.NOTIFICATION_KEY, "solar-flares"
+    )
+    flares = topic_messages(admission.admit_flares(polls, tables.flare_store(), "value"), schemas.FLARE_KEY, "solar-flares")
     folder = os.path.join(work_dir(spark, "publish"), "topic")
     notes.unionByName(flares).write.parquet(folder)
     return spark.read.schema(schemas.TOPIC).parquet(folder)

@@ -77,18 +77,24 @@ class FeedIngest:
             known_notes = self._known(spark, batch_id, schemas.NOTIFICATION_FEED, self.alert_store, "message_id")
             known_flares = self._known(spark, batch_id, schemas.FLARE_FEED, self.flare_store, "flr_id")
             # Notifications of a cycle are handled before its flares.
-            notes = admission.admit_notifications(polls, known_notes)
-            flares = admission.admit_flares(polls, known_flares)
-            out = notes.select(F.lit(schemas.NOTIFICATION_FEED).alias("feed"), "poll_id", "pos", "id").unionByName(
-                flares.select(F.lit(schemas.FLARE_FEED).alias("feed"), "poll_id", "pos", "id")
-            )
-            messages = topic_messages(notes, schemas.NOTIFICATION_KEY, self.topic).unionByName(
-                topic_messages(flares, schemas.FLARE_KEY, self.topic)
-            )
-            messages.write.mode("overwrite").parquet(batch_path(self.topic_path, batch_id))
-            out.withColumn("pos", F.col("pos").cast("int")).write.mode("overwrite").parquet(
-                batch_path(self.admitted_path, batch_id)
+            notes = admission.admit_notifications(polls, known_notes, "value")
+            flares = admission.admit_flares(polls, known_flares, "value")
+            admitted = (
+                notes.select(F.lit(schemas.NOTIFICATION_FEED).alias("feed"), "poll_id", "pos", "id", "value")
+                .unionByName(flares.select(F.lit(schemas.FLARE_FEED).alias("feed"), "poll_id", "pos", "id", "value"))
+                .persist()
             )
+            try:
+                is_note = F.col("feed") == F.lit(schemas.NOTIFICATION_FEED)
+                messages = topic_messages(
+                    admitted.filter(is_note), schemas.NOTIFICATION_KEY, self.topic
+                ).unionByName(topic_messages(admitted.filter(~is_note), schemas.FLARE_KEY, self.topic))
+                messages.write.mode("overwrite").parquet(batch_path(self.topic_path, batch_id))
+                admitted.select("feed", "poll_id", F.col("pos").cast("int").alias("pos"), "id").write.mode(
+                    "overwrite"
+                ).parquet(batch_path(self.admitted_path, batch_id))
+            finally:
+                admitted.unpersist()
         finally:
             polls.unpersist()
 
