@@ -45,3 +45,43 @@ def test_admission_independent_of_partitioning(spark):
         for polls in layouts(tables.feed_polls())
     ]
     assert results[0] == results[1] == results[2]
+
+
+def test_hot_key_current_row(spark):
+    """Made-up rows: one id holds a third of all rows, spread over every partition, with a
+    tie on offset across partitions, identical copies and NULL ids."""
+    import random
+
+    from helioflow.operators.latest import latest_per_key
+
+    offsets = list(range(3000))
+    random.Random(7).shuffle(offsets)
+    data = []
+    for i, off in enumerate(offsets):
+        key = "HOT" if i % 3 == 0 else (None if i % 97 == 0 else f"k{i % 200}")
+        data.append((key, off, i % 2, f"v{i}"))
+    data += [("HOT", 10_000, 0, "low-partition"), ("HOT", 10_000, 1, "winner"), ("HOT", 10_000, 1, "winner")]
+    df = spark.createDataFrame(data, "id string, offset long, partition int, v string").repartition(24)
+    got = {r.id: r.v for r in latest_per_key(df, ["id"], ["offset", "partition"]).collect()}
+    want = {}
+    for key, off, part, v in data:
+        if key not in want or (off, part) > want[key][0]:
+            want[key] = ((off, part), v)
+    assert got == {k: v for k, (_, v) in want.items()}
+    assert got["HOT"] == "winner"
+
+
+def test_hot_id_admission(spark):
+    """Made-up polls where one flare id recurs in every response."""
+    import datetime as dt
+    import json
+
+    polls = []
+    for p in range(40):
+        elements = [{"flrID": "HOT", "v": p}] * 3 + [{"flrID": f"f{p}"}, {"flrID": None}]
+        polls.append((p, "flare", dt.datetime(2024, 1, 1), 200, json.dumps(elements)))
+    df = spark.createDataFrame(polls, schemas.FEED_POLLS).repartition(8)
+    store = spark.createDataFrame([("f5",)], "flr_id string")
+    got = sorted((r.poll_id, r.pos, r.id) for r in admission.admit_flares(df, store).collect())
+    want = [(0, 0, "HOT"), (0, 1, "HOT"), (0, 2, "HOT")] + [(p, 3, f"f{p}") for p in range(40) if p != 5]
+    assert got == sorted(want)
