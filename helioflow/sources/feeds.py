@@ -37,3 +37,19 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("status").cast("int").alias("status"),
         F.col("value").alias("body"),
     )
+
+
+def read_landed_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming form of :func:`read_landed_files`: each new response file becomes a
+    poll row as it lands. An empty file (a response without a body) gives no row."""
+    reader = spark.readStream.option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.text(path).select("*", "_metadata.file_modification_time")
+    return raw.select(
+        F.col("poll_id").cast("bigint").alias("poll_id"),
+        F.col("feed").cast("string").alias("feed"),
+        F.col("file_modification_time").alias("fetched_at"),
+        F.col("status").cast("int").alias("status"),
+        F.col("value").alias("body"),
+    )

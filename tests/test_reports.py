@@ -250,3 +250,28 @@ def test_first_notification_and_published_topic(spark):
         by_key[bytes(r.key)].add(r.partition)
     assert all(len(parts) == 1 for parts in by_key.values())
     assert len(published) == len(ingest.multiplexed_envelopes(spark, SF).collect())
+
+
+def test_landed_files_stream_as_poll_rows(spark):
+    import os
+
+    from helioflow.session import ship_library, work_dir
+    from helioflow.sources.feeds import read_landed_files_stream
+    from helioflow.streaming.landing import land_response_files
+    from helioflow.streaming.loaders import await_all
+
+    ship_library(spark)
+    polls = Tables(spark, SF).feed_polls()
+    root = work_dir(spark, "landed_stream")
+    land_response_files(polls, os.path.join(root, "responses")).collect()
+    query = (
+        read_landed_files_stream(spark, os.path.join(root, "responses"))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(root, "cp"))
+        .trigger(availableNow=True)
+        .start(os.path.join(root, "polls"))
+    )
+    await_all([query])
+    got = {(r.poll_id, r.feed, r.status, r.body) for r in spark.read.parquet(os.path.join(root, "polls")).collect()}
+    want = {(r.poll_id, r.feed, r.status, r.body) for r in polls.collect() if r.body}
+    assert got == want
