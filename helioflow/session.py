@@ -81,3 +81,15 @@ def ship_library(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def size_for_cluster(spark: SparkSession, shuffle_partitions: int, partition_bytes: str = "256m") -> None:
+    """Settings for large inputs: enough shuffle partitions for the largest shuffle
+    (its bytes / ``partition_bytes``), left to adaptive execution to coalesce small
+    ones and split skewed ones, and scan splits of the same size."""
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
