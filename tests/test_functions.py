@@ -41,7 +41,7 @@ def test_class_letter_and_score(spark):
             assert row.s == pytest.approx(score), c
 
 
-def reference_score(c):
+def plain_rule_score(c):
     """The rule stated plainly in Python: band base plus the rest as a number."""
     base = {"A": 10, "B": 20, "C": 30, "M": 40, "X": 50}
     if not c or c[0] not in base:
@@ -70,7 +70,7 @@ def test_class_score_matches_plain_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "c string")
     got = [r.s for r in df.select(hf.class_score(F.col("c")).alias("s")).collect()]
     for text, value in zip(texts, got):
-        want = reference_score(text)
+        want = plain_rule_score(text)
         assert (value is None) == (want is None), repr(text)
         if want is not None:
             assert value == pytest.approx(want), repr(text)
