@@ -90,6 +90,11 @@ def table_columns(spec: RecordSpec) -> list[Column]:
     return notification_columns(record)
 
 
+def parse_stored(routed: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Parse only the wire fields the table keeps or derives from."""
+    return parse(routed, spec, list(spec.stored_fields))
+
+
 def to_rows(parsed: DataFrame, spec: RecordSpec, *keep: str) -> DataFrame:
     """Accepted messages as table rows, keeping lineage columns named in ``keep``."""
     return accepted(parsed, spec).select(*table_columns(spec), *keep)

@@ -32,7 +32,7 @@ def admitted_rows(polls: DataFrame, store: DataFrame, spec: RecordSpec) -> DataF
     else:
         candidates = admission.first_flare_notifications(polls).select("poll_id", "pos", "id", "value")
     winners = admission.admitted_versions(candidates, admission.known_ids(store, spec.key_column))
-    return records.to_rows(records.parse(winners, spec), spec)
+    return records.to_rows(records.parse_stored(winners, spec), spec)
 
 
 def feed_to_table(polls: DataFrame, store: DataFrame, spec: RecordSpec) -> DataFrame:

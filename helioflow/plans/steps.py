@@ -56,7 +56,7 @@ def notification_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flare_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flare records with an id, kept fields renamed and typed, before deriving."""
-    parsed = records.accepted(records.parse(_routed(spark, data_dir, FLARES), FLARES), FLARES)
+    parsed = records.accepted(records.parse_stored(_routed(spark, data_dir, FLARES), FLARES), FLARES)
     r = F.col("record")
     return parsed.select(
         "partition",
@@ -74,7 +74,9 @@ def flare_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notification_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notification records with an id, kept fields renamed and typed, body unchanged."""
-    parsed = records.accepted(records.parse(_routed(spark, data_dir, NOTIFICATIONS), NOTIFICATIONS), NOTIFICATIONS)
+    parsed = records.accepted(
+        records.parse_stored(_routed(spark, data_dir, NOTIFICATIONS), NOTIFICATIONS), NOTIFICATIONS
+    )
     r = F.col("record")
     return parsed.select(
         "partition",
@@ -96,7 +98,7 @@ def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted flare message as a typed table row with its offset, before the
     latest row per id is chosen."""
     routed = envelopes.routed(Tables(spark, data_dir).topic(), FLARES.topic_key)
-    return records.to_rows(records.parse(routed, FLARES), FLARES, "partition", "offset")
+    return records.to_rows(records.parse_stored(routed, FLARES), FLARES, "partition", "offset")
 
 
 def feed_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +132,7 @@ def flare_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted summary of every accepted notification message."""
     routed = envelopes.routed(Tables(spark, data_dir).topic(), NOTIFICATIONS.topic_key)
-    rows = records.to_rows(records.parse(routed, NOTIFICATIONS), NOTIFICATIONS, "partition", "offset")
+    rows = records.to_rows(records.parse_stored(routed, NOTIFICATIONS), NOTIFICATIONS, "partition", "offset")
     return rows.select("partition", "offset", "message_id", "message_body")
 
 

@@ -24,7 +24,7 @@ LINEAGE = ("partition", "offset")
 
 def topic_table_rows(topic: DataFrame, spec: RecordSpec) -> DataFrame:
     """Accepted topic messages of one record type as table rows plus ``partition, offset``."""
-    return records.to_rows(records.parse(envelopes.routed(topic, spec.topic_key), spec), spec, *LINEAGE)
+    return records.to_rows(records.parse_stored(envelopes.routed(topic, spec.topic_key), spec), spec, *LINEAGE)
 
 
 def current_topic_rows(topic: DataFrame, spec: RecordSpec, *keep: str) -> DataFrame:

@@ -134,6 +134,7 @@ class RecordSpec:
     columns: T.StructType
     store: T.StructType
     table: str
+    stored_fields: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -154,6 +155,8 @@ FLARES = RecordSpec(
     columns=FLARE_COLUMNS,
     store=FLARE_STORE,
     table=FLARE_TABLE,
+    # Wire fields the table keeps or derives from; instruments and linked events are dropped.
+    stored_fields=("flrID", "beginTime", "peakTime", "endTime", "classType", "sourceLocation", "activeRegionNum", "link"),
 )
 
 NOTIFICATIONS = RecordSpec(
@@ -166,4 +169,6 @@ NOTIFICATIONS = RecordSpec(
     columns=NOTIFICATION_COLUMNS,
     store=ALERT_STORE,
     table=NOTIFICATION_TABLE,
+    # Wire fields the table keeps; the message type is dropped.
+    stored_fields=("messageID", "messageURL", "messageIssueTime", "messageBody"),
 )

@@ -72,7 +72,7 @@ class TableLoader:
 
     def rows(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Table rows and rejects of one batch of routed messages."""
-        parsed = records.parse(batch, self.spec)
+        parsed = records.parse_stored(batch, self.spec)
         rows = records.to_rows(parsed, self.spec, "offset", "partition").select(
             *self.spec.column_names,
             F.col("offset").alias("source_offset"),
