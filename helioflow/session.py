@@ -62,9 +62,11 @@ _SHIPPED: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``), once per context.
 
-    Needed by jobs that run Python inside tasks: Arrow-batched fetchers and the
-    Python feed data source.
+    Needed by jobs that run Python inside tasks: Arrow-batched fetchers and response
+    landing. The archive is built in memory and written under the shared checkpoint
+    folder, from where Spark hands it to every executor.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -72,14 +74,26 @@ def ship_library(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="helioflow-lib-"), "helioflow.zip")
-    with zipfile.ZipFile(archive, "w") as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
         for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(archive)
+    target = os.path.join(checkpoint_root(spark), f"_lib-{uuid.uuid4().hex[:12]}", "helioflow.zip")
+    if "://" in target and not target.startswith("file:"):
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+        out.write(bytearray(buffer.getvalue()))
+        out.close()
+    else:
+        local = target.removeprefix("file:")
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as f:
+            f.write(buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
