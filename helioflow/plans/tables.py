@@ -77,13 +77,16 @@ def both_tables_sources(topic: DataFrame) -> DataFrame:
     decoded = envelopes.decode(topic)
     routed = decoded.filter(F.col("key").isin(FLARES.topic_key, NOTIFICATIONS.topic_key))
     is_flare = F.col("key") == F.lit(FLARES.topic_key)
-    ids = routed.select(
-        F.when(is_flare, F.lit(FLARES.table)).otherwise(F.lit(NOTIFICATIONS.table)).alias("target"),
+    message_id = (
         F.when(is_flare, F.from_json("value", records.wire_schema(FLARES, ["flrID"])).getField("flrID"))
         .otherwise(F.from_json("value", records.wire_schema(NOTIFICATIONS, ["messageID"])).getField("messageID"))
-        .alias("id"),
+    )
+    # The id comes out of a one-row generator so that the filter below does not parse again.
+    ids = routed.select(
+        F.when(is_flare, F.lit(FLARES.table)).otherwise(F.lit(NOTIFICATIONS.table)).alias("target"),
         "partition",
         "offset",
+        F.inline_outer(F.array(F.struct(message_id.alias("id")))),
     ).filter(F.col("id").isNotNull())
     return latest_per_key(ids, ["target", "id"], ["offset", "partition"])
 
