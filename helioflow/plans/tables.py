@@ -88,7 +88,7 @@ def both_tables_sources(topic: DataFrame) -> DataFrame:
         "offset",
         F.inline_outer(F.array(F.struct(message_id.alias("id")))),
     ).filter(F.col("id").isNotNull())
-    return latest_per_key(ids, ["target", "id"], ["offset", "partition"])
+    return latest_per_key(ids, ["target", "id"], ["offset", "partition"]).select("target", "id", "partition", "offset")
 
 
 def register_views(spark: SparkSession, flare_store: DataFrame, alert_store: DataFrame) -> None:
