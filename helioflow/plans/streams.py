@@ -89,9 +89,9 @@ def stream_resume_drill(spark: SparkSession, data_dir: str, spec: RecordSpec) ->
     """Load the topic in stages, stopping after each, crashing once inside a micro-batch,
     then restarting from the checkpoint; serve what the table holds at the end."""
     root = work_dir(spark, f"resume_{spec.table}")
-    topic = Tables(spark, data_dir).topic()
-    size = max(1, -(-topic.count() // DRILL_SEGMENTS))
-    segments = _segmented_topic(spark, data_dir, root, size)
+    staging = os.path.join(root, "_staging")
+    landing.land_ranges(Tables(spark, data_dir).topic(), staging, DRILL_SEGMENTS, ("partition", "offset"))
+    segments = landing.data_files(spark, staging)
     watched = os.path.join(root, "topic")
     loader = loader_for(spec, root)
     half = len(segments) // 2
@@ -205,8 +205,7 @@ def scheduled_feed_ingest(spark: SparkSession, data_dir: str, cycles: int = 4) -
     tables = Tables(spark, data_dir)
     root = work_dir(spark, "feed_ingest")
     staging = os.path.join(root, "_staging")
-    polls = tables.feed_polls()
-    landing.land_segments(polls, staging, max(1, -(-polls.count() // cycles)), ("poll_id",))
+    landing.land_ranges(tables.feed_polls(), staging, cycles, ("poll_id",))
     segments = landing.data_files(spark, staging)
     watched = os.path.join(root, "landed")
     job = feed_ingest_under(tables.flare_store(), tables.alert_store(), root)
