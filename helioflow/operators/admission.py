@@ -220,46 +220,43 @@ def admit_notifications(polls: DataFrame, alert_store: DataFrame, *payload: str)
 def poll_outcomes(polls: DataFrame, flare_store: DataFrame, alert_store: DataFrame) -> DataFrame:
     """Label every poll ``sent``, ``already_noted`` or ``failed`` with its admitted count.
 
-    Returns ``poll_id, feed, outcome, admitted``.
+    The per-poll facts (the poll itself, whether its response is usable, how many
+    records it admitted) are stacked and combined with one grouping on ``poll_id``
+    instead of a chain of joins. Returns ``poll_id, feed, outcome, admitted``.
     """
-    flare_counts = (
-        admit_flares(polls, flare_store)
-        .groupBy("poll_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("n_admitted"))
-    )
-    flares = (
-        parse_polls(polls, schemas.FLARE_FEED)
-        .select("poll_id", "feed", F.col(ELEMENTS).isNotNull().alias("valid"))
-        .join(flare_counts, "poll_id", "left")
-        .select(
+    nothing = F.lit(None).cast("boolean")
+
+    def facts(df: DataFrame, feed=None, valid=nothing, has_flare=nothing, admitted=F.lit(0)) -> DataFrame:
+        return df.select(
             "poll_id",
-            "feed",
-            F.when(F.col("valid"), F.lit("sent")).otherwise(F.lit("failed")).alias("outcome"),
-            F.when(F.col("valid"), F.coalesce(F.col("n_admitted"), F.lit(0))).otherwise(F.lit(0)).alias("admitted"),
+            (feed if feed is not None else F.lit(None).cast("string")).alias("feed"),
+            valid.alias("valid"),
+            has_flare.alias("has_flare"),
+            admitted.cast("int").alias("admitted"),
         )
-    )
 
-    noted = admit_notifications(polls, alert_store).select("poll_id", F.lit(1).alias("n_admitted"))
-    firsts = first_flare_notifications(polls, keep_empty=True).select(
-        "poll_id", F.col("pos").isNotNull().alias("has_flare")
-    )
-    notifications = (
-        polls.filter(F.col("feed") == F.lit(schemas.NOTIFICATION_FEED))
-        .select("poll_id", "feed")
-        .join(firsts, "poll_id", "left")
-        .join(noted, "poll_id", "left")
-        .select(
-            "poll_id",
-            "feed",
-            F.when(~F.coalesce(F.col("has_flare"), F.lit(False)), F.lit("failed"))
-            .when(F.col("n_admitted") == 1, F.lit("sent"))
-            .otherwise(F.lit("already_noted"))
-            .alias("outcome"),
-            F.coalesce(F.col("n_admitted"), F.lit(0)).alias("admitted"),
+    stacked = (
+        facts(polls, feed=F.col("feed"))
+        .unionByName(facts(parse_polls(polls, schemas.FLARE_FEED), valid=F.col(ELEMENTS).isNotNull()))
+        .unionByName(facts(admit_flares(polls, flare_store), admitted=F.lit(1)))
+        .unionByName(
+            facts(first_flare_notifications(polls, keep_empty=True), has_flare=F.col("pos").isNotNull())
         )
+        .unionByName(facts(admit_notifications(polls, alert_store), admitted=F.lit(1)))
     )
-
-    others = polls.filter(~F.col("feed").isin(schemas.FLARE_FEED, schemas.NOTIFICATION_FEED)).select(
-        "poll_id", "feed", F.lit("failed").alias("outcome"), F.lit(0).alias("admitted")
+    per_poll = stacked.groupBy("poll_id").agg(
+        F.max("feed").alias("feed"),
+        F.coalesce(F.max("valid"), F.lit(False)).alias("valid"),
+        F.coalesce(F.max("has_flare"), F.lit(False)).alias("has_flare"),
+        F.sum("admitted").cast("int").alias("admitted"),
+    )
+    is_flare = F.col("feed") == F.lit(schemas.FLARE_FEED)
+    is_note = F.col("feed") == F.lit(schemas.NOTIFICATION_FEED)
+    outcome = (
+        F.when(is_flare & F.col("valid"), F.lit("sent"))
+        .when(is_note & F.col("has_flare") & (F.col("admitted") > 0), F.lit("sent"))
+        .when(is_note & F.col("has_flare"), F.lit("already_noted"))
+        .otherwise(F.lit("failed"))
     )
-    return flares.unionByName(notifications).unionByName(others)
+    admitted = F.when(outcome == F.lit("failed"), F.lit(0)).otherwise(F.col("admitted"))
+    return per_poll.select("poll_id", "feed", outcome.alias("outcome"), admitted.cast("int").alias("admitted"))

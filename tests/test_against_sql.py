@@ -82,6 +82,10 @@ CASES = {
     "flare_durations": (steps.flare_durations, sql.FLARE_DURATIONS_SQL),
     "flare_classes": (steps.flare_classes, sql.FLARE_CLASSES_SQL),
     "summaries": (steps.summaries, sql.SUMMARIES_SQL),
+    "poll_outcomes_without_clock": (
+        lambda spark, path: ingest.poll_outcomes(spark, path).drop("reported_at"),
+        sql.POLL_OUTCOMES_SQL,
+    ),
 }
 
 
