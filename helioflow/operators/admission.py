@@ -145,12 +145,6 @@ def _fresh_groups(candidates: DataFrame, known: DataFrame) -> DataFrame:
     return grouped.join(fresh, ["id", "poll_id"], "inner")
 
 
-def fresh_ids(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """First poll and winning position of each id that is not known: ``id, poll_id, pos``."""
-    groups = _fresh_groups(candidates, known)
-    return groups.select("id", "poll_id", F.array_max("copies").getField("pos").alias("pos"))
-
-
 def admit(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """Candidates admitted under the first-poll-wins rule: every copy of a new id
     within the first poll that holds it."""

@@ -148,8 +148,3 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.2) -> None:
         for q in pending:
             q.stop()
         raise
-
-
-def run_to_completion(spark: SparkSession, loaders: list[TableLoader], topic_stream: DataFrame) -> None:
-    """Run loaders side by side over everything available, each with its own checkpoint."""
-    await_all([loader.start(topic_stream) for loader in loaders])
