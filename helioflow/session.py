@@ -26,6 +26,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+def _local(path: str) -> str:
+    """``file:`` URIs as plain paths; other schemes unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -37,15 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
-        return root
+        return _local(root)
     current = sc.getCheckpointDir()
     if current:
-        return current
+        return _local(current)
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="helioflow-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return _local(sc.getCheckpointDir() or root)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

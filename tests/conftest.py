@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,7 +12,6 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="helioflow-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("helioflow-tests")
@@ -21,7 +19,6 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

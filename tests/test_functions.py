@@ -193,3 +193,12 @@ def test_utc_buckets_ignore_session_zone(spark):
         assert r.h == int(dt.datetime(2024, 1, 31, 23, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_local_checkpoint_paths_are_plain():
+    from helioflow.session import _local
+
+    assert _local("file:/tmp/a/b") == "/tmp/a/b"
+    assert _local("file:///tmp/a") == "/tmp/a"
+    assert _local("hdfs://nn/cp") == "hdfs://nn/cp"
+    assert _local("/tmp/x") == "/tmp/x"
