@@ -195,15 +195,25 @@ def poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per flare id, the later feed versions that first-poll-wins admission never stores."""
-    elements = admission.flare_elements(Tables(spark, data_dir).feed_polls()).filter(F.col("id").isNotNull())
-    elements = elements.select("id", "poll_id", "pos", canonical_json(F.col("value")).alias("version"))
-    first = admission.first_polls(elements)
-    kept = elements.join(first, ["id", "poll_id", "pos"], "left_semi").select(
-        "id", F.col("poll_id").alias("first_poll"), F.col("version").alias("kept")
+    """Per flare id, the later feed versions that first-poll-wins admission never stores.
+
+    Everything is read from one grouping of the elements by ``(id, poll_id)``, so the
+    response bodies are parsed once and the grouping's shuffle is shared.
+    """
+    elements = admission.flare_elements(Tables(spark, data_dir).feed_polls())
+    grouped = admission.group_by_poll(
+        elements.select("id", "poll_id", "pos", canonical_json(F.col("value")).alias("version"))
+    )
+    first = grouped.groupBy("id").agg(
+        F.min(F.struct("poll_id", F.array_max("copies").getField("version").alias("kept"))).alias("first")
+    )
+    first = first.select("id", F.col("first.poll_id").alias("first_poll"), F.col("first.kept").alias("kept"))
+    versions = (
+        grouped.select("id", "poll_id", F.explode("copies.version").alias("version"))
+        .groupBy("id", "version")
+        .agg(F.max("poll_id").alias("last_poll"))
     )
-    versions = elements.groupBy("id", "version").agg(F.max("poll_id").alias("last_poll"))
-    later = versions.join(kept, "id").filter(
+    later = versions.join(first, "id").filter(
         (F.col("last_poll") > F.col("first_poll")) & (F.col("version") != F.col("kept"))
     )
     return later.groupBy("id").agg(
