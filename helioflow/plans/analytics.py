@@ -15,7 +15,7 @@ from helioflow import functions as hf
 from helioflow import schemas
 from helioflow.operators import envelopes, records
 from helioflow.operators.latest import latest_per_key
-from helioflow.plans.tables import current_topic_rows, merged_rows
+from helioflow.plans.tables import current_topic_rows, merged_rows, topic_table_rows
 from helioflow.schemas import FLARES, NOTIFICATIONS
 from helioflow.sources.tables import Tables
 
@@ -353,3 +353,52 @@ def top_republished_flares_approx(spark: SparkSession, data_dir: str) -> DataFra
     )
     order = Window.orderBy(F.col("messages").desc(), F.col("flr_id").asc())
     return items.select(F.row_number().over(order).cast("int").alias("rank"), "flr_id", "messages")
+
+
+def class_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flares whose class letter differs between their first and their current message
+    on the topic (provisional classes later corrected).
+
+    First and current versions are a grouped ``min`` and ``max`` over (offset,
+    partition), combined map-side, so a flare with many revisions is reduced per
+    task instead of being gathered in one.
+    """
+    rows = topic_table_rows(Tables(spark, data_dir).topic(), FLARES)
+    version = F.struct("offset", "partition", "class_letter", "class_type")
+    per = rows.groupBy("flr_id").agg(
+        F.min(version).alias("first"), F.max(version).alias("current"), F.count(F.lit(1)).alias("messages")
+    )
+    return per.filter(~F.col("first.class_letter").eqNullSafe(F.col("current.class_letter"))).select(
+        "flr_id",
+        F.col("first.class_type").alias("first_class_type"),
+        F.col("current.class_type").alias("current_class_type"),
+        F.col("first.class_letter").alias("first_class_letter"),
+        F.col("current.class_letter").alias("current_class_letter"),
+        "messages",
+    )
+
+
+def rejected_message_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of message time: topic messages, how many no route takes, how many
+    are routed but carry no id, and the share of the two together."""
+    decoded = envelopes.decode(Tables(spark, data_dir).topic(), "timestamp")
+    is_flare = F.col("key") == F.lit(schemas.FLARE_KEY)
+    is_note = F.col("key") == F.lit(schemas.NOTIFICATION_KEY)
+    message_id = (
+        F.when(is_flare, hf.text_field(F.col("value"), FLARES.id_field))
+        .when(is_note, hf.text_field(F.col("value"), NOTIFICATIONS.id_field))
+    )
+    routed = F.coalesce(is_flare | is_note, F.lit(False))
+    flagged = decoded.select(
+        hf.utc_day(F.col("timestamp")).alias("day"),
+        routed.alias("routed"),
+        F.inline_outer(F.array(F.struct(message_id.alias("id")))),
+    )
+    per_day = flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~F.col("routed")).alias("unrouted"),
+        F.count_if(F.col("routed") & F.col("id").isNull()).alias("rejected"),
+    )
+    return per_day.withColumn(
+        "bad_share", (F.col("unrouted") + F.col("rejected")) / F.col("messages")
+    )

@@ -536,3 +536,32 @@ UNION ALL SELECT 'notifications', count(*) FROM alert_store"""
 
 SERVING_VIEWS_SQL = """SELECT 'solar_data' AS view, count(DISTINCT flr_id) AS rows FROM flare_store
 UNION ALL SELECT 'notifications', count(DISTINCT message_id) FROM alert_store"""
+
+CLASS_REVISION_DRIFT_SQL = f"""WITH {_FLARE_ROWS},
+per AS (
+  SELECT flr_id,
+         arg_min(class_type, ("offset", partition)) AS first_class_type,
+         arg_max(class_type, ("offset", partition)) AS current_class_type,
+         arg_min(class_letter, ("offset", partition)) AS first_class_letter,
+         arg_max(class_letter, ("offset", partition)) AS current_class_letter,
+         count(*) AS messages
+  FROM flare_rows GROUP BY flr_id
+)
+SELECT * FROM per WHERE first_class_letter IS DISTINCT FROM current_class_letter"""
+
+REJECTED_MESSAGE_SHARE_BY_DAY_SQL = f"""WITH {_DECODED},
+m AS (
+  SELECT {_utc_day('timestamp')} AS day, key IN ('data', 'notifications') AS routed,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN CAST(value AS JSON) END AS j, key
+  FROM decoded
+),
+f AS (
+  SELECT day, coalesce(routed, false) AS routed,
+         CASE key WHEN 'data' THEN json_extract_string(j, '$.flrID')
+                  WHEN 'notifications' THEN json_extract_string(j, '$.messageID') END AS id
+  FROM m
+)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE NOT routed) AS unrouted,
+       count(*) FILTER (WHERE routed AND id IS NULL) AS rejected,
+       (count(*) FILTER (WHERE NOT routed) + count(*) FILTER (WHERE routed AND id IS NULL)) / count(*) AS bad_share
+FROM f GROUP BY day"""

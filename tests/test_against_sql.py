@@ -82,6 +82,8 @@ CASES = {
     "flare_durations": (steps.flare_durations, sql.FLARE_DURATIONS_SQL),
     "flare_classes": (steps.flare_classes, sql.FLARE_CLASSES_SQL),
     "summaries": (steps.summaries, sql.SUMMARIES_SQL),
+    "class_revision_drift": (analytics.class_revision_drift, sql.CLASS_REVISION_DRIFT_SQL),
+    "rejected_message_share_by_day": (analytics.rejected_message_share_by_day, sql.REJECTED_MESSAGE_SHARE_BY_DAY_SQL),
     "poll_outcomes_without_clock": (
         lambda spark, path: ingest.poll_outcomes(spark, path).drop("reported_at"),
         sql.POLL_OUTCOMES_SQL,
