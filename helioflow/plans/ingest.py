@@ -171,24 +171,47 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each flare response repeats ids that earlier responses delivered."""
-    polls = Tables(spark, data_dir).feed_polls()
-    valid = admission.valid_polls(polls, schemas.FLARE_FEED).select(
-        "poll_id", F.size(admission.ELEMENTS).alias("elements")
+    """How much each flare response repeats ids that earlier responses delivered.
+
+    All counts come from one grouping of the exploded responses by ``(poll_id, id)``
+    (empty and failed responses and NULL ids included), so bodies are parsed once and
+    the grouping's shuffle is shared by the per-poll and per-id reductions.
+    """
+    parsed = admission.parse_polls(Tables(spark, data_dir).feed_polls(), schemas.FLARE_FEED)
+    items = F.transform(
+        F.col(admission.ELEMENTS), lambda x: F.struct(hf.text_field(x, schemas.FLARES.id_field).alias("id"))
+    )
+    exploded = parsed.select(
+        "poll_id",
+        F.col(admission.ELEMENTS).isNotNull().alias("valid"),
+        F.posexplode_outer(items).alias("pos", "item"),
+    ).select("poll_id", "valid", "pos", F.col("item.id").alias("id"))
+    grouped = exploded.filter(F.col("poll_id").isNotNull()).groupBy("poll_id", "id").agg(
+        F.count("pos").alias("n"), F.max("valid").alias("valid")
     )
-    elements = admission.flare_elements(polls)
-    nulls = elements.groupBy("poll_id").agg(F.count_if(F.col("id").isNull()).alias("null_ids"))
-    per_poll = elements.filter(F.col("id").isNotNull()).groupBy("id", "poll_id").agg(F.count(F.lit(1)).alias("n"))
-    first = per_poll.groupBy("id").agg(F.min("poll_id").alias("first_poll"))
-    marked = per_poll.join(first, "id").groupBy("poll_id").agg(
-        F.sum(F.when(F.col("poll_id") > F.col("first_poll"), F.col("n")).otherwise(0)).alias("seen_before"),
-        F.count_if(F.col("poll_id") == F.col("first_poll")).alias("new_ids"),
+    per_poll = grouped.groupBy("poll_id").agg(
+        F.max("valid").alias("valid"),
+        F.sum("n").alias("elements"),
+        F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).alias("null_ids"),
+    )
+    # Every branch reads the same grouped columns, so Spark runs the grouping once.
+    first = grouped.groupBy(F.col("id").alias("first_id")).agg(
+        F.min(F.struct("poll_id", "n", "valid")).getField("poll_id").alias("first_poll")
+    )
+    known = F.col("id").isNotNull() & F.col("valid")
+    marked = (
+        grouped.join(first, grouped["id"].eqNullSafe(first["first_id"]))
+        .groupBy("poll_id")
+        .agg(
+            F.sum(F.when(known & (F.col("poll_id") > F.col("first_poll")), F.col("n")).otherwise(0)).alias("seen_before"),
+            F.count_if(known & (F.col("poll_id") == F.col("first_poll"))).alias("new_ids"),
+        )
     )
-    out = valid.join(nulls, "poll_id", "left").join(marked, "poll_id", "left")
+    out = per_poll.filter(F.col("valid")).join(marked, "poll_id", "left")
     return out.select(
         "poll_id",
         F.col("elements").cast("int").alias("elements"),
-        F.coalesce(F.col("null_ids"), F.lit(0)).cast("int").alias("null_ids"),
+        F.col("null_ids").cast("int").alias("null_ids"),
         F.coalesce(F.col("seen_before"), F.lit(0)).cast("int").alias("seen_before"),
         F.coalesce(F.col("new_ids"), F.lit(0)).cast("int").alias("new_ids"),
     )
