@@ -112,3 +112,70 @@ def test_flare_table_matches_plain_rules(spark, msgs):
         for r in current_topic_rows(topic, schemas.FLARES).collect()
     }
     assert got == expected(kept)
+
+
+BODIES = st.sampled_from(
+    ["hdr## Summary:\nhit\n## Notes: n", "## Summary: abc", "0123456789abc## Notes: n", "short", "",
+     "## Notes: n ## Summary: s", "\U0001f600## Summary:é\U0001f600## Notes:", None, 12]
+)
+
+
+def note():
+    return st.fixed_dictionaries(
+        {"messageType": st.sampled_from(["FLR", "CME", None]), "messageID": IDS,
+         "messageURL": st.sampled_from(["https://example.org/a/1", None]),
+         "messageIssueTime": TIMES, "messageBody": BODIES}
+    )
+
+
+def plain_summary(body):
+    start = body.find("## Summary:") + 11
+    end = body.find("## Notes:")
+    return body[start:end]
+
+
+def expected_notes(messages):
+    best = {}
+    for partition, offset, value in messages:
+        try:
+            rec = json.loads(value)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(rec, dict) or rec.get("messageID") is None:
+            continue
+        mid = as_text(rec["messageID"])
+        if mid not in best or (offset, partition) > best[mid][0]:
+            best[mid] = ((offset, partition), rec)
+    out = {}
+    for mid, (_, rec) in best.items():
+        body = as_text(rec.get("messageBody"))
+        out[mid] = (as_text(rec.get("messageURL")), parse_time(rec.get("messageIssueTime")),
+                    None if body is None else plain_summary(body))
+    return out
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 1), st.integers(0, 6), st.one_of(note().map(json.dumps), st.sampled_from(["{", "[]", None]))),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_notification_table_matches_plain_rules(spark, msgs):
+    seen, topic_rows, kept = set(), [], []
+    for p, o, v in msgs:
+        if (p, o) not in seen:
+            seen.add((p, o))
+            topic_rows.append((b"notifications", None if v is None else v.encode("utf-8"), "t", p, o, dt.datetime(2024, 1, 1), 0))
+            kept.append((p, o, v))
+    topic = spark.createDataFrame(topic_rows, schemas.TOPIC)
+    got = {
+        r.message_id: (
+            r.message_url,
+            r.message_issue_time and r.message_issue_time.replace(tzinfo=dt.timezone.utc),
+            r.message_body,
+        )
+        for r in current_topic_rows(topic, schemas.NOTIFICATIONS).collect()
+    }
+    assert got == expected_notes(kept)
