@@ -18,7 +18,7 @@ SF = data_dir("sf0.01")
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_replayed_micro_batch_changes_nothing(spark):
@@ -70,3 +70,35 @@ def test_backfill_is_independent_of_batch_size(spark):
     small = rows(streams.rate_limited_backfill(spark, SF, max_messages=700))
     large = rows(streams.rate_limited_backfill(spark, SF, max_messages=100000))
     assert small == large
+
+
+def test_running_reports_independent_of_micro_batches(spark):
+    from helioflow.streaming import landing
+    from helioflow.streaming.reports import (
+        UpdatedAggregate,
+        class_counts_per_flare,
+        class_counts_report,
+        hourly_volume,
+        under,
+    )
+
+    root = work_dir(spark, "many_batches")
+    staging = os.path.join(root, "_staging")
+    landing.land_ranges(Tables(spark, SF).topic(), staging, 6, ("partition", "offset"))
+    watched = os.path.join(root, "topic")
+    landing.publish(spark, landing.data_files(spark, staging), watched)
+
+    def run(name, build, keys):
+        path, checkpoint = under(root, name)
+        agg = UpdatedAggregate(path, keys, checkpoint)
+        query = agg.start(build(read_topic_stream(spark, watched, max_files_per_trigger=1)))
+        await_all([query])
+        assert len(query.recentProgress) >= 6
+        return agg.current(spark)
+
+    counts = class_counts_report(run("classes", class_counts_per_flare, ["class_letter", "flr_id"]))
+    assert rows(counts) == rows(streams.flare_class_counts_stream(spark, SF))
+    volume = run("volume", hourly_volume, ["window_start", "key"])
+    assert rows(volume.select("window_start", "key", F.col("messages").cast("bigint"))) == rows(
+        streams.topic_volume_by_hour(spark, SF)
+    )
