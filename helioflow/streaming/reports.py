@@ -116,7 +116,10 @@ class FirstSeen:
     """Emits each flare id once, at its lowest-offset message, across restarts.
 
     Micro-batch ``N`` drops ids that batches before ``N`` already emitted, so a
-    replayed batch emits exactly what it emitted the first time.
+    replayed batch emits exactly what it emitted the first time. Within a
+    micro-batch the lowest offset wins; across micro-batches the first one that
+    carries an id wins, which is its lowest offset when the topic is read in offset
+    order (as a Kafka source reads each partition).
     """
 
     path: str
