@@ -10,11 +10,14 @@ Admission is computed set-wise over any number of polls at once, so the
 result does not depend on how polls are grouped into runs, as long as runs
 follow poll order:
 
-* the first poll of each id is a grouped ``min`` (combined map-side, so an id
-  that recurs in every poll costs one row per task, not one task),
+* elements with an id are grouped once per ``(id, poll_id)``, which spreads an id
+  that recurs in every poll over many partitions; each body is parsed once and the
+  grouping's shuffle is shared by the steps below,
+* the first poll of each id is a grouped ``min`` over those groups (combined
+  map-side, so a recurring id costs one row per task, not one task),
 * known ids are removed with an anti join between two one-row-per-id sides,
-* elements are matched to their id's first poll on the composite key
-  ``(id, poll_id)``, which spreads a recurring id over many partitions.
+* the first-poll groups are kept with a join on ``(id, poll_id)`` against one row
+  per new id, which needs no second shuffle of the elements.
 """
 
 from __future__ import annotations
@@ -111,19 +114,6 @@ def group_by_poll(candidates: DataFrame) -> DataFrame:
     )
 
 
-def first_polls(candidates: DataFrame) -> DataFrame:
-    """Per non-null id: its first poll and the highest position it has there.
-
-    Returns ``id, poll_id, pos``.
-    """
-    first = (
-        candidates.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct(F.col("poll_id"), (-F.col("pos")).alias("neg_pos"))).alias("first"))
-    )
-    return first.select("id", F.col("first.poll_id").alias("poll_id"), (-F.col("first.neg_pos")).alias("pos"))
-
-
 def _fresh_groups(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The ``(id, poll_id)`` groups of new ids in their first poll.
 
