@@ -198,10 +198,14 @@ def negative_duration_flares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republished_flares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flare ids published more than once, with how many distinct versions they carried."""
-    msgs = accepted_flare_messages(Tables(spark, data_dir).topic(), ["flrID"]).select(
+    """Flare ids published more than once, with how many distinct versions they carried.
+
+    A version is the record as parsed against the fixed schema (undeclared fields
+    ignored), compared as a JSON value: its JSON text with object keys sorted.
+    """
+    msgs = accepted_flare_messages(Tables(spark, data_dir).topic()).select(
         F.col("record.flrID").alias("flr_id"),
-        F.coalesce(F.to_json(F.try_parse_json("value")), F.col("value")).alias("version"),
+        F.to_json(F.parse_json(F.to_json("record"))).alias("version"),
         "offset",
     )
     per_id = msgs.groupBy("flr_id").agg(

@@ -135,6 +135,30 @@ def test_instrument_and_linked_activity_counts(spark):
     assert got == {k: (len(kinds[k]), len(links[k])) for k in kinds}
 
 
+def parsed_flare(rec):
+    """A flare record read by the fixed schema: undeclared fields dropped, text fields as
+    text, integers only when they fit, lists of text and of text maps."""
+
+    def text(v):
+        return v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"))
+
+    def region(v):
+        ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+        return v if ok else None
+
+    out = {k: text(rec.get(k)) for k in ("flrID", "beginTime", "peakTime", "endTime", "classType", "sourceLocation", "link")}
+    out["activeRegionNum"] = region(rec.get("activeRegionNum"))
+    inst = rec.get("instruments")
+    out["instruments"] = [text(i) for i in inst] if isinstance(inst, list) else None
+    links = rec.get("linkedEvents")
+    out["linkedEvents"] = (
+        [None if not isinstance(e, dict) else {k: text(v) for k, v in e.items()} for e in links]
+        if isinstance(links, list)
+        else None
+    )
+    return json.dumps(out, sort_keys=True)
+
+
 def test_republished_flares_versions(spark):
     con = duckdb.connect()
     path = f"{SF}/topic_messages.parquet"
@@ -146,7 +170,8 @@ def test_republished_flares_versions(spark):
         except (TypeError, ValueError):
             continue
         if isinstance(rec, dict) and rec.get("flrID") is not None:
-            per_id[str(rec["flrID"])].append(json.dumps(rec, sort_keys=True))
+            fid = rec["flrID"] if isinstance(rec["flrID"], str) else json.dumps(rec["flrID"], separators=(",", ":"))
+            per_id[fid].append(parsed_flare(rec))
     got = {r.flr_id: (r.messages, r.versions) for r in analytics.republished_flares(spark, SF).collect()}
     want = {k: (len(v), len(set(v))) for k, v in per_id.items() if len(v) >= 2}
     assert got == want
