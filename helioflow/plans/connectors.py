@@ -68,13 +68,15 @@ def broker_topic_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_current(spark: SparkSession, store: DataFrame, spec: RecordSpec, keyspace: str | None, root: str) -> tuple:
-    rows = current_stored_rows(store, spec)
+    """Write the current row per key, with the offset it came from, through the
+    connector when it is there, else to a Parquet table read as latest per key."""
+    rows = current_stored_rows(store, spec, "source_offset")
     if keyspace and sinks.connector_available(spark, CASSANDRA_CONNECTOR_CLASS):
-        sinks.write_wide_column(rows, keyspace, spec.table)
+        sinks.write_wide_column(rows.drop("source_offset"), keyspace, spec.table)
         return spec.table, sinks.CASSANDRA_FORMAT, rows.count()
     path = os.path.join(root, spec.table)
-    sinks.append_parquet(sinks.stamp(store.select(*spec.store_names[:-1])), path)
-    return spec.table, "parquet", current_stored_rows(spark.read.parquet(path), spec).count()
+    sinks.append_parquet(sinks.stamp(rows), path)
+    return spec.table, "parquet", current_stored_rows(spark.read.schema(spec.store).parquet(path), spec).count()
 
 
 def wide_column_sink_write(spark: SparkSession, data_dir: str) -> DataFrame:
