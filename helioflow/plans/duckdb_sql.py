@@ -540,10 +540,10 @@ UNION ALL SELECT 'notifications', count(DISTINCT message_id) FROM alert_store"""
 CLASS_REVISION_DRIFT_SQL = f"""WITH {_FLARE_ROWS},
 per AS (
   SELECT flr_id,
-         arg_min(class_type, ("offset", partition)) AS first_class_type,
-         arg_max(class_type, ("offset", partition)) AS current_class_type,
-         arg_min(class_letter, ("offset", partition)) AS first_class_letter,
-         arg_max(class_letter, ("offset", partition)) AS current_class_letter,
+         arg_min_null(class_type, ("offset", partition)) AS first_class_type,
+         arg_max_null(class_type, ("offset", partition)) AS current_class_type,
+         arg_min_null(class_letter, ("offset", partition)) AS first_class_letter,
+         arg_max_null(class_letter, ("offset", partition)) AS current_class_letter,
          count(*) AS messages
   FROM flare_rows GROUP BY flr_id
 )
