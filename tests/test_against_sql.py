@@ -91,7 +91,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, name, folder):
     job, statement = CASES[name]
