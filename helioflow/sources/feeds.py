@@ -18,38 +18,32 @@ def scan_feed(polls: DataFrame, feed: str) -> DataFrame:
     return polls.filter(F.col("feed") == F.lit(feed)).select(*POLL_COLUMNS)
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read one-file-per-response landings as poll rows with a ``feed`` column.
-
-    The body is the file's whole text; ``fetched_at`` is the file's
-    modification time. Feed, poll id and status come from the folder names.
-    """
-    raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "false")
-        .text(path)
-        .select("*", "_metadata.file_modification_time")
-    )
-    return raw.select(
+def _poll_rows(files: DataFrame) -> DataFrame:
+    return files.select(
         F.col("poll_id").cast("bigint").alias("poll_id"),
         F.col("feed").cast("string").alias("feed"),
-        F.col("file_modification_time").alias("fetched_at"),
+        F.col("modificationTime").alias("fetched_at"),
         F.col("status").cast("int").alias("status"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read one-file-per-response landings as poll rows with a ``feed`` column.
+
+    The body is the file's whole content as UTF-8 text; ``fetched_at`` is the file's
+    modification time. Feed, poll id and status come from the folder names. Spark's
+    file scans skip zero-byte files, so a response without a body gives no row here;
+    land such responses as table rows (``feed_polls``) to keep them.
+    """
+    return _poll_rows(spark.read.format("binaryFile").load(path))
+
+
 def read_landed_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming form of :func:`read_landed_files`: each new response file becomes a
-    poll row as it lands. An empty file (a response without a body) gives no row."""
-    reader = spark.readStream.option("wholetext", "true")
+    poll row as it lands (zero-byte files give no row)."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary, feed string, poll_id bigint, status int"
+    reader = spark.readStream.format("binaryFile").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.text(path).select("*", "_metadata.file_modification_time")
-    return raw.select(
-        F.col("poll_id").cast("bigint").alias("poll_id"),
-        F.col("feed").cast("string").alias("feed"),
-        F.col("file_modification_time").alias("fetched_at"),
-        F.col("status").cast("int").alias("status"),
-        F.col("value").alias("body"),
-    )
+    return _poll_rows(reader.load(path))

@@ -259,7 +259,8 @@ def test_landed_files_read_back_as_poll_rows(spark):
     land_response_files(polls, folder).collect()
     back = read_landed_files(spark, folder)
     got = {r.poll_id: (r.status, r.body) for r in scan_feed(back, "flare").collect()}
-    want = {r.poll_id: (r.status, r.body or "") for r in scan_feed(polls, "flare").collect()}
+    # Zero-byte files (responses without a body) are skipped by file scans.
+    want = {r.poll_id: (r.status, r.body) for r in scan_feed(polls, "flare").collect() if r.body}
     assert got == want
 
 
@@ -298,5 +299,6 @@ def test_landed_files_stream_as_poll_rows(spark):
     )
     await_all([query])
     got = {(r.poll_id, r.feed, r.status, r.body) for r in spark.read.parquet(os.path.join(root, "polls")).collect()}
+    # Zero-byte files (responses without a body) are skipped by file scans.
     want = {(r.poll_id, r.feed, r.status, r.body) for r in polls.collect() if r.body}
     assert got == want
