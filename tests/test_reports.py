@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -14,10 +15,15 @@ from helioflow.plans import analytics, chains, connectors, ingest
 from helioflow.plans.analytics import winning_flare_messages
 from helioflow.sources.tables import Tables
 
-SF = data_dir("sf0.01")
 
 
-def test_quantiles_within_rank_error(spark):
+@pytest.fixture(params=["sf0.01", "odd"])
+def SF(request):
+    """The sample tables, and a copy with NULLs, repeated rows and repeated keys."""
+    return data_dir(request.param)
+
+
+def test_quantiles_within_rank_error(spark, SF):
     rows = analytics.current_flares(Tables(spark, SF)).filter(F.col("duration").isNotNull())
     by_class = defaultdict(list)
     for r in rows.select("class_letter", "duration").collect():
@@ -35,7 +41,7 @@ def test_quantiles_within_rank_error(spark):
             assert ranks and min(abs(r - exact) for r in ranks) <= slack
 
 
-def test_distinct_counts_within_five_percent(spark):
+def test_distinct_counts_within_five_percent(spark, SF):
     rows = analytics.current_flares(Tables(spark, SF))
     exact = {
         r.month: r.n
@@ -58,7 +64,7 @@ def test_distinct_counts_within_five_percent(spark):
         assert r.messages == m and abs(r.flares - n) <= 0.05 * n
 
 
-def test_top_republished_flares(spark):
+def test_top_republished_flares(spark, SF):
     msgs = analytics.accepted_flare_messages(Tables(spark, SF).topic(), ["flrID"])
     counts = Counter(r.id for r in msgs.select(F.col("record.flrID").alias("id")).collect())
     total = sum(counts.values())
@@ -98,7 +104,7 @@ def test_min_label_propagation_small_graph(spark):
     assert got == union_find_labels(edges)
 
 
-def test_flare_chains_on_topic(spark):
+def test_flare_chains_on_topic(spark, SF):
     winners = winning_flare_messages(Tables(spark, SF).topic()).collect()
     edges = set()
     for w in winners:
@@ -112,7 +118,7 @@ def test_flare_chains_on_topic(spark):
     assert all(got[k].chain_size == sizes[labels[k]] for k in got)
 
 
-def test_instrument_and_linked_activity_counts(spark):
+def test_instrument_and_linked_activity_counts(spark, SF):
     winners = winning_flare_messages(Tables(spark, SF).topic()).collect()
     names, kinds, links = defaultdict(set), defaultdict(set), defaultdict(set)
     for w in winners:
@@ -159,7 +165,7 @@ def parsed_flare(rec):
     return json.dumps(out, sort_keys=True)
 
 
-def test_republished_flares_versions(spark):
+def test_republished_flares_versions(spark, SF):
     con = duckdb.connect()
     path = f"{SF}/topic_messages.parquet"
     rows = con.sql(f"SELECT decode(value) FROM '{path}' WHERE decode(key) = 'data'").fetchall()
@@ -177,7 +183,7 @@ def test_republished_flares_versions(spark):
     assert got == want
 
 
-def test_dropped_revisions_against_plain_python(spark):
+def test_dropped_revisions_against_plain_python(spark, SF):
     polls = Tables(spark, SF).feed_polls().filter("feed = 'flare' AND status = 200").collect()
     history = []
     for p in polls:
@@ -203,13 +209,13 @@ def test_dropped_revisions_against_plain_python(spark):
     assert got == want
 
 
-def test_field_completeness_counts_every_flare_message(spark):
+def test_field_completeness_counts_every_flare_message(spark, SF):
     got = {r.field: (r.messages, r.missing) for r in analytics.flare_field_completeness(spark, SF).collect()}
     assert len(got) == 10 and len({m for m, _ in got.values()}) == 1
     assert all(0 <= missing <= messages for messages, missing in got.values())
 
 
-def test_poll_records_round_trip(spark):
+def test_poll_records_round_trip(spark, SF):
     got = ingest.poll_records(spark, SF).collect()
     polls = {p.poll_id: p for p in Tables(spark, SF).feed_polls().collect()}
     by_poll = defaultdict(list)
@@ -220,7 +226,7 @@ def test_poll_records_round_trip(spark):
         assert [json.loads(r.value) for r in sorted(rows, key=lambda r: r.pos)] == arr
 
 
-def test_multiplexed_envelopes_parse_back(spark):
+def test_multiplexed_envelopes_parse_back(spark, SF):
     env = ingest.multiplexed_envelopes(spark, SF).collect()
     admitted = {(r.poll_id, r.pos) for r in ingest.flare_feed_ingest(spark, SF).collect()}
     admitted |= {(r.poll_id, r.pos) for r in ingest.notification_feed_ingest(spark, SF).collect()}
@@ -231,14 +237,14 @@ def test_multiplexed_envelopes_parse_back(spark):
         assert json.loads(bytes(r.value).decode("utf-8")) == json.loads(polls[r.poll_id].body)[r.pos]
 
 
-def test_live_reader_returns_landed_bodies(spark):
+def test_live_reader_returns_landed_bodies(spark, SF):
     got = {r.poll_id: r for r in connectors.live_feed_reader(spark, SF).collect()}
     want = {p.poll_id: p for p in Tables(spark, SF).feed_polls().filter("status = 200").collect()}
     assert set(got) == set(want)
     assert all(got[k].body == (want[k].body or "") and got[k].status == 200 for k in got)
 
 
-def test_poll_outcomes_cover_every_poll(spark):
+def test_poll_outcomes_cover_every_poll(spark, SF):
     before = ingest.poll_outcomes(spark, SF).agg(F.min("reported_at")).first()[0]
     rows = ingest.poll_outcomes(spark, SF).collect()
     assert len(rows) == Tables(spark, SF).feed_polls().count()
@@ -246,7 +252,7 @@ def test_poll_outcomes_cover_every_poll(spark):
     assert {r.outcome for r in rows} <= {"sent", "already_noted", "failed"}
 
 
-def test_landed_files_read_back_as_poll_rows(spark):
+def test_landed_files_read_back_as_poll_rows(spark, SF):
     import os
 
     from helioflow.session import ship_library, work_dir
@@ -264,7 +270,7 @@ def test_landed_files_read_back_as_poll_rows(spark):
     assert got == want
 
 
-def test_first_notification_and_published_topic(spark):
+def test_first_notification_and_published_topic(spark, SF):
     from helioflow.plans import steps
 
     firsts = steps.first_notification(spark, SF).collect()
@@ -278,7 +284,7 @@ def test_first_notification_and_published_topic(spark):
     assert len(published) == len(ingest.multiplexed_envelopes(spark, SF).collect())
 
 
-def test_landed_files_stream_as_poll_rows(spark):
+def test_landed_files_stream_as_poll_rows(spark, SF):
     import os
 
     from helioflow.session import ship_library, work_dir
