@@ -1,7 +1,9 @@
 """Reports over the flare and notification tables: dashboards, data quality and sketches.
 
 Dashboards read the *current* rows: the stored table merged with what the topic
-carries (see :func:`helioflow.plans.tables.merged_rows`). Quality reports read
+carries (see :func:`helioflow.plans.tables.merged_rows`). Each has a ``*_of``
+form that takes those rows as a DataFrame, so a scheduled run can merge once
+(``flare_store_upsert`` writes the merged table) and feed every dashboard from it. Quality reports read
 the topic or the stored rows directly. Every report is a grouped aggregate that
 Spark combines map-side before its one shuffle.
 """
@@ -67,7 +69,12 @@ def winning_flare_messages(topic: DataFrame) -> DataFrame:
 
 def flares_per_class_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flares, mean duration and peak score per class letter and UTC month."""
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("begin_time").isNotNull())
+    return flares_per_class_month_of(current_flares(Tables(spark, data_dir)))
+
+
+def flares_per_class_month_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("begin_time").isNotNull())
     return rows.groupBy(hf.utc_month(F.col("begin_time")).alias("month"), "class_letter").agg(
         F.count(F.lit(1)).alias("flares"),
         F.avg("duration").cast("double").alias("avg_duration"),
@@ -77,7 +84,12 @@ def flares_per_class_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strongest_flares_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten flares with the highest class score, ties by flare id."""
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("class_type_encoded").isNotNull())
+    return strongest_flares_top10_of(current_flares(Tables(spark, data_dir)))
+
+
+def strongest_flares_top10_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("class_type_encoded").isNotNull())
     top = rows.orderBy(F.col("class_type_encoded").desc(), F.col("flr_id").asc()).limit(10)
     ranked = top.withColumn(
         "rank",
@@ -95,7 +107,12 @@ def strongest_flares_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flares, strong flares, peak score and first/last begin per active region."""
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("active_region_num").isNotNull())
+    return active_region_activity_of(current_flares(Tables(spark, data_dir)))
+
+
+def active_region_activity_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("active_region_num").isNotNull())
     return rows.groupBy("active_region_num").agg(
         F.count(F.lit(1)).alias("flares"),
         F.count_if(F.col("class_letter").isin("M", "X")).alias("strong_flares"),
@@ -107,7 +124,12 @@ def active_region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_flare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flares, total flaring seconds and peak score per UTC day."""
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("begin_time").isNotNull())
+    return daily_flare_summary_of(current_flares(Tables(spark, data_dir)))
+
+
+def daily_flare_summary_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("begin_time").isNotNull())
     return rows.groupBy(hf.utc_day(F.col("begin_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("flares"),
         F.sum("duration").cast("bigint").alias("total_duration"),
@@ -117,7 +139,12 @@ def daily_flare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, minimum, maximum and mean duration per class letter."""
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("duration").isNotNull())
+    return duration_stats_by_class_of(current_flares(Tables(spark, data_dir)))
+
+
+def duration_stats_by_class_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("duration").isNotNull())
     return rows.groupBy("class_letter").agg(
         F.count(F.lit(1)).alias("flares"),
         F.min("duration").alias("min_duration"),
@@ -128,7 +155,12 @@ def duration_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rise_time_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes from begin to peak per class letter."""
-    rows = current_flares(Tables(spark, data_dir)).filter(
+    return rise_time_by_class_of(current_flares(Tables(spark, data_dir)))
+
+
+def rise_time_by_class_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(
         F.col("begin_time").isNotNull() & F.col("peak_time").isNotNull()
     )
     return rows.groupBy("class_letter").agg(
@@ -143,7 +175,12 @@ def rotation_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The rolling window runs over one row per calendar day, so its input is
     bounded by the length of the observed period, not by the number of flares.
     """
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("begin_time").isNotNull())
+    return rotation_rolling_counts_of(current_flares(Tables(spark, data_dir)))
+
+
+def rotation_rolling_counts_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("begin_time").isNotNull())
     daily = rows.groupBy(hf.utc_day(F.col("begin_time")).alias("day")).agg(F.count(F.lit(1)).alias("flares"))
     days = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
@@ -160,7 +197,12 @@ def rotation_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notifications_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications per UTC issue day and the mean length of their summaries."""
-    rows = current_notifications(Tables(spark, data_dir)).filter(F.col("message_issue_time").isNotNull())
+    return notifications_per_day_of(current_notifications(Tables(spark, data_dir)))
+
+
+def notifications_per_day_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current notification rows."""
+    rows = current.filter(F.col("message_issue_time").isNotNull())
     return rows.groupBy(hf.utc_day(F.col("message_issue_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg(F.char_length("message_body")).cast("double").alias("avg_summary_chars"),
@@ -314,7 +356,12 @@ def linked_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile duration per class letter."""
-    rows = current_flares(Tables(spark, data_dir)).filter(F.col("duration").isNotNull())
+    return duration_quantiles_approx_of(current_flares(Tables(spark, data_dir)))
+
+
+def duration_quantiles_approx_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(F.col("duration").isNotNull())
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = rows.groupBy("class_letter").agg(F.count(F.lit(1)).alias("flares"), q.alias("q"))
     return agg.select(
@@ -328,7 +375,12 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_regions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flares and an estimate of distinct active regions per UTC month."""
-    rows = current_flares(Tables(spark, data_dir)).filter(
+    return distinct_regions_approx_of(current_flares(Tables(spark, data_dir)))
+
+
+def distinct_regions_approx_of(current: DataFrame) -> DataFrame:
+    """The same report over already merged current flare rows."""
+    rows = current.filter(
         F.col("begin_time").isNotNull() & F.col("active_region_num").isNotNull()
     )
     return rows.groupBy(hf.utc_month(F.col("begin_time")).alias("month")).agg(
