@@ -219,20 +219,32 @@ def _topic_flares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_flares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flares that still have no end time."""
-    rows = _topic_flares(spark, data_dir)
-    return rows.filter(F.col("end_time").isNull()).select("flr_id", "begin_time", "class_type")
+    return open_flares_of(_topic_flares(spark, data_dir))
+
+
+def open_flares_of(current: DataFrame) -> DataFrame:
+    """The same check over already loaded current flare rows."""
+    return current.filter(F.col("end_time").isNull()).select("flr_id", "begin_time", "class_type")
 
 
 def invalid_class_flares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flares whose class text gives no numeric score."""
-    rows = _topic_flares(spark, data_dir)
-    return rows.filter(F.col("class_type_encoded").isNull()).select("flr_id", "class_type", "class_letter")
+    return invalid_class_flares_of(_topic_flares(spark, data_dir))
+
+
+def invalid_class_flares_of(current: DataFrame) -> DataFrame:
+    """The same check over already loaded current flare rows."""
+    return current.filter(F.col("class_type_encoded").isNull()).select("flr_id", "class_type", "class_letter")
 
 
 def negative_duration_flares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flares that end before they begin."""
-    rows = _topic_flares(spark, data_dir)
-    return rows.filter(F.col("duration") < 0).select("flr_id", "begin_time", "end_time", "duration")
+    return negative_duration_flares_of(_topic_flares(spark, data_dir))
+
+
+def negative_duration_flares_of(current: DataFrame) -> DataFrame:
+    """The same check over already loaded current flare rows."""
+    return current.filter(F.col("duration") < 0).select("flr_id", "begin_time", "end_time", "duration")
 
 
 # ---------------------------------------------------------------------------
