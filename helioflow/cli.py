@@ -93,6 +93,7 @@ def report(spark: SparkSession, args) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The command-line arguments of every command."""
     p = argparse.ArgumentParser(prog="helioflow")
     sub = p.add_subparsers(dest="command", required=True)
 
@@ -131,6 +132,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one command in the current (or a new) Spark session."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"helioflow-{args.command}").getOrCreate()
     {"poll": poll, "ingest": ingest, "load": load, "report": report}[args.command](spark, args)

@@ -37,6 +37,7 @@ def parse(routed: DataFrame, spec: RecordSpec, fields: list[str] | None = None)
 
 
 def record_id(spec: RecordSpec) -> Column:
+    """The parsed record's id field."""
     return F.col(RECORD).getField(spec.id_field)
 
 
@@ -84,6 +85,7 @@ def notification_columns(record: Column) -> list[Column]:
 
 
 def table_columns(spec: RecordSpec) -> list[Column]:
+    """Table columns of a parsed record of the spec's type."""
     record = F.col(RECORD)
     if spec is schemas.FLARES:
         return flare_columns(record)

@@ -1,0 +1 @@
+"""Sink tables: catalog tables, compaction and connector writes."""

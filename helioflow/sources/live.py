@@ -64,6 +64,8 @@ def fetch_responses(requests: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> Da
 
 
 class FeedRequest(InputPartition):
+    """One request: the poll id it lands under, the feed and its URL."""
+
     def __init__(self, poll_id: int, feed: str, url: str):
         self.poll_id = poll_id
         self.feed = feed
@@ -81,6 +83,8 @@ def _fetch_partition(partition: FeedRequest, timeout: float):
 
 
 class FeedBatchReader(DataSourceReader):
+    """Fetches every configured feed once, one partition per request."""
+
     def __init__(self, options: dict):
         self.feeds = _requests(options)
         self.first_id = int(options.get("firstPollId", "0"))

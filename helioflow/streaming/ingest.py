@@ -117,6 +117,7 @@ class FeedIngest:
 
 
 def feed_ingest_under(flare_store: DataFrame, alert_store: DataFrame, root: str) -> FeedIngest:
+    """A feed ingest whose outputs and checkpoint live under ``root``."""
     return FeedIngest(
         flare_store=flare_store,
         alert_store=alert_store,

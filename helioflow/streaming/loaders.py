@@ -38,14 +38,17 @@ SOURCE_COLUMNS = [
 
 
 def loaded_schema(spec: RecordSpec) -> T.StructType:
+    """Columns of a loaded table: the table columns plus where and when each row was written."""
     return T.StructType(spec.columns.fields + SOURCE_COLUMNS)
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """The folder micro-batch ``batch_id`` writes under ``root``."""
     return os.path.join(root, f"{BATCH_COLUMN}={batch_id}")
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder if needed; remote folders are created by their writers."""
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
 

@@ -56,6 +56,7 @@ class UpdatedAggregate:
 
 
 def accepted_flares(topic_stream: DataFrame, fields: list[str], *keep: str) -> DataFrame:
+    """Flare messages with an id, parsed for ``fields``, keeping ``keep`` columns."""
     routed = envelopes.routed(topic_stream, schemas.FLARE_KEY, *keep)
     return records.accepted(records.parse(routed, FLARES, fields), FLARES)
 
@@ -77,6 +78,7 @@ def class_counts_per_flare(topic_stream: DataFrame) -> DataFrame:
 
 
 def class_counts_report(per_flare: DataFrame) -> DataFrame:
+    """Messages, distinct flares and peak score per class letter from the per-flare counts."""
     return per_flare.groupBy("class_letter").agg(
         F.sum("messages").cast("bigint").alias("messages"),
         F.count(F.lit(1)).cast("bigint").alias("flares"),
