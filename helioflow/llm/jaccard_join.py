@@ -5,9 +5,9 @@ which only blocks that can hold a pair above the threshold are computed:
 
 1. Documents with equal sets become one node.
 2. N-grams are ranked by how many documents hold them. Two sets can only reach the
-   threshold if they share one of their first, rarest n-grams (how many are needed
-   follows from a set's size), so only those columns are dealt out. They join
-   nodes into candidate groups.
+   threshold if they share some of their first, rarest n-grams (how many follows
+   from their sizes), so only those columns are dealt out. Overlaps are added up, and
+   pairs below their bound go; the others join nodes into candidate groups.
 3. Each group's rows meet in blocks of bounded size, where overlap counts are added up
    column block by column block, and pairs that can no longer reach their bound go.
 
@@ -18,6 +18,7 @@ by 64-bit hashes of their n-grams.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ SHINGLE = 5
 FREQUENT = 8
 #: Most frequent n-grams whose rank is sent to the workers, 12 bytes each.
 RANKED = 4_000_000
+#: Of its n n-grams, a set must share n / SHARED_OF of the rarest with a partner.
+SHARED_OF = 10
+#: Pairs are counted in columns of at most so many nodes; larger ones are linked as a whole.
+FEW = 16
+ENOUGH = 1 << 32
 #: Rows and n-grams of one block of the product.
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 2_000_000
 COLUMNS = 4096
@@ -108,79 +114,131 @@ def _ranks(docs: DataFrame, text: str, size: int, parts: int) -> _Ranks:
     return _Ranks(np.concatenate(places), np.concatenate(counts), parts)
 
 
-def _star_edges(groups: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(node, first node of its group)`` for all but the first; and where each group starts.
+def _runs(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ordered groups: where each starts, and the size of each."""
+    first = np.flatnonzero(np.diff(groups, prepend=~groups[:1])) if len(groups) else np.empty(0, np.int64)
+    return first, np.diff(first, append=len(groups))
+
+
+class _Entries(NamedTuple):
+    """Entries of the matrix, ordered by column, then node."""
+
+    columns: np.ndarray
+    nodes: np.ndarray
+    #: How many of its dealt columns a node shares with any partner, at least.
+    needs: np.ndarray
+    #: Whether the column has many nodes, of which this one may stand for others.
+    common: np.ndarray
+
+    @classmethod
+    def ordered(cls, *parts: np.ndarray) -> _Entries:
+        order = np.lexsort((parts[1], parts[0]))
+        entries = cls(*(p[order] for p in parts))
+        repeats = (np.diff(entries.columns, prepend=~entries.columns[:1]) == 0) & (np.diff(entries.nodes, prepend=~entries.nodes[:1]) == 0)
+        return cls(*(p[~repeats] for p in entries))
+
+    def split(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which entries lie in common columns; of those, the first of each; and its node for all entries."""
+        first, sizes = _runs(self.columns)
+        if not len(first):
+            return self.common, first, self.nodes
+        common = np.logical_or.reduceat(self.common, first) | (sizes > FEW)
+        return np.repeat(common, sizes), first[common], np.repeat(self.nodes[first], sizes)
+
+
+def _pairs(entries: _Entries) -> pa.RecordBatch:
+    """``a, b, shared, need`` for all nodes that share a column.
 
-    Both arrays are ordered by group, then node.
+    Nodes of common columns are linked through one of them, and count as shared enough.
     """
-    first = np.flatnonzero(np.diff(groups, prepend=~groups[:1])) if len(groups) else np.empty(0, np.int64)
-    pivots = np.repeat(nodes[first], np.diff(first, append=len(groups)))
-    other = nodes != pivots
-    return nodes[other], pivots[other], first
+    common, _, pivots = entries.split()
+    star = common & (entries.nodes != pivots)
+    few = _Entries(*(p[~common] for p in entries))
+    a, b, need = [entries.nodes[star]], [pivots[star]], [np.zeros(int(star.sum()), np.int64)]
+    for step in range(1, FEW):
+        same = np.flatnonzero(few.columns[step:] == few.columns[:-step]) if len(few.columns) > step else np.empty(0, np.int64)
+        if not len(same):
+            break
+        a.append(few.nodes[same + step])
+        b.append(few.nodes[same])
+        need.append(np.minimum(few.needs[same], few.needs[same + step]).astype(np.int64))
+    a, b, need = np.concatenate(a), np.concatenate(b), np.concatenate(need)
+    order = np.lexsort((b, a))
+    a, b, need = a[order], b[order], need[order]
+    first = np.flatnonzero((np.diff(a, prepend=~a[:1]) != 0) | (np.diff(b, prepend=~b[:1]) != 0))
+    shared = np.add.reduceat(np.where(need == 0, ENOUGH, 1), first) if len(first) else first
+    return _edges(a[first], b[first], shared, need[first])
+
+
+def _edges(a: np.ndarray, b: np.ndarray, shared: np.ndarray, need: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (a, b, shared, need)], ["a", "b", "shared", "need"])
 
 
 def _candidate_edges(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``a, b``: nodes that share one of their rarest n-grams, linked through the smallest of them."""
+    """``a, b``: nodes that share enough of their rarest n-grams to reach the threshold.
+
+    If two sets of n reach it, at most n - ceil(percent / 100 * n) n-grams of either are
+    missing in the other; so of that many plus ``need`` of its rarest, ``need`` are shared.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranks = docs.sparkSession.sparkContext.broadcast(_ranks(docs, text, size, parts))
-    edge, entry = 0, 1
+    packed = "part int, columns binary, nodes binary, needs binary, common boolean"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _distinct_sets(batch["text"], size)
             if not sets:
                 continue
-            lengths = np.array([len(s) for s in sets.values()])
             counts = ranks.value.of(np.concatenate(list(sets.values())))
-            columns, nodes = [], []
-            for (node, shingles), end in zip(sets.items(), np.cumsum(lengths), strict=True):
+            found: list[tuple] = []
+            end = 0
+            for node, shingles in sets.items():
                 n = len(shingles)
-                need = n + (-n * percent) // 100 + 1  # one more than may differ
+                end += n
+                need = max(1, n // SHARED_OF)
+                take = n + (-n * percent) // 100 + need
                 own = counts[end - n : end]
-                columns.append(shingles[np.argsort(own, kind="stable")[:need]] if own.any() else shingles[:need])
-                nodes.append(np.full(len(columns[-1]), node, dtype=np.int64))
-            column, node = np.concatenate(columns), np.concatenate(nodes)
-            order = np.lexsort((node, column))
-            column, node = column[order], node[order]
-            # Nodes of this batch that share a column are linked here; one of them stands for all.
-            a, b, first = _star_edges(column, node)
-            if len(a):
-                a, b = np.unique(np.stack([a, b]), axis=1)
-                yield _rows([int(abs(int(a[0]))) % parts], [edge], [a.tobytes()], [b.tobytes()])
-            column, node = column[first], node[first]
-            at = edges_of(column, parts)
-            spans = [(n, i, j) for n, (i, j) in enumerate(zip(at[:-1], at[1:], strict=True)) if j > i]
-            low = column.astype("<u4")
-            yield _rows([n for n, _, _ in spans], [entry] * len(spans), [low[i:j].tobytes() for _, i, j in spans], [node[i:j].tobytes() for _, i, j in spans])
+                first = np.argsort(own, kind="stable")[:take] if own.any() else np.arange(min(take, n))
+                found.append((shingles[first], np.full(len(first), node), np.full(len(first), min(need, 65535), np.uint16), own[first] > 0))
+            entries = _Entries.ordered(*(np.concatenate(p) for p in zip(*found, strict=True)))
+            # Of a common column, one node of this batch goes on for all.
+            common, first, pivots = entries.split()
+            inner = common & (entries.nodes != pivots)
+            if inner.any():
+                a, b = np.unique(np.stack([entries.nodes[inner], pivots[inner]]), axis=1)
+                yield _packed([int(a[0]) % parts], [b""], [np.stack([a, b]).tobytes()], [b""], [True])
+            for kept, is_common in ((np.flatnonzero(~common), False), (first, True)):
+                columns = entries.columns[kept]
+                at = edges_of(columns, parts)
+                spans = [(n, kept[i:j]) for n, (i, j) in enumerate(zip(at[:-1], at[1:], strict=True)) if j > i]
+                yield _packed(
+                    [n for n, _ in spans],
+                    [entries.columns[k].astype("<u4").tobytes() for _, k in spans],
+                    [entries.nodes[k].tobytes() for _, k in spans],
+                    [entries.needs[k].tobytes() for _, k in spans],
+                    [is_common] * len(spans),
+                )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, nodes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        found = [(np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.uint16), np.empty(0, bool))]
         for batch in batches:
-            for kind, left, right in zip(batch["kind"].to_pylist(), batch["left"], batch["right"], strict=True):
-                if kind == edge:
-                    yield _edges(np.frombuffer(left.as_buffer(), np.int64), np.frombuffer(right.as_buffer(), np.int64))
+            for columns, nodes, needs, common in zip(batch["columns"], batch["nodes"], batch["needs"], batch["common"].to_pylist(), strict=True):
+                node = np.frombuffer(nodes.as_buffer(), np.int64)
+                if not columns.as_buffer().size:
+                    a, b = node.reshape(2, -1)
+                    yield _edges(a, b, np.full(len(a), ENOUGH), np.zeros(len(a), np.int64))
                 else:
-                    groups.append(np.frombuffer(left.as_buffer(), "<u4"))
-                    nodes.append(np.frombuffer(right.as_buffer(), np.int64))
-        group, node = np.concatenate(groups), np.concatenate(nodes)
-        order = np.lexsort((node, group))
-        a, b, _ = _star_edges(group[order], node[order])
-        if len(a):
-            yield _edges(*np.unique(np.stack([a, b]), axis=1))
-
-    dealt = docs.select(F.col(text).alias("text")).mapInArrow(deal, "part int, kind int, left binary, right binary")
-    return dealt.repartitionById(parts, "part").mapInArrow(join, "a long, b long").distinct()
-
-
-def _rows(part: list, kind: list, left: list, right: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(part, pa.int32()), pa.array(kind, pa.int32()), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
-        ["part", "kind", "left", "right"],
-    )
+                    found.append((np.frombuffer(columns.as_buffer(), "<u4"), node, np.frombuffer(needs.as_buffer(), np.uint16), np.full(len(node), common)))
+        yield _pairs(_Entries.ordered(*(np.concatenate(p) for p in zip(*found, strict=True))))
+
+    dealt = docs.select(F.col(text).alias("text")).mapInArrow(deal, packed).repartitionById(parts, "part")
+    pairs = dealt.mapInArrow(join, "a long, b long, shared long, need long").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("need").alias("need"))
+    return pairs.filter("shared >= need").select("a", "b")
 
 
-def _edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _packed(part: list, columns: list, nodes: list, needs: list, common: list) -> pa.RecordBatch:
+    arrays = [pa.array(part, pa.int32()), *(pa.array(v, pa.binary()) for v in (columns, nodes, needs)), pa.array(common, pa.bool_())]
+    return pa.RecordBatch.from_arrays(arrays, ["part", "columns", "nodes", "needs", "common"])
 
 
 def linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
