@@ -10,7 +10,6 @@ most size; a larger model goes in several blocks, whose answers are put together
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioflow.llm.packing import counted, gathered, part_of, place_of
-from helioflow.llm.words import SPACED, Words, mix, windows
+from helioflow.llm.words import SPACED, Words, mix, portions, windows
 from helioflow.session import checkpoint_root
 
 #: Most bytes of word counts and filters sent to the workers at once.
-BLOCK_BYTES = 192 << 20
+BLOCK_BYTES = 160 << 20
 #: Bits of the filter for each level of each pair, and bits set for it.
-BITS, SET = 12, 4
+BITS, SET = 10, 4
 #: Levels probed; the highest stands for all larger counts.
 LEVELS = 24
 #: Share of the probability taken from pairs, where the first word is known.
@@ -67,17 +66,21 @@ def _build(part: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-class _Block(NamedTuple):
-    """Counts and filters of parts ``low`` to ``high`` - 1 of ``parts``."""
+class _Block:
+    """Word counts and filters of parts ``low`` to ``high`` - 1 of ``parts``.
 
-    parts: int
-    low: int
-    high: int
-    words: np.ndarray
-    counts: np.ndarray
-    cells: np.ndarray
-    #: Where the cells of each part begin, and the end.
-    edges: np.ndarray
+    Travels as byte strings, of which the arrays are views.
+    """
+
+    def __init__(self, parts: int, low: int, high: int, words: bytes, counts: bytes, cells: bytes, sizes: list[int]):
+        self.state = parts, low, high, words, counts, cells, sizes
+        self.parts, self.low, self.high = parts, low, high
+        self.words, self.counts, self.cells = np.frombuffer(words, "<u8"), np.frombuffer(counts, "<u4"), np.frombuffer(cells, "<u8")
+        #: Where the cells of each part begin, and the end.
+        self.edges = np.concatenate([[0], np.cumsum(sizes)])
+
+    def __reduce__(self):
+        return _Block, self.state
 
     def word_counts(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -136,12 +139,12 @@ def _counts(texts: DataFrame, parts: int) -> DataFrame:
 
 
 def _load(rows: list, parts: int, low: int, high: int) -> _Block:
-    rows = sorted(rows, key=lambda r: r.part)
-    join = lambda column, kind: np.frombuffer(b"".join(bytes(r[column]) for r in rows), kind)
-    sizes = np.zeros(high - low, dtype=np.int64)
+    rows.sort(key=lambda r: r.part)
+    sizes = [0] * (high - low)
     for r in rows:
-        sizes[r.part - low] += len(r["cells"]) // 8
-    return _Block(parts, low, high, join("keys", "<u8"), join("counts", "<u4"), join("cells", "<u8"), np.concatenate([[0], np.cumsum(sizes)]))
+        sizes[r.part - low] += len(r.cells) // 8
+    words, counts, cells = (b"".join(r[column] for r in rows) for column in ("keys", "counts", "cells"))
+    return _Block(parts, low, high, words, counts, cells, sizes)
 
 
 def _asker(block, first: bool):
@@ -149,18 +152,19 @@ def _asker(block, first: bool):
 
     @F.arrow_udf("binary")
     def ask(texts: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array((value for a, b in portions(texts) for value in answers(texts[a:b], known[a:b])), pa.binary())
+
+    def answers(texts: pa.Array, known: pa.Array) -> Iterator[bytes]:
         tokens, sizes = _tokens(texts)
         counts, levels = block.value.word_counts(tokens), block.value.pair_levels(_pairs(tokens))
         ends = np.cumsum(sizes)
-        out = []
         for begin, end, before in zip(ends - sizes, ends, known, strict=True):
             count, level = counts[begin:end].astype("<u4"), levels[begin:end]
             if not first:
                 old = before.as_buffer()
                 count = np.maximum(count, np.frombuffer(old, "<u4", end - begin))
                 level = np.maximum(level, np.frombuffer(old, np.uint8, end - begin, 4 * (end - begin)))
-            out.append(count.tobytes() + level.tobytes())
-        return pa.array(out, pa.binary())
+            yield count.tobytes() + level.tobytes()
 
     return ask
 

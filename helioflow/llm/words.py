@@ -76,6 +76,16 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def portions(texts: pa.Array, most: int = 4 * SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of texts of about ``most`` bytes, for work that needs many times a text's size."""
+    _, offsets = text_buffer(texts)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
+        yield start, end
+        start = end
+
+
 def _slices(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut points about SLICE_BYTES apart that no word crosses."""
     start, total = 0, len(data)
