@@ -10,6 +10,7 @@ log-likelihoods, normalised by its length, differ most in favour of the toxic mo
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,7 +28,7 @@ from helioflow.llm.words import mix
 ORDER = 8
 DISCOUNT = 0.75
 #: Most labelled documents of each class that are learned from.
-MOST_ROWS = 6000
+MOST_ROWS = 3000
 #: How fast the score rises with the difference in log-likelihood per byte.
 SLOPE = 4.0
 
@@ -55,33 +56,29 @@ class _Table:
 
 
 class _Spelled:
-    """The n-grams of words: for each byte and length, hashes of the n-gram and of its context."""
+    """The bytes of words, each with what stands before it in its word."""
 
     def __init__(self, words: list[str]):
         coded = [bytes([_START]) + w.encode() + bytes([_END]) for w in words]
-        data = np.frombuffer(b"".join(coded), dtype=np.uint8)
+        self.values = _VALUES[np.frombuffer(b"".join(coded), dtype=np.uint8)]
         sizes = np.array([len(c) for c in coded], dtype=np.int64)
-        begin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        place = np.arange(len(data)) - begin
-        keep = np.flatnonzero(place > 0)
-        self.word = np.repeat(np.arange(len(words)), sizes)[keep]
+        place = np.arange(len(self.values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.at = np.flatnonzero(place > 0)
+        self.word = np.repeat(np.arange(len(words)), sizes)[self.at]
         self.lengths = sizes - 1
-        #: Context bytes of each position's longest n-gram.
-        self.context = np.minimum(place[keep], ORDER - 1)
-        values = _VALUES[data]
-        gram, self.grams, self.contexts = np.zeros(len(data), np.uint64), [], []
-        before = np.zeros(len(data), np.uint64)
+        #: Bytes of the longest context of each position.
+        self.context = np.minimum(place[self.at], ORDER - 1)
+
+    def orders(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(context bytes, n-gram hashes, context hashes)``, shortest first; one order in memory at a time."""
+        gram = np.zeros(len(self.values), np.uint64)
+        before = np.zeros(len(self.values), np.uint64)
         for order in range(ORDER):
-            shifted = np.zeros(len(data), np.uint64)
-            shifted[order:] = values[: len(data) - order]
-            self.contexts.append(mix(before[keep] ^ np.uint64(order + 1000)))
-            gram = gram + shifted * _POWERS[order]
-            self.grams.append(mix(gram[keep] ^ np.uint64(order)))
+            contexts = mix(before[self.at] ^ np.uint64(order + 1000))
+            gram[order:] += self.values[: len(gram) - order] * _POWERS[order]
+            yield order, mix(gram[self.at] ^ np.uint64(order)), contexts
             before[1:] = gram[:-1]
 
-    def longest(self, rows: list[np.ndarray]) -> np.ndarray:
-        return np.stack(rows)[self.context, np.arange(len(self.context))]
-
 
 @dataclass
 class ClassModels:
@@ -95,27 +92,28 @@ class ClassModels:
     def learn(cls, words: list[str], ordinary: np.ndarray, toxic: np.ndarray) -> ClassModels:
         """From distinct words and how often each occurs in either class."""
         spelled = _Spelled(words)
-        gram, context = spelled.longest(spelled.grams), spelled.longest(spelled.contexts)
+        longest, above = np.zeros((2, len(spelled.word)), np.uint64)
+        shared: list[tuple[_Table, _Table]] = []
+        last: tuple[np.ndarray, np.ndarray] | None = None
+        for order, grams, contexts in spelled.orders():
+            if last is not None:
+                # Shorter n-grams count once for each distinct n-gram that is one byte longer.
+                fits = np.flatnonzero(spelled.context >= order)
+                fits = fits[np.unique(grams[fits], return_index=True)[1]]
+                shorter, context = last[0][fits], last[1][fits]
+                distinct = np.zeros(len(fits))
+                distinct[np.unique(shorter, return_index=True)[1]] = 1
+                shared.append((_Table(shorter, np.ones(len(fits))), _Table(context, np.ones(len(fits)), distinct)))
+            full = spelled.context == order
+            longest[full], above[full] = grams[full], contexts[full]
+            last = grams, contexts
         counts = [c[spelled.word].astype(np.float64) for c in (ordinary, toxic)]
-        _, first = np.unique(gram, return_index=True)
         kinds = []  # distinct n-grams of each context, by class
-        for c in counts:
-            seen = np.flatnonzero(c > 0)
-            kinds.append(np.isin(np.arange(len(gram)), seen[np.unique(gram[seen], return_index=True)[1]]).astype(np.float64))
-        grams, contexts = _Table(gram, *counts), _Table(context, *counts, *kinds)
-        shared: list[tuple[_Table, _Table]] = []
-        # An n-gram's continuation count is the number of distinct n-grams one byte longer.
-        longer = np.zeros(len(gram), dtype=bool)
-        longer[first] = True
-        for order in range(ORDER - 2, -1, -1):
-            fits = np.flatnonzero(longer & (spelled.context > order))
-            hashes, above = spelled.grams[order][fits], spelled.contexts[order][fits]
-            distinct = np.zeros(len(fits))
-            distinct[np.unique(hashes, return_index=True)[1]] = 1
-            shared.append((_Table(hashes, np.ones(len(fits))), _Table(above, np.ones(len(fits)), distinct)))
-            longer = np.zeros(len(gram), dtype=bool)
-            longer[np.unique(np.where(spelled.context > order, spelled.grams[order], gram), return_index=True)[1]] = True
-        return cls(grams, contexts, shared[::-1])
+        for count in counts:
+            seen = np.flatnonzero(count > 0)
+            kinds.append(np.zeros(len(count)))
+            kinds[-1][seen[np.unique(longest[seen], return_index=True)[1]]] = 1
+        return cls(_Table(longest, *counts), _Table(above, *counts, *kinds), shared)
 
     def differences(self, words: list[str]) -> np.ndarray:
         """Toxic minus ordinary log-likelihood of each word, by its length in bytes."""
@@ -123,13 +121,18 @@ class ClassModels:
             return np.zeros(0)
         spelled = _Spelled(words)
         backoff = np.full(len(spelled.word), 1 / 256)
-        for order, (grams, contexts) in enumerate(self.shared):
-            (count,), (total, kinds) = grams.of(spelled.grams[order]), contexts.of(spelled.contexts[order])
-            used = (spelled.context > order) & (total > 0)
-            total = np.maximum(total, 1)
-            backoff = np.where(used, np.maximum(count - DISCOUNT, 0) / total + DISCOUNT * kinds / total * backoff, backoff)
-        counts = self.grams.of(spelled.longest(spelled.grams))
-        *totals, kinds_0, kinds_1 = self.contexts.of(spelled.longest(spelled.contexts))
+        longest, above = np.zeros((2, len(spelled.word)), np.uint64)
+        for order, grams, contexts in spelled.orders():
+            full = spelled.context == order
+            longest[full], above[full] = grams[full], contexts[full]
+            used = np.flatnonzero(spelled.context > order)
+            if len(used):
+                (count,), (total, kinds) = self.shared[order][0].of(grams[used]), self.shared[order][1].of(contexts[used])
+                safe = np.maximum(total, 1)
+                smoothed = np.maximum(count - DISCOUNT, 0) / safe + DISCOUNT * kinds / safe * backoff[used]
+                backoff[used] = np.where(total > 0, smoothed, backoff[used])
+        counts = self.grams.of(longest)
+        *totals, kinds_0, kinds_1 = self.contexts.of(above)
         logs = []
         for count, total, kinds in zip(counts, totals, (kinds_0, kinds_1), strict=True):
             safe = np.maximum(total, 1)
