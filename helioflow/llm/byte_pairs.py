@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import base64
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from helioflow.llm.pieces import PieceCache, spaced_pieces
+from helioflow.llm.pieces import LONGEST_CACHED, PieceCache, by_bytes, spaced_pieces
 
 #: How the vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,24 +88,26 @@ class BytePairs:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.pieces))
         self.split = regex.compile(pattern).findall
         self.cuttable = pattern == SPLIT_PATTERN
-        self.cache = PieceCache(lambda piece: b"".join(map(self._merge, self.split(piece))))
-
-    def _merge(self, token: str) -> bytes:
-        data = token.encode()
-        known = self.whole.get(data)
-        if known is not None:
-            return known
-        ids = self.model.encode("".join(map(_TO_CHARACTERS.__getitem__, data)))
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        pieces = spaced_pieces(text) if self.cuttable else None
-        if pieces is None:
-            ids = b"".join(map(self._merge, self.split(text)))
-        else:
-            ids = b"".join(map(self.cache.__getitem__, pieces))
-        self.cache.trim()
-        return ids
+        self.cache = PieceCache(lambda piece: self._encode([piece])[0])
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of texts that are cut by the pattern here; each distinct part is merged once."""
+        cut = [self.split(piece) for piece in pieces]
+        ids = {part: self.whole.get(part.encode()) for part in set(chain.from_iterable(cut))}
+        rest = [part for part, known in ids.items() if known is None]
+        merged = self.model.encode(["".join(map(_TO_CHARACTERS.__getitem__, part.encode())) for part in rest], num_threads=1)
+        ids.update(zip(rest, (struct.pack(f"<{len(m)}I", *m) for m in merged), strict=True))
+        return [b"".join(map(ids.__getitem__, parts)) for parts in cut]
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text; NULL as the empty text."""
+        for group in by_bytes(texts):
+            cut = [spaced_pieces(text) if self.cuttable else None for text in group]
+            new = [p for p in self.cache.unknown(set().union(*filter(None, cut))) if len(p) <= LONGEST_CACHED]
+            self.cache.update(zip(new, self._encode(new), strict=True))
+            for text, pieces in zip(group, cut, strict=True):
+                yield self._encode([text])[0] if pieces is None else b"".join(map(self.cache.__getitem__, pieces))
+            self.cache.trim()
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, memoryview(ids).cast("I")))
@@ -127,7 +131,7 @@ def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT
     @F.arrow_udf("binary")
     def encode(text: pa.Array) -> pa.Array:
         model = _loaded(ranks.value, pattern)
-        return pa.array((model.encode(t.as_py() or "") for t in text), pa.binary())
+        return pa.array(model.encode(text.to_pylist()), pa.binary())
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

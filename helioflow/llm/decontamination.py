@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioflow.llm.words import ALPHANUMERIC, Words, windows
+from helioflow.llm.words import ALPHANUMERIC, Words, portions, windows
 
 WINDOW = 13
 #: Distinct windows sent to the workers at once, about 200 bytes each.
@@ -126,7 +126,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 def _finder(index):
     @F.arrow_udf(_RESULT)
     def find(texts: pa.Array) -> pa.Array:
-        return _scan(index.value, texts)
+        found = [_scan(index.value, texts[a:b]) for a, b in portions(texts)]
+        return pa.concat_arrays(found or [_scan(index.value, texts)])
 
     return find
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioflow.llm.packing import counted, gathered, part_of, place_of
-from helioflow.llm.words import SPACED, Words, mix, portions, windows
+from helioflow.llm.words import SPACED, Words, in_portions, mix, portions, windows
 from helioflow.session import checkpoint_root
 
 #: Most bytes of word counts and filters sent to the workers at once.
@@ -112,7 +112,7 @@ def _counts(texts: DataFrame, parts: int) -> DataFrame:
 
     def deal(pairs: bool):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_portions(batches):
                 tokens, _ = _tokens(batch["text"])
                 yield counted(_pairs(tokens), parts) if pairs else counted(tokens, parts, "<u8")
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioflow.llm.pieces import PieceCache, by_bytes, words
+from helioflow.llm.pieces import LONGEST_CACHED, PieceCache, by_bytes, words
 
 
 class WordTokenizer:
@@ -45,7 +45,7 @@ class WordTokenizer:
                 yield from ([value] for value in self._encode(group))
                 continue
             cut = [words(text) for text in group]
-            new = [p for p in self.cache.unknown(set().union(*cut)) if len(p) <= 200]
+            new = [p for p in self.cache.unknown(set().union(*cut)) if len(p) <= LONGEST_CACHED]
             self.cache.update(zip(new, self._encode(new), strict=True))
             for pieces in cut:
                 yield map(self.cache.__getitem__, pieces)

@@ -86,6 +86,13 @@ def portions(texts: pa.Array, most: int = 4 * SLICE_BYTES) -> Iterator[tuple[int
         start = end
 
 
+def in_portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones, by the bytes of a text column."""
+    for batch in batches:
+        for start, end in portions(batch[column], 8 * SLICE_BYTES):
+            yield batch.slice(start, end - start)
+
+
 def _slices(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut points about SLICE_BYTES apart that no word crosses."""
     start, total = 0, len(data)
