@@ -6,9 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Standard JSON only: no single quotes, no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_one(text: Column, schema: str) -> Column:
+    """A text that is exactly one JSON value of type ``schema``; NULL for anything else.
+
+    The parser stops after the first value, so the text is read as the only element of
+    an array: whatever follows the value then breaks the array or adds an element.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def array_elements(body: Column) -> Column:
     """A JSON array body as an array of element JSON texts; NULL unless the body is an array."""
-    return F.from_json(body, "array<string>")
+    return parse_one(body, "array<string>")
 
 
 def is_json_object(text: Column) -> Column:

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 # +-HH:mm offset. Anything else is not a time.
 FEED_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
+FEED_TIME_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)$"
+
 _SECONDS_PER_DAY = 86400
 _SECONDS_PER_HOUR = 3600
 
 
 def feed_time(text: Column) -> Column:
     """Parse feed time text to an instant; NULL when the text does not match."""
-    return F.try_to_timestamp(text, F.lit(FEED_TIME_PATTERN))
+    # The pattern alone also takes lower-case letters, signs and longer years.
+    return F.when(text.rlike(FEED_TIME_SHAPE), F.try_to_timestamp(text, F.lit(FEED_TIME_PATTERN)))
 
 
 def duration_seconds(begin: Column, end: Column) -> Column:

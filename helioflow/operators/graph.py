@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 from helioflow.session import checkpoint_root
 
 
-def propagate_min_labels(edges: DataFrame, node: str, key: str, max_rounds: int = 1000) -> DataFrame:
+def propagate_min_labels(edges: DataFrame, node: str, key: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` holds distinct ``(node, key)`` pairs. Returns ``node, label``.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     edges = edges.select(node, key).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
+    while True:
         key_labels = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("label"))
         pulled = edges.join(key_labels, key).groupBy(node).agg(F.min("label").alias("pulled"))
         merged = labels.join(pulled, node, "left").select(
@@ -46,4 +45,3 @@ def propagate_min_labels(edges: DataFrame, node: str, key: str, max_rounds: int
         labels = step.select(node, "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from helioflow import functions as hf
 from helioflow import schemas
+from helioflow.functions.json import parse_one
 from helioflow.schemas import RecordSpec
 
 RECORD = "record"
@@ -32,7 +33,7 @@ def parse(routed: DataFrame, spec: RecordSpec, fields: list[str] | None = None)
     fields (such as "has an id") below a plain projection, which would parse every
     message a second time, but not below a generator.
     """
-    parsed = F.struct(F.from_json(F.col("value"), wire_schema(spec, fields)).alias(RECORD))
+    parsed = F.struct(parse_one(F.col("value"), wire_schema(spec, fields).simpleString()).alias(RECORD))
     return routed.select("*", F.inline_outer(F.array(parsed)))
 
 

@@ -71,7 +71,9 @@ def _write_current(spark: SparkSession, store: DataFrame, spec: RecordSpec, keys
     """Write the current row per key, with the offset it came from, through the
     connector when it is there, else to a Parquet table read as latest per key."""
     rows = current_stored_rows(store, spec, "source_offset")
-    if keyspace and sinks.connector_available(spark, CASSANDRA_CONNECTOR_CLASS):
+    if keyspace:
+        if not sinks.connector_available(spark, CASSANDRA_CONNECTOR_CLASS):
+            raise RuntimeError(f"{CASSANDRA_KEYSPACE} is set, but the connector is not on the class path")
         sinks.write_wide_column(rows.drop("source_offset"), keyspace, spec.table)
         return spec.table, sinks.CASSANDRA_FORMAT, rows.count()
     path = os.path.join(root, spec.table)

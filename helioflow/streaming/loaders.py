@@ -47,15 +47,16 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COLUMN}={batch_id}")
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder if needed; remote folders are created by their writers."""
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+def ensure_dir(path: str, spark: SparkSession | None = None) -> None:
+    """Create a folder if needed, on the file system that the path names."""
+    sc = (spark or SparkSession.active()).sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows that micro-batches wrote under ``root``; only batches below ``before`` when given."""
-    ensure_dir(root)
+    ensure_dir(root, spark)
     df = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])).parquet(root)
     if before is not None:
         df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
