@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +24,6 @@ from helioflow.streaming.loaders import BATCH_COLUMN, batch_path, ensure_dir, re
 
 POLL_CYCLE = "60 seconds"
 
-# Offsets of published messages: a poll's elements get consecutive offsets.
-OFFSETS_PER_POLL = 1_000_000
-
 # All records of one type go to one topic partition.
 PARTITION_OF = {schemas.NOTIFICATION_KEY: 0, schemas.FLARE_KEY: 1}
 
@@ -40,15 +37,28 @@ ADMITTED = T.StructType(
 )
 
 
-def topic_messages(admitted: DataFrame, key: str, topic: str) -> DataFrame:
-    """Admitted elements as messages with the broker schema."""
-    encoded = envelopes.encode(admitted, key)
+def with_offsets(admitted: DataFrame, first: int = 0) -> DataFrame:
+    """Add ``offset``: consecutive numbers from ``first`` in order of poll, then position.
+
+    Only one row per poll is ordered as a whole; elements are numbered inside their poll.
+    """
+    polls = admitted.groupBy("poll_id").agg(F.count("*").alias("size"))
+    earlier = Window.orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    polls = polls.select("poll_id", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("poll_id").orderBy("pos")) - 1
+    numbered = admitted.withColumn("place", place).join(polls, "poll_id")
+    return numbered.withColumn("offset", F.lit(first) + F.col("before") + F.col("place")).drop("before", "place")
+
+
+def topic_messages(admitted: DataFrame, key: str, topic: str, first: int = 0) -> DataFrame:
+    """Admitted elements as messages with the broker schema, numbered from offset ``first``."""
+    encoded = envelopes.encode(with_offsets(admitted, first), key)
     return encoded.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.lit(PARTITION_OF[key]).alias("partition"),
-        (F.col("poll_id") * F.lit(OFFSETS_PER_POLL) + F.col("pos")).alias("offset"),
+        F.col("offset").cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -70,6 +80,12 @@ class FeedIngest:
         published = earlier.filter(F.col("feed") == F.lit(feed)).select(F.col("id").alias(key))
         return store.select(key).unionByName(published)
 
+    def _next_offset(self, spark: SparkSession, batch_id: int, key: str) -> int:
+        """The offset after the last one that earlier micro-batches published; the same on a retry."""
+        earlier = read_batches(spark, self.topic_path, schemas.TOPIC, before=batch_id)
+        last = earlier.filter(F.col("partition") == PARTITION_OF[key]).agg(F.max("offset")).first()[0]
+        return 0 if last is None else last + 1
+
     def write_batch(self, polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
         polls = polls.persist()
@@ -86,9 +102,12 @@ class FeedIngest:
             )
             try:
                 is_note = F.col("feed") == F.lit(schemas.NOTIFICATION_FEED)
+                note_key, flare_key = schemas.NOTIFICATION_KEY, schemas.FLARE_KEY
                 messages = topic_messages(
-                    admitted.filter(is_note), schemas.NOTIFICATION_KEY, self.topic
-                ).unionByName(topic_messages(admitted.filter(~is_note), schemas.FLARE_KEY, self.topic))
+                    admitted.filter(is_note), note_key, self.topic, self._next_offset(spark, batch_id, note_key)
+                ).unionByName(
+                    topic_messages(admitted.filter(~is_note), flare_key, self.topic, self._next_offset(spark, batch_id, flare_key))
+                )
                 messages.write.mode("overwrite").parquet(batch_path(self.topic_path, batch_id))
                 admitted.select("feed", "poll_id", F.col("pos").cast("int").alias("pos"), "id").write.mode(
                     "overwrite"

@@ -7,6 +7,7 @@ from helioflow.functions.json import array_elements
 from helioflow.functions.times import feed_time
 from helioflow.operators import records
 from helioflow.schemas import FLARES
+from helioflow.streaming.ingest import with_offsets
 from helioflow.streaming.loaders import ensure_dir, read_batches
 from pyspark.sql import types as T
 
@@ -47,3 +48,10 @@ def test_missing_folder_named_by_uri_reads_as_empty(spark, tmp_path):
     assert read_batches(spark, root, T.StructType([T.StructField("id", T.StringType())])).count() == 0
     ensure_dir(root)
     assert (tmp_path / "new" / "table").is_dir()
+
+
+def test_published_messages_get_consecutive_offsets(spark):
+    polls = [(1708639200000000, 3), (1708639200000000, 1), (5, 0), (9, 2_000_000)]
+    df = spark.createDataFrame(polls, "poll_id long, pos int")
+    got = with_offsets(df, 7).orderBy("offset").select("poll_id", "pos", "offset").collect()
+    assert [tuple(r) for r in got] == [(p, n, 7 + i) for i, (p, n) in enumerate(sorted(polls))]
