@@ -17,7 +17,7 @@ from itertools import chain
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from helioflow.llm.pieces import LONGEST_CACHED, PieceCache, by_bytes, spaced_pieces
@@ -138,10 +138,6 @@ def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT
         model = _loaded(ranks.value, pattern)
         return pa.array((model.decode(i.as_py() or b"") for i in ids), pa.binary())
 
-    def encoded(column: Column | str) -> Column:
-        return encode(column)
-
-    def decoded(column: Column | str) -> Column:
-        return decode(column)
-
-    return encoded, decoded
+    # Spark may compute a deterministic function again for each use of its result, so that
+    # decoding the ids would encode the texts twice.
+    return encode.asNondeterministic(), decode
