@@ -78,7 +78,7 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 
 
 class BytePairs:
-    """Encoder and decoder for one vocabulary; ids travel as little-endian 32-bit integers."""
+    """Encoder for one vocabulary; ids travel as little-endian 32-bit integers."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         import sentencepiece
@@ -109,15 +109,22 @@ class BytePairs:
                 yield self._encode([text])[0] if pieces is None else b"".join(map(self.cache.__getitem__, pieces))
             self.cache.trim()
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, memoryview(ids).cast("I")))
-
 
 @lru_cache(maxsize=2)
 def _loaded(ranks: bytes, pattern: str) -> BytePairs:
     return BytePairs(ranks, pattern)
 
 
+@lru_cache(maxsize=2)
+def _pieces(ranks: bytes) -> list[bytes]:
+    return read_ranks(ranks)
+
+
+def decoded(ids: bytes, pieces: list[bytes]) -> bytes:
+    """The bytes that ``ids`` stand for."""
+    return b"".join(map(pieces.__getitem__, memoryview(ids).cast("I")))
+
+
 def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
     """``(encode, decode)``: functions from a column to a column.
 
@@ -135,8 +142,8 @@ def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        model = _loaded(ranks.value, pattern)
-        return pa.array((model.decode(i.as_py() or b"") for i in ids), pa.binary())
+        pieces = _pieces(ranks.value)
+        return pa.array((decoded(i.as_py() or b"", pieces) for i in ids), pa.binary())
 
     # Spark may compute a deterministic function again for each use of its result, so that
     # decoding the ids would encode the texts twice.
