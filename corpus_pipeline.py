@@ -48,15 +48,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text (little-endian unsigned 32-bit integers), and whether they decode to it."""
     ship_library(spark)
-    encode, decode = byte_pair_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("ids", encode("text"))
+    round_trip = byte_pair_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken")).round_trip
+    text = F.coalesce("text", F.lit(""))
+    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), round_trip("text").alias("bpe"))
     return encoded.select(
         "doc_id",
         "lang",
         "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (decode("ids") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("decodes"),
+        (F.octet_length("bpe.ids") / 4).cast("long").alias("n_tokens"),
+        "bpe.ids",
+        (F.col("bpe.decoded") == F.encode("text", "UTF-8")).alias("decodes"),
     )
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from helioflow.llm.pieces import LONGEST_CACHED, PieceCache, by_bytes, spaced_pieces
@@ -99,7 +100,7 @@ class BytePairs:
         ids.update(zip(rest, (struct.pack(f"<{len(m)}I", *m) for m in merged), strict=True))
         return [b"".join(map(ids.__getitem__, parts)) for parts in cut]
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; NULL as the empty text."""
         for group in by_bytes(texts):
             cut = [spaced_pieces(text) if self.cuttable else None for text in group]
@@ -125,26 +126,45 @@ def decoded(ids: bytes, pieces: list[bytes]) -> bytes:
     return b"".join(map(pieces.__getitem__, memoryview(ids).cast("I")))
 
 
-def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
-    """``(encode, decode)``: functions from a column to a column.
+class BytePairColumns(NamedTuple):
+    """Functions from a column to a column."""
+
+    encode: Callable[..., Column]
+    decode: Callable[..., Column]
+    round_trip: Callable[..., Column]
+
+
+def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> BytePairColumns:
+    """The column functions of one vocabulary.
 
     ``encode`` turns text into ids as one binary value of little-endian unsigned
     32-bit integers (NULL and empty text: no ids); ``decode`` turns such a value into
-    the text's UTF-8 bytes. The rank file is read once, here, and sent to the workers.
+    the text's UTF-8 bytes. ``round_trip`` does both in one Python worker and gives a
+    struct of ``ids`` and ``decoded``. The rank file is read once, here, and sent to
+    the workers.
     """
     with open(ranks_path, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 
+    def ids_of(text: pa.Array) -> pa.Array:
+        return pa.array(_loaded(ranks.value, pattern).encode(t.as_py() for t in text), pa.binary())
+
+    def bytes_of(ids: pa.Array, pieces: list[bytes]) -> pa.Array:
+        return pa.array((decoded(i.as_buffer() or b"", pieces) for i in ids), pa.binary())
+
     @F.arrow_udf("binary")
     def encode(text: pa.Array) -> pa.Array:
-        model = _loaded(ranks.value, pattern)
-        return pa.array(model.encode(text.to_pylist()), pa.binary())
+        return ids_of(text)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        pieces = _pieces(ranks.value)
-        return pa.array((decoded(i.as_py() or b"", pieces) for i in ids), pa.binary())
+        return bytes_of(ids, _pieces(ranks.value))
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def round_trip(text: pa.Array) -> pa.Array:
+        ids = ids_of(text)
+        return pa.StructArray.from_arrays([ids, bytes_of(ids, _loaded(ranks.value, pattern).pieces)], ["ids", "decoded"])
 
-    # Spark may compute a deterministic function again for each use of its result, so that
-    # decoding the ids would encode the texts twice.
-    return encode.asNondeterministic(), decode
+    # Spark may compute a deterministic function again for each use of its result, which
+    # would encode the texts several times.
+    return BytePairColumns(encode.asNondeterministic(), decode, round_trip.asNondeterministic())

@@ -63,7 +63,7 @@ class PieceCache(dict):
             self.clear()
 
 
-def by_bytes(texts: list[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
+def by_bytes(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
     """Consecutive texts in groups of about ``most`` characters; NULL as the empty text."""
     group: list[str] = []
     size = 0

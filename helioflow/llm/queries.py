@@ -39,13 +39,13 @@ def tokenizer_file(name: str) -> str:
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids of every text by the multilingual byte-level vocabulary, decoded again, as digests."""
     ship_library(spark)
-    encode, decode = byte_pairs.byte_pair_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    docs = table(spark, sf_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    round_trip = byte_pairs.byte_pair_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken")).round_trip
+    docs = table(spark, sf_dir, "documents").select("doc_id", round_trip("text").alias("bpe"))
     return docs.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("bpe.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("bpe.ids", 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 
