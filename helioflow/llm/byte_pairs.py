@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from typing import NamedTuple
 
@@ -111,14 +111,22 @@ class BytePairs:
             self.cache.trim()
 
 
-@lru_cache(maxsize=2)
-def _loaded(ranks: bytes, pattern: str) -> BytePairs:
-    return BytePairs(ranks, pattern)
+class _Vocabulary:
+    """A rank file's text, and what each process builds of it on first use.
 
+    It is broadcast, so a worker that goes on with another job lets go of all this.
+    """
+
+    def __init__(self, ranks: bytes, pattern: str):
+        self.ranks, self.pattern = ranks, pattern
+
+    @cached_property
+    def encoder(self) -> BytePairs:
+        return BytePairs(self.ranks, self.pattern)
 
-@lru_cache(maxsize=2)
-def _pieces(ranks: bytes) -> list[bytes]:
-    return read_ranks(ranks)
+    @cached_property
+    def pieces(self) -> list[bytes]:
+        return read_ranks(self.ranks)
 
 
 def decoded(ids: bytes, pieces: list[bytes]) -> bytes:
@@ -144,10 +152,10 @@ def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT
     the workers.
     """
     with open(ranks_path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        vocabulary = spark.sparkContext.broadcast(_Vocabulary(file.read(), pattern))
 
     def ids_of(text: pa.Array) -> pa.Array:
-        return pa.array(_loaded(ranks.value, pattern).encode(t.as_py() for t in text), pa.binary())
+        return pa.array(vocabulary.value.encoder.encode(t.as_py() for t in text), pa.binary())
 
     def bytes_of(ids: pa.Array, pieces: list[bytes]) -> pa.Array:
         return pa.array((decoded(i.as_buffer() or b"", pieces) for i in ids), pa.binary())
@@ -158,12 +166,12 @@ def byte_pair_columns(spark: SparkSession, ranks_path: str, pattern: str = SPLIT
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return bytes_of(ids, _pieces(ranks.value))
+        return bytes_of(ids, vocabulary.value.pieces)
 
     @F.arrow_udf("ids binary, decoded binary")
     def round_trip(text: pa.Array) -> pa.Array:
         ids = ids_of(text)
-        return pa.StructArray.from_arrays([ids, bytes_of(ids, _loaded(ranks.value, pattern).pieces)], ["ids", "decoded"])
+        return pa.StructArray.from_arrays([ids, bytes_of(ids, vocabulary.value.encoder.pieces)], ["ids", "decoded"])
 
     # Spark may compute a deterministic function again for each use of its result, which
     # would encode the texts several times.
