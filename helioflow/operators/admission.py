@@ -149,12 +149,11 @@ def admitted_versions(candidates: DataFrame, known: DataFrame) -> DataFrame:
     return groups.select("id", "poll_id", F.inline(F.array(F.array_max("copies"))))
 
 
-def first_flare_notifications(polls: DataFrame, keep_empty: bool = False) -> DataFrame:
+def first_flare_notifications(polls: DataFrame) -> DataFrame:
     """Per successful notification poll, its lowest-position element whose
     ``messageType`` is exactly ``FLR``, chosen within the row without a shuffle.
 
-    Returns ``poll_id, fetched_at, status, pos, value, id``. With ``keep_empty``,
-    successful polls without a flare notification give a row with NULL ``pos``.
+    Returns ``poll_id, fetched_at, status, pos, value, id``.
     """
     typed = F.transform(
         F.col(ELEMENTS),
@@ -171,13 +170,9 @@ def first_flare_notifications(polls: DataFrame, keep_empty: bool = False) -> Dat
         "poll_id",
         "fetched_at",
         "status",
-        F.col(ELEMENTS).isNotNull().alias("valid"),
         F.posexplode_outer(flare_only).alias("rank", "first"),
     )
-    wanted = F.col("rank") == 0
-    if keep_empty:
-        wanted = wanted | (F.col("rank").isNull() & F.col("valid"))
-    return listed.filter(wanted).select(
+    return listed.filter(F.col("rank") == 0).select(
         "poll_id",
         "fetched_at",
         "status",
@@ -202,32 +197,31 @@ def admit_notifications(polls: DataFrame, alert_store: DataFrame, *payload: str)
 
 
 def poll_outcomes(polls: DataFrame, flare_store: DataFrame, alert_store: DataFrame) -> DataFrame:
-    """Label every poll ``sent``, ``already_noted`` or ``failed`` with its admitted count.
+    """Label every poll ``sent``, ``already_noted`` or ``failed`` with its admitted count."""
+    admitted = admit_flares(polls, flare_store).select("poll_id")
+    return label_polls(polls, admitted.unionByName(admit_notifications(polls, alert_store).select("poll_id")))
 
-    The per-poll facts (the poll itself, whether its response is usable, how many
-    records it admitted) are stacked and combined with one grouping on ``poll_id``
-    instead of a chain of joins. Returns ``poll_id, feed, outcome, admitted``.
+
+def label_polls(polls: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Outcome of every poll, given one row with ``poll_id`` for each record it admitted.
+
+    What the response itself tells is read in one parse of its body. It is stacked on the
+    admitted rows and combined with one grouping on ``poll_id`` instead of a chain of joins.
+    Returns ``poll_id, feed, outcome, admitted``.
     """
-    nothing = F.lit(None).cast("boolean")
-
-    def facts(df: DataFrame, feed=None, valid=nothing, has_flare=nothing, admitted=F.lit(0)) -> DataFrame:
-        return df.select(
-            "poll_id",
-            (feed if feed is not None else F.lit(None).cast("string")).alias("feed"),
-            valid.alias("valid"),
-            has_flare.alias("has_flare"),
-            admitted.cast("int").alias("admitted"),
-        )
 
-    stacked = (
-        facts(polls, feed=F.col("feed"))
-        .unionByName(facts(parse_polls(polls, schemas.FLARE_FEED), valid=F.col(ELEMENTS).isNotNull()))
-        .unionByName(facts(admit_flares(polls, flare_store), admitted=F.lit(1)))
-        .unionByName(
-            facts(first_flare_notifications(polls, keep_empty=True), has_flare=F.col("pos").isNotNull())
-        )
-        .unionByName(facts(admit_notifications(polls, alert_store), admitted=F.lit(1)))
+    def is_flare_notification(element):
+        return F.coalesce(hf.text_field(element, "messageType") == F.lit(schemas.FLARE_MESSAGE_TYPE), F.lit(False))
+
+    responses = parse_polls(polls).select(
+        "poll_id",
+        "feed",
+        ((F.col("feed") == F.lit(schemas.FLARE_FEED)) & F.col(ELEMENTS).isNotNull()).alias("valid"),
+        ((F.col("feed") == F.lit(schemas.NOTIFICATION_FEED)) & F.exists(ELEMENTS, is_flare_notification)).alias("has_flare"),
+        F.lit(0).alias("admitted"),
     )
+    records = admitted.select("poll_id", F.lit(1).alias("admitted"))
+    stacked = responses.unionByName(records, allowMissingColumns=True)
     per_poll = stacked.groupBy("poll_id").agg(
         F.max("feed").alias("feed"),
         F.coalesce(F.max("valid"), F.lit(False)).alias("valid"),

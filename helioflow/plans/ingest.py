@@ -7,6 +7,8 @@ distributed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from helioflow import schemas
 from helioflow.operators import admission, envelopes, records
 from helioflow.plans.tables import current_stored_rows
 from helioflow.schemas import FLARES, NOTIFICATIONS, RecordSpec
+from helioflow.session import work_dir
 from helioflow.sources.feeds import scan_feed
 from helioflow.sources.tables import Tables
+from helioflow.streaming.ingest import topic_messages
 
 
 def canonical_json(text):
@@ -44,12 +48,26 @@ def feed_to_table(polls: DataFrame, store: DataFrame, spec: RecordSpec) -> DataF
     return current_stored_rows(store, spec).unionByName(admitted_rows(polls, store, spec))
 
 
-def envelopes_of_admitted(polls: DataFrame, flare_store: DataFrame, alert_store: DataFrame) -> DataFrame:
-    """Admitted records of both feeds as ``poll_id, pos, key, value`` UTF-8 envelopes."""
-    flares = envelopes.encode(admission.admit_flares(polls, flare_store, "value"), schemas.FLARE_KEY)
-    notes = envelopes.encode(admission.admit_notifications(polls, alert_store, "value"), schemas.NOTIFICATION_KEY)
-    cols = ["poll_id", "pos", "key", "value"]
-    return flares.select(*cols).unionByName(notes.select(*cols))
+def publish_feed(polls: DataFrame, store: DataFrame, spec: RecordSpec, root: str, topic: str = "solar-flares") -> DataFrame:
+    """Publish the new records of one feed under ``root`` and return what was published.
+
+    Messages go to ``topic/<key>``, all on one topic partition, with the poll and position they
+    came from; ``report/<key>`` gets the outcome and the admitted count of every poll. The
+    admitted records are written first, so that a retry numbers the same rows.
+    """
+    spark = polls.sparkSession
+    key = spec.topic_key
+    admit, feed = (
+        (admission.admit_flares, schemas.FLARE_FEED)
+        if spec is FLARES
+        else (admission.admit_notifications, schemas.NOTIFICATION_FEED)
+    )
+    admitted_path, topic_path, report_path = (os.path.join(root, part, key) for part in ("admitted", "topic", "report"))
+    admit(polls, store, "value").write.parquet(admitted_path)
+    admitted = spark.read.parquet(admitted_path)
+    topic_messages(admitted, key, topic, keep=("poll_id", "pos", "id")).write.parquet(topic_path)
+    admission.label_polls(polls.filter(F.col("feed") == F.lit(feed)), admitted).write.parquet(report_path)
+    return spark.read.parquet(topic_path).withColumn("pos", F.col("pos").cast("int"))
 
 
 # ---------------------------------------------------------------------------
@@ -79,17 +97,20 @@ def poll_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flare_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flare elements admitted for publishing: new ids, first poll wins."""
+    """Publish new flare elements (first poll wins) with a count per poll; returns what was published."""
     tables = Tables(spark, data_dir)
-    admitted = admission.admit_flares(tables.feed_polls(), tables.flare_store())
-    return admitted.select("poll_id", F.col("pos").cast("int").alias("pos"), F.col("id").alias("flr_id"))
+    root = work_dir(spark, "flare_feed_ingest")
+    published = publish_feed(tables.feed_polls(), tables.flare_store(), FLARES, root)
+    return published.select("poll_id", "pos", F.col("id").alias("flr_id"))
 
 
 def notification_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most one new flare notification per response, admitted for publishing."""
+    """Publish at most one new flare notification per response with an outcome per poll;
+    returns what was published."""
     tables = Tables(spark, data_dir)
-    admitted = admission.admit_notifications(tables.feed_polls(), tables.alert_store())
-    return admitted.select("poll_id", F.col("pos").cast("int").alias("pos"), F.col("id").alias("message_id"))
+    root = work_dir(spark, "notification_feed_ingest")
+    published = publish_feed(tables.feed_polls(), tables.alert_store(), NOTIFICATIONS, root)
+    return published.select("poll_id", "pos", F.col("id").alias("message_id"))
 
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +139,13 @@ def feed_to_notification_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiplexed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admitted records of both feeds as keyed UTF-8 JSON messages for one topic."""
+    """Publish new records of both feeds to one topic as keyed UTF-8 JSON messages, one topic
+    partition per record type; returns the messages."""
     tables = Tables(spark, data_dir)
-    env = envelopes_of_admitted(tables.feed_polls(), tables.flare_store(), tables.alert_store())
-    return env.select("poll_id", F.col("pos").cast("int").alias("pos"), "key", "value")
+    polls, root = tables.feed_polls(), work_dir(spark, "multiplexed_envelopes")
+    flares = publish_feed(polls, tables.flare_store(), FLARES, root)
+    notes = publish_feed(polls, tables.alert_store(), NOTIFICATIONS, root)
+    return flares.unionByName(notes).select("poll_id", "pos", "key", "value")
 
 
 def feed_history_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,13 +218,16 @@ def poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").alias("elements"),
         F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).alias("null_ids"),
     )
-    # Every branch reads the same grouped columns, so Spark runs the grouping once.
-    first = grouped.groupBy(F.col("id").alias("first_id")).agg(
+    # Every branch reads the same grouped columns, so Spark runs the grouping once. Elements
+    # without an id say nothing here and would meet on one key: a condition that also reads
+    # the count drops them after the grouping.
+    named = grouped.filter(F.when(F.col("id").isNotNull(), F.col("n")) > 0)
+    first = named.groupBy(F.col("id").alias("first_id")).agg(
         F.min(F.struct("poll_id", "n", "valid")).getField("poll_id").alias("first_poll")
     )
     known = F.col("id").isNotNull() & F.col("valid")
     marked = (
-        grouped.join(first, grouped["id"].eqNullSafe(first["first_id"]))
+        named.join(first, named["id"].eqNullSafe(first["first_id"]))
         .groupBy("poll_id")
         .agg(
             F.sum(F.when(known & (F.col("poll_id") > F.col("first_poll")), F.col("n")).otherwise(0)).alias("seen_before"),

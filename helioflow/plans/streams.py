@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from helioflow.plans.tables import current_stored_rows
-from helioflow.schemas import FLARES, NOTIFICATIONS, RecordSpec
+from helioflow.schemas import FLARES, NOTIFICATIONS, REJECTS, RecordSpec
 from helioflow.session import work_dir
 from helioflow.sources.tables import Tables
 from helioflow.sources.topic import read_topic_stream
@@ -60,6 +60,16 @@ def notification_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame
     return load_table(spark, data_dir, NOTIFICATIONS).current(spark)
 
 
+def flare_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flare messages without an id, which the loader sets apart while it fills the table."""
+    return load_table(spark, data_dir, FLARES).rejected(spark).select(*REJECTS.names)
+
+
+def notification_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications without an id, which the loader sets apart while it fills the table."""
+    return load_table(spark, data_dir, NOTIFICATIONS).rejected(spark).select(*REJECTS.names)
+
+
 def topic_to_both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both loaders side by side on one topic source, with separate checkpoints; reports
     which message each stored row came from."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,44 @@ def compact(spark: SparkSession, name: str, spec: RecordSpec, location_root: str
     """Rewrite table ``name`` to its current rows and switch the table to them.
 
     The new files go to a fresh folder under ``location_root``; the old folder
-    is left in place for readers that are still on it. Returns the new location.
+    is left in place for readers that are still on it. Files that writers append to the
+    old folder meanwhile are carried over, before and after the switch. A write that ends
+    later still, into the old folder, has to be repeated. Returns the new location.
     """
     target = os.path.join(location_root, f"{spec.table}-{uuid.uuid4().hex[:12]}")
-    current_rows(spark.table(name), spec).write.option("compression", "snappy").parquet(target)
+    source = table_location(spark, name)
+    done = _files(spark, source, spec)
+    current_rows(_rows(spark, done, spec), spec).write.option("compression", "snappy").parquet(target)
+
+    def carry_appended() -> None:
+        added = [f for f in _files(spark, source, spec) if f not in done]
+        if added:
+            append_parquet(_rows(spark, added, spec), target)
+            done.extend(added)
+
+    carry_appended()
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+    carry_appended()
     spark.catalog.refreshTable(name)
     return target
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder (or file) a catalog table reads."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location")
+    return unquote(details.first()["data_type"])
+
+
+def _files(spark: SparkSession, location: str, spec: RecordSpec) -> list[str]:
+    """The data files under ``location`` now."""
+    return [unquote(f) for f in spark.read.schema(spec.store).parquet(location).inputFiles()]
+
+
+def _rows(spark: SparkSession, files: list[str], spec: RecordSpec) -> DataFrame:
+    reader = spark.read.schema(spec.store)
+    return reader.parquet(*files) if files else spark.createDataFrame([], spec.store)
+
+
 def connector_available(spark: SparkSession, class_name: str) -> bool:
     """Whether a JVM class (a connector) is on the classpath."""
     try:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -98,28 +99,29 @@ class FeedBatchReader(DataSourceReader):
 
 
 class FeedStreamReader(DataSourceStreamReader):
-    """Each micro-batch is one poll cycle over all feeds; offsets count cycles."""
+    """Each micro-batch fetches every feed once, however long the last one was ago.
+
+    An offset is the time of its poll in epoch milliseconds, and poll ids derive from it. So
+    ids keep growing across restarts, every start fetches, and a micro-batch that runs again
+    after a crash uses the ids it had.
+    """
 
     def __init__(self, options: dict):
         self.feeds = _requests(options)
         self.first_id = int(options.get("firstPollId", "0"))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
-        self.cycles = 0
+        self.latest = 0
 
     def initialOffset(self) -> dict:
         return {"cycle": 0}
 
     def latestOffset(self) -> dict:
-        self.cycles += 1
-        return {"cycle": self.cycles}
+        self.latest = max(self.latest + 1, time.time_ns() // 1_000_000)
+        return {"cycle": self.latest}
 
     def partitions(self, start: dict, end: dict):
-        n = len(self.feeds)
-        return [
-            FeedRequest(self.first_id + cycle * n + i, feed, url)
-            for cycle in range(start["cycle"], end["cycle"])
-            for i, (feed, url) in enumerate(self.feeds)
-        ]
+        first = self.first_id + end["cycle"] * len(self.feeds)
+        return [FeedRequest(first + i, feed, url) for i, (feed, url) in enumerate(self.feeds)]
 
     def read(self, partition):
         return _fetch_partition(partition, self.timeout)

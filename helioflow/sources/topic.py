@@ -8,10 +8,23 @@ timestampType)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from helioflow import schemas
 
 
+#: Bytes of new files that one micro-batch takes when no limit on files is given.
+BYTES_PER_TRIGGER = 64 << 30
+
+
+def bounded(reader: DataStreamReader, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """A file stream reader with a limit on what one micro-batch takes, so a backlog is
+    loaded in portions."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str,
@@ -26,8 +39,7 @@ def read_topic_stream(
         .option("ignoreMissingFiles", "true")
         .option("latestFirst", "false")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = bounded(reader, max_files_per_trigger)
     folder, pattern = stream_location(spark, path)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from helioflow import schemas
 from helioflow.operators import admission, envelopes
+from helioflow.sources.topic import bounded
 from helioflow.streaming.loaders import BATCH_COLUMN, batch_path, ensure_dir, read_batches
 
 POLL_CYCLE = "60 seconds"
@@ -50,10 +51,12 @@ def with_offsets(admitted: DataFrame, first: int = 0) -> DataFrame:
     return numbered.withColumn("offset", F.lit(first) + F.col("before") + F.col("place")).drop("before", "place")
 
 
-def topic_messages(admitted: DataFrame, key: str, topic: str, first: int = 0) -> DataFrame:
-    """Admitted elements as messages with the broker schema, numbered from offset ``first``."""
+def topic_messages(admitted: DataFrame, key: str, topic: str, first: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Admitted elements as messages with the broker schema, numbered from offset ``first``;
+    columns named in ``keep`` stay in front."""
     encoded = envelopes.encode(with_offsets(admitted, first), key)
     return encoded.select(
+        *keep,
         "key",
         "value",
         F.lit(topic).alias("topic"),
@@ -148,7 +151,4 @@ def feed_ingest_under(flare_store: DataFrame, alert_store: DataFrame, root: str)
 
 def read_polls_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed poll rows (Parquet with the poll schema) from ``folder``."""
-    reader = spark.readStream.schema(schemas.FEED_POLLS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return bounded(spark.readStream.schema(schemas.FEED_POLLS), max_files_per_trigger).parquet(folder)

@@ -118,10 +118,10 @@ class FirstSeen:
     """Emits each flare id once, at its lowest-offset message, across restarts.
 
     Micro-batch ``N`` drops ids that batches before ``N`` already emitted, so a
-    replayed batch emits exactly what it emitted the first time. Within a
-    micro-batch the lowest offset wins; across micro-batches the first one that
-    carries an id wins, which is its lowest offset when the topic is read in offset
-    order (as a Kafka source reads each partition).
+    replayed batch emits exactly what it emitted the first time. If messages arrive out of
+    offset order and a later batch brings a lower offset, it writes a correction, and
+    :meth:`emitted` serves the lowest: the result does not depend on how the topic is cut
+    into micro-batches or in which order they come.
     """
 
     path: str
@@ -132,14 +132,17 @@ class FirstSeen:
         firsts = batch.groupBy(F.col("record.flrID").alias("flr_id")).agg(
             F.min(F.struct("offset", "partition", "timestamp")).alias("first")
         )
-        seen = read_batches(spark, self.path, FIRST_SEEN, before=batch_id).select("flr_id")
-        fresh = firsts.join(seen, "flr_id", "left_anti").select(
+        firsts = firsts.select(
             "flr_id",
             F.col("first.partition").alias("first_partition"),
             F.col("first.offset").alias("first_offset"),
             F.col("first.timestamp").alias("first_timestamp"),
         )
-        fresh.write.mode("overwrite").parquet(batch_path(self.path, batch_id))
+        place = F.struct("first_offset", "first_partition")
+        earlier = read_batches(spark, self.path, FIRST_SEEN, before=batch_id)
+        seen = earlier.groupBy("flr_id").agg(F.min(place).alias("seen"))
+        fresh = firsts.join(seen, "flr_id", "left").filter(F.col("seen").isNull() | (place < F.col("seen")))
+        fresh.drop("seen").write.mode("overwrite").parquet(batch_path(self.path, batch_id))
 
     def start(self, topic_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         ensure_dir(self.path)
@@ -152,7 +155,10 @@ class FirstSeen:
         )
 
     def emitted(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path, FIRST_SEEN).drop(BATCH_COLUMN)
+        """One row per flare id: its lowest-offset message so far."""
+        row = F.struct("first_offset", "first_partition", "first_timestamp")
+        lowest = read_batches(spark, self.path, FIRST_SEEN).groupBy("flr_id").agg(F.min(row).alias("row"))
+        return lowest.select("flr_id", "row.first_partition", "row.first_offset", "row.first_timestamp")
 
 
 def under(root: str, name: str) -> tuple[str, str]:

@@ -13,6 +13,8 @@ CASES = {
     "notification_table_batch": (tables.notification_table_from_topic, sql.NOTIFICATION_TABLE_FROM_TOPIC_SQL),
     "flare_table_stream": (streams.flare_topic_to_table, sql.FLARE_TABLE_FROM_TOPIC_SQL),
     "notification_table_stream": (streams.notification_topic_to_table, sql.NOTIFICATION_TABLE_FROM_TOPIC_SQL),
+    "flare_rejects_stream": (streams.flare_rejects, sql.FLARE_REJECTS_SQL),
+    "notification_rejects_stream": (streams.notification_rejects, sql.NOTIFICATION_REJECTS_SQL),
     "flare_rejects": (tables.flare_rejects, sql.FLARE_REJECTS_SQL),
     "notification_rejects": (tables.notification_rejects, sql.NOTIFICATION_REJECTS_SQL),
     "flare_current_view": (tables.flare_current_view, sql.FLARE_CURRENT_VIEW_SQL),

@@ -1,7 +1,9 @@
 """Physical plans: pruned scans, map-side reduction before shuffles, no Python in transforms."""
 
 from conftest import data_dir
+from helioflow.operators import admission
 from helioflow.plans import analytics, ingest, tables
+from helioflow.sources.tables import Tables
 
 SF = data_dir("sf0.01")
 
@@ -39,5 +41,13 @@ def test_no_python_in_transforms(spark):
 
 
 def test_admission_combines_map_side(spark):
-    text = plan(ingest.flare_feed_ingest(spark, SF))
+    source = Tables(spark, SF)
+    text = plan(admission.admit_flares(source.feed_polls(), source.flare_store()))
     assert "partial_min" in text
+
+
+def test_outcomes_parse_responses_once(spark):
+    """One branch tells what each response holds; the others only admit records."""
+    source = Tables(spark, SF)
+    admitted = spark.createDataFrame([(1,)], "poll_id bigint")
+    assert plan(admission.label_polls(source.feed_polls(), admitted)).count("FileScan") == 1
