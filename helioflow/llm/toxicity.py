@@ -3,8 +3,13 @@
 Two models spell words letter by letter, one learned from toxic and one from ordinary
 documents. The longest contexts are counted for each class; shorter ones are shared
 continuation counts, so an expression that either class has hardly seen falls back on
-the same estimate in both and says nothing. A document is as toxic as the word whose
-log-likelihoods, normalised by its length, differ most in favour of the toxic model.
+the same estimate in both and says nothing.
+
+A toxic text is mostly ordinary words too, so it is modelled as ordinary with a small
+share of toxic ones. What counts is how much better this explains the text than the
+ordinary model alone, as a difference of log-likelihoods normalised by the text's length,
+and beside it the word that differs most for its own length, so that a single insult
+still weighs in a long text.
 """
 
 from __future__ import annotations
@@ -29,8 +34,10 @@ ORDER = 8
 DISCOUNT = 0.75
 #: Most labelled documents of each class that are learned from.
 MOST_ROWS = 3000
-#: How fast the score rises with the difference in log-likelihood per byte.
-SLOPE = 4.0
+#: Share of a toxic text's words that come from the toxic model.
+SHARE = 0.003
+#: Differences of texts well below this one all say the same: nothing.
+FLOOR = 0.001
 
 _WORD = re.compile(r"[^\W_]+")
 #: The same words for Spark.
@@ -75,7 +82,7 @@ class _Spelled:
         before = np.zeros(len(self.values), np.uint64)
         for order in range(ORDER):
             contexts = mix(before[self.at] ^ np.uint64(order + 1000))
-            gram[order:] += self.values[: len(gram) - order] * _POWERS[order]
+            gram[order:] += self.values[: max(0, len(gram) - order)] * _POWERS[order]
             yield order, mix(gram[self.at] ^ np.uint64(order)), contexts
             before[1:] = gram[:-1]
 
@@ -116,9 +123,13 @@ class ClassModels:
         return cls(_Table(longest, *counts), _Table(above, *counts, *kinds), shared)
 
     def differences(self, words: list[str]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word, by its length in bytes."""
+        """Two differences for each word, as one complex number that caches compactly.
+
+        Real part: toxic minus ordinary log-likelihood, by the word's length in bytes.
+        Imaginary part: what the word adds to its text's difference.
+        """
         if not words:
-            return np.zeros(0)
+            return np.zeros(0, complex)
         spelled = _Spelled(words)
         backoff = np.full(len(spelled.word), 1 / 256)
         longest, above = np.zeros((2, len(spelled.word)), np.uint64)
@@ -137,17 +148,23 @@ class ClassModels:
         for count, total, kinds in zip(counts, totals, (kinds_0, kinds_1), strict=True):
             safe = np.maximum(total, 1)
             logs.append(np.log(np.where(total > 0, np.maximum(count - DISCOUNT, 0) / safe + DISCOUNT * kinds / safe * backoff, backoff)))
-        return np.bincount(spelled.word, logs[1] - logs[0], len(words)) / spelled.lengths
-
+        whole = np.bincount(spelled.word, logs[1] - logs[0], len(words))
+        return whole / spelled.lengths + 1j * np.logaddexp(np.log1p(-SHARE), np.log(SHARE) + whole)
 
     @cached_property
     def known(self) -> PieceCache:
         """Differences of words met before, in this process."""
-        return PieceCache(lambda word: float(self.differences([word])[0]))
+        return PieceCache(lambda word: complex(self.differences([word])[0]))
+
+
+def evidence(words: np.ndarray) -> float:
+    """How toxic a text is, from its words' differences."""
+    text, worst = (words.imag.mean(), words.real.max()) if len(words) else (0.0, 0.0)
+    return float(np.log(max(text, 0.0) + FLOOR) + worst)
 
 
-def _most_toxic(models: Broadcast):
-    """A function from a text column to its most toxic word's difference; 0 without words."""
+def _evidence(models: Broadcast):
+    """A function from a text column to the evidence that it is toxic."""
 
     @F.arrow_udf("double")
     def measure(texts: pa.Array) -> pa.Array:
@@ -157,7 +174,7 @@ def _most_toxic(models: Broadcast):
             cut = [_WORD.findall(text.lower()) for text in group]
             new = known.unknown(set().union(*cut))
             known.update(zip(new, models.value.differences(new).tolist(), strict=True))
-            out += [max(map(known.__getitem__, words), default=0.0) for words in cut]
+            out += [evidence(np.fromiter(map(known.__getitem__, words), complex, len(words))) for words in cut]
             known.trim()
         return pa.array(out, pa.float64())
 
@@ -195,12 +212,12 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     found = counts["word"].to_pylist(), counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()
     if not found[0] or not found[1].any() or not found[2].any():
         return lambda column: F.lit(0.0)
-    measure = _most_toxic(spark.sparkContext.broadcast(ClassModels.learn(*found)))
+    measure = _evidence(spark.sparkContext.broadcast(ClassModels.learn(*found)))
     judged = sample.filter(judge).select(measure("text").alias("value"), "label").toArrow()
     values, truth = judged["value"].to_numpy(), judged["label"].to_numpy()
-    cut = threshold(values, truth) if len(truth) and 0 < truth.sum() < len(truth) else 1.0
+    cut = threshold(values, truth) if len(truth) and 0 < truth.sum() < len(truth) else np.log(2 * FLOOR) + 1
 
     def score(column: Column | str) -> Column:
-        return 1 / (1 + F.exp((F.lit(cut) - measure(column)) * SLOPE))
+        return 1 / (1 + F.exp(F.lit(float(cut)) - measure(column)))
 
     return score
