@@ -14,13 +14,13 @@ still weighs in a long text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,9 @@ SHARE = 0.003
 #: Differences of texts well below this one all say the same: nothing.
 FLOOR = 0.001
 
-_WORD = re.compile(r"[^\W_]+")
-#: The same words for Spark.
+#: Words for Spark and Python alike; combining marks belong to them.
 WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD = regex.compile(WORD)
 _START, _END = 2, 3
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, i, 1 << 64)) for i in range(ORDER)]
