@@ -132,7 +132,8 @@ class _Entries(NamedTuple):
 
     @classmethod
     def ordered(cls, *parts: np.ndarray) -> _Entries:
-        order = np.lexsort((parts[1], parts[0]))
+        # Of repeated entries the first stays: one marked common, if any is.
+        order = np.lexsort((~parts[3], parts[1], parts[0]))
         entries = cls(*(p[order] for p in parts))
         repeats = (np.diff(entries.columns, prepend=~entries.columns[:1]) == 0) & (np.diff(entries.nodes, prepend=~entries.nodes[:1]) == 0)
         return cls(*(p[~repeats] for p in entries))
