@@ -2,7 +2,7 @@
 
 Each takes ``(spark, sf_dir)`` and works on the whole tables: ``documents`` (doc_id, text,
 lang, source, n_chars), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality,
-toxic). Tokenizer files come from the folder in TOKENIZER_DIR.
+toxic), ``embeddings`` (vec_id, embedding, label). Tokenizer files come from the folder in TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from helioflow.llm import (
     byte_pairs,
     decontamination,
+    embedding_forest,
     jaccard_join,
     language_model,
     quality_rules,
+    ranked_search,
     secret_scans,
     syncmers,
     token_counts,
     token_files,
+    tokenizer_alignment,
     toxicity,
 )
 from helioflow.llm.labelled import held_out
@@ -148,3 +151,24 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = language_model.with_scores(table(spark, sf_dir, "documents").select("doc_id", "text"), ~kept_back)
     fields = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return scored.select("doc_id", kept_back.alias("held_out"), *[f"lm.{f}" for f in fields])
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best, to find its sources and paraphrases."""
+    ship_library(spark)
+    return ranked_search.ranked_search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=50)
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every text, to carry a model from one to the other."""
+    ship_library(spark)
+    tokenizers = tokenizer_alignment.read_tokenizers(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    found = tokenizer_alignment.with_alignment(table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizers)
+    fields = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return found.select("doc_id", *[f"alignment.{f}" for f in fields])
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicates among the vectors of each label, and the one to keep of each group."""
+    ship_library(spark)
+    return embedding_forest.near_duplicate_vectors(table(spark, sf_dir, "embeddings"))
