@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helioflow import functions as hf
 from helioflow import schemas
+from helioflow.functions.json import canonical, parse_one
 from helioflow.operators import envelopes, records
 from helioflow.operators.latest import latest_per_key
 from helioflow.plans.tables import current_topic_rows, merged_rows, topic_table_rows
@@ -251,16 +253,31 @@ def negative_duration_flares_of(current: DataFrame) -> DataFrame:
 # Topic and table quality
 
 
+def record_version(record: Column) -> Column:
+    """A parsed flare record in a form that is equal for equal records."""
+
+    def event(entries: Column) -> Column:
+        return F.array_sort(F.transform(F.map_entries(entries), lambda e: F.struct(e["key"], canonical(e["value"]))))
+
+    def comparable(name: str, kind: T.DataType) -> Column:
+        value = record.getField(name)
+        if name == "linkedEvents":
+            return F.transform(value, event)
+        if name == "instruments":
+            return F.transform(value, canonical)
+        return canonical(value) if isinstance(kind, T.StringType) else value
+
+    return F.struct(*[comparable(f.name, f.dataType).alias(f.name) for f in FLARES.wire.fields])
+
+
 def republished_flares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flare ids published more than once, with how many distinct versions they carried.
 
     A version is the record as parsed against the fixed schema (undeclared fields
-    ignored), compared as a JSON value: its JSON text with object keys sorted.
+    ignored). Spacing and key order do not matter, also inside nested JSON.
     """
     msgs = accepted_flare_messages(Tables(spark, data_dir).topic()).select(
-        F.col("record.flrID").alias("flr_id"),
-        F.to_json(F.parse_json(F.to_json("record"))).alias("version"),
-        "offset",
+        F.col("record.flrID").alias("flr_id"), record_version(F.col("record")).alias("version"), "offset"
     )
     per_id = msgs.groupBy("flr_id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -340,11 +357,9 @@ def instrument_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _winning_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = winning_flare_messages(Tables(spark, data_dir).topic())
-    linked = F.from_json("value", records.wire_schema(FLARES, ["linkedEvents"])).getField("linkedEvents")
-    acts = winners.select("flr_id", F.explode(linked).alias("event"))
-    return acts.select("flr_id", F.col("event").getItem("activityID").alias("activity_id")).filter(
-        F.col("activity_id").isNotNull()
-    )
+    linked = F.try_variant_get(F.try_parse_json("value"), "$.linkedEvents", "array<variant>")
+    ids = F.transform(linked, lambda event: F.try_variant_get(event, "$.activityID", "string"))
+    return winners.select("flr_id", F.explode(ids).alias("activity_id")).filter(F.col("activity_id").isNotNull())
 
 
 def activity_kind(activity_id: Column) -> Column:
@@ -453,8 +468,8 @@ def rejected_message_share_by_day(spark: SparkSession, data_dir: str) -> DataFra
     is_flare = F.col("key") == F.lit(schemas.FLARE_KEY)
     is_note = F.col("key") == F.lit(schemas.NOTIFICATION_KEY)
     message_id = (
-        F.when(is_flare, hf.text_field(F.col("value"), FLARES.id_field))
-        .when(is_note, hf.text_field(F.col("value"), NOTIFICATIONS.id_field))
+        F.when(is_flare, parse_one(F.col("value"), "struct<flrID:string>").getField("flrID"))
+        .when(is_note, parse_one(F.col("value"), "struct<messageID:string>").getField("messageID"))
     )
     routed = F.coalesce(is_flare | is_note, F.lit(False))
     flagged = decoded.select(

@@ -565,3 +565,102 @@ SELECT day, count(*) AS messages, count(*) FILTER (WHERE NOT routed) AS unrouted
        count(*) FILTER (WHERE routed AND id IS NULL) AS rejected,
        (count(*) FILTER (WHERE NOT routed) + count(*) FILTER (WHERE routed AND id IS NULL)) / count(*) AS bad_share
 FROM f GROUP BY day"""
+
+# --- order, versions and corrections --------------------------------------------
+
+NOTIFICATION_LATEST_FLARE_SQL = f"""WITH {_MERGED_FLARES}, {_MERGED_NOTES.replace(_DECODED + ",", "", 1)},
+begun AS (
+  SELECT begin_time, min(flr_id) AS flr_id, arg_min(struct_pack(c := class_type), flr_id).c AS class_type
+  FROM merged_flares WHERE begin_time IS NOT NULL GROUP BY begin_time
+)
+SELECT message_id, message_issue_time, flr_id, begin_time, class_type,
+       CAST(floor((epoch_us(message_issue_time) - epoch_us(begin_time)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM (SELECT * FROM merged_notes WHERE message_issue_time IS NOT NULL) n
+ASOF LEFT JOIN begun b ON n.message_issue_time >= b.begin_time"""
+
+FEED_OUTAGES_SQL = f"""WITH {_ELEMENTS},
+told AS (
+  SELECT p.*, v.poll_id IS NOT NULL AS ok,
+         count(v.poll_id) OVER (PARTITION BY p.feed ORDER BY p.poll_id) AS run
+  FROM feed_polls p LEFT JOIN valid_polls v ON p.poll_id = v.poll_id
+)
+SELECT feed, min(poll_id) FILTER (WHERE NOT ok) AS first_poll_id, max(poll_id) FILTER (WHERE NOT ok) AS last_poll_id,
+       count(*) FILTER (WHERE NOT ok) AS failed_polls, max(fetched_at) FILTER (WHERE ok) AS last_ok_at,
+       (SELECT arg_min(fetched_at, poll_id) FROM told n WHERE n.feed = t.feed AND n.ok AND n.run = t.run + 1) AS next_ok_at
+FROM told t GROUP BY feed, run HAVING count(*) FILTER (WHERE NOT ok) > 0"""
+
+_COMPARED = [c for c in _FLARE_COLS.split(", ") if c != "flr_id"]
+
+FLARE_REVISION_TIMELINE_SQL = f"""WITH kept AS (SELECT DISTINCT ON (flr_id, source_offset) * FROM flare_store)
+SELECT {_FLARE_COLS}, source_offset, written_at, CAST(row_number() OVER w AS INTEGER) AS version,
+       CASE WHEN row_number() OVER w > 1 THEN list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) END AS changed
+FROM kept WINDOW w AS (PARTITION BY flr_id ORDER BY source_offset)"""
+
+FLARING_PERIODS_SQL = f"""WITH {_MERGED_FLARES},
+timed AS (SELECT * FROM merged_flares WHERE end_time >= begin_time),
+opened AS (
+  SELECT *, coalesce(begin_time > max(end_time) OVER (ORDER BY begin_time, end_time, flr_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+  FROM timed
+),
+dealt AS (SELECT *, count(*) FILTER (WHERE opens) OVER (ORDER BY begin_time, end_time, flr_id ROWS UNBOUNDED PRECEDING) AS period FROM opened),
+busy AS (
+  SELECT a.period, a.flr_id, count(*) AS n FROM dealt a JOIN dealt b ON a.period = b.period AND b.begin_time <= a.begin_time AND b.end_time >= a.begin_time
+  GROUP BY ALL
+),
+spans AS (
+  SELECT period, min(begin_time) AS period_start, max(end_time) AS period_end, count(*) AS flares,
+         first(flr_id ORDER BY class_type_encoded DESC NULLS LAST, flr_id) AS strongest_flr_id
+  FROM dealt GROUP BY period
+)
+SELECT period_start, period_end, flares, (SELECT max(n) FROM busy b WHERE b.period = s.period) AS max_at_once, strongest_flr_id,
+       CAST(floor((epoch_us(period_start) - epoch_us(lag(period_end) OVER (ORDER BY period))) / 1000000.0) AS BIGINT) AS quiet_seconds
+FROM spans s"""
+
+# Every element with an id as a table row, not only the admitted ones.
+_REPORTED = _ADMITTED_FLARE_ROWS.replace("FROM flare_admitted", "FROM flare_el WHERE id IS NOT NULL").replace("PARTITION BY id", "PARTITION BY id, poll_id")
+
+FLARE_HISTORY_SQL = f"""WITH {_ELEMENTS}, {_REPORTED},
+compared AS (
+  SELECT *, coalesce(({", ".join(_COMPARED)}) IS NOT DISTINCT FROM lag(({", ".join(_COMPARED)})) OVER w, false) AND row_number() OVER w > 1 AS same
+  FROM new_flares WINDOW w AS (PARTITION BY flr_id ORDER BY poll_id)
+),
+dealt AS (SELECT *, count(*) FILTER (WHERE NOT same) OVER (PARTITION BY flr_id ORDER BY poll_id) AS run FROM compared),
+spans AS (
+  SELECT flr_id, run, {", ".join(f"first({c} ORDER BY poll_id) AS {c}" for c in _COMPARED)}, min(poll_id) AS first_poll_id,
+         count(*) AS polls, arg_min(fetched_at, poll_id) AS valid_from
+  FROM dealt GROUP BY flr_id, run
+)
+SELECT {_FLARE_COLS}, first_poll_id, polls, valid_from, lead(valid_from) OVER (PARTITION BY flr_id ORDER BY run) AS valid_to FROM spans"""
+
+FLARE_TABLE_CORRECTION_SQL = f"""WITH {_ELEMENTS}, {_REPORTED},
+stored AS (SELECT * FROM flare_store QUALIFY row_number() OVER (PARTITION BY flr_id ORDER BY source_offset DESC) = 1),
+both_sides AS (
+  SELECT {_FLARE_COLS}, written_at AS seen, 1 AS stored FROM stored
+  UNION ALL
+  SELECT {_FLARE_COLS}, fetched_at, 0 FROM new_flares QUALIFY row_number() OVER (PARTITION BY flr_id ORDER BY poll_id DESC) = 1
+)
+SELECT {_FLARE_COLS} FROM both_sides QUALIFY row_number() OVER (PARTITION BY flr_id ORDER BY seen DESC, stored DESC) = 1"""
+
+MISSED_NOTIFICATIONS_SQL = f"""WITH {_ELEMENTS}, {_MERGED_NOTES},
+missed AS (
+  SELECT id, arg_min(el, (poll_id, pos)) AS el, min(poll_id) AS first_poll_id, count(DISTINCT poll_id) AS polls_seen
+  FROM note_el WHERE mtype = 'FLR' AND id IS NOT NULL
+    AND id NOT IN (SELECT id FROM note_admitted) AND id NOT IN (SELECT message_id FROM merged_notes)
+  GROUP BY id
+)
+SELECT id AS message_id, json_extract_string(el, '$.messageURL') AS message_url,
+       {_time("json_extract_string(el, '$.messageIssueTime')")} AS message_issue_time,
+       {_summary("json_extract_string(el, '$.messageBody')")} AS message_body, first_poll_id, polls_seen
+FROM missed"""
+
+FEED_SCHEMA_DRIFT_SQL = f"""WITH {_ELEMENTS},
+sent AS (
+  SELECT feed, poll_id, el, unnest(list_distinct(json_keys(el))) AS field FROM elements WHERE json_type(el) = 'OBJECT'
+),
+typed AS (SELECT *, json_type(el, '$."' || field || '"') AS t FROM sent)
+SELECT feed, field,
+       CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('BOOLEAN', 'ARRAY', 'OBJECT', 'NULL') THEN lower(t) ELSE 'number' END AS json_type,
+       count(*) AS elements, min(poll_id) AS first_poll_id, max(poll_id) AS last_poll_id,
+       CASE feed WHEN 'flare' THEN field IN ('flrID', 'instruments', 'beginTime', 'peakTime', 'endTime', 'classType', 'sourceLocation', 'activeRegionNum', 'linkedEvents', 'link')
+                 ELSE field IN ('messageType', 'messageID', 'messageURL', 'messageIssueTime', 'messageBody') END AS declared
+FROM typed GROUP BY ALL"""

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioflow.functions.json import parse_one
 from helioflow.operators import envelopes, records
 from helioflow.operators.latest import latest_per_key
 from helioflow.schemas import FLARES, NOTIFICATIONS, RecordSpec
@@ -78,8 +79,8 @@ def both_tables_sources(topic: DataFrame) -> DataFrame:
     routed = decoded.filter(F.col("key").isin(FLARES.topic_key, NOTIFICATIONS.topic_key))
     is_flare = F.col("key") == F.lit(FLARES.topic_key)
     message_id = (
-        F.when(is_flare, F.from_json("value", records.wire_schema(FLARES, ["flrID"])).getField("flrID"))
-        .otherwise(F.from_json("value", records.wire_schema(NOTIFICATIONS, ["messageID"])).getField("messageID"))
+        F.when(is_flare, parse_one(F.col("value"), "struct<flrID:string>").getField("flrID"))
+        .otherwise(parse_one(F.col("value"), "struct<messageID:string>").getField("messageID"))
     )
     # The id comes out of a one-row generator so that the filter below does not parse again.
     ids = routed.select(

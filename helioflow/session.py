@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+#: Objects may repeat a key; its last value counts, as in other JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioflow") -> SparkSession:
     """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
     return (
@@ -22,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(REPEATED_KEYS, "true")
         .getOrCreate()
     )
 

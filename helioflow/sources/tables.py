@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from helioflow import schemas
+from helioflow.session import REPEATED_KEYS
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "feed_polls": schemas.FEED_POLLS,
@@ -43,6 +44,7 @@ class Tables:
     """The ingest's tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        spark.conf.set(REPEATED_KEYS, "true")
         self.spark = spark
         self.root = root
 

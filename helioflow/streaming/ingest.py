@@ -13,13 +13,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from helioflow import schemas
 from helioflow.operators import admission, envelopes
+from helioflow.operators.ordered import with_earlier
 from helioflow.sources.topic import bounded
 from helioflow.streaming.loaders import BATCH_COLUMN, batch_path, ensure_dir, read_batches
 
@@ -39,16 +40,9 @@ ADMITTED = T.StructType(
 
 
 def with_offsets(admitted: DataFrame, first: int = 0) -> DataFrame:
-    """Add ``offset``: consecutive numbers from ``first`` in order of poll, then position.
-
-    Only one row per poll is ordered as a whole; elements are numbered inside their poll.
-    """
-    polls = admitted.groupBy("poll_id").agg(F.count("*").alias("size"))
-    earlier = Window.orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    polls = polls.select("poll_id", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("poll_id").orderBy("pos")) - 1
-    numbered = admitted.withColumn("place", place).join(polls, "poll_id")
-    return numbered.withColumn("offset", F.lit(first) + F.col("before") + F.col("place")).drop("before", "place")
+    """Add ``offset``: consecutive numbers from ``first`` in order of poll, then position."""
+    numbered = with_earlier(admitted, ["poll_id", "pos"], before=("sum", F.lit(1)))
+    return numbered.withColumn("offset", F.lit(first) + F.coalesce("before", F.lit(0))).drop("before")
 
 
 def topic_messages(admitted: DataFrame, key: str, topic: str, first: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -41,6 +41,8 @@ def _norm(v):
         return ("num", float(f"{f:.9g}"))
     if isinstance(v, int):
         return ("num", float(v))
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v

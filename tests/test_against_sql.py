@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff
 from conftest import data_dir
-from helioflow.plans import analytics, connectors, duckdb_sql as sql, ingest, steps, streams, tables
+from helioflow.plans import analytics, connectors, corrections, duckdb_sql as sql, history, ingest, steps, streams, tables
 
 CASES = {
     "decode_envelopes": (tables.decode_envelopes, sql.DECODED_ENVELOPES_SQL),
@@ -86,6 +86,14 @@ CASES = {
     "summaries": (steps.summaries, sql.SUMMARIES_SQL),
     "class_revision_drift": (analytics.class_revision_drift, sql.CLASS_REVISION_DRIFT_SQL),
     "rejected_message_share_by_day": (analytics.rejected_message_share_by_day, sql.REJECTED_MESSAGE_SHARE_BY_DAY_SQL),
+    "notification_latest_flare": (history.notification_latest_flare, sql.NOTIFICATION_LATEST_FLARE_SQL),
+    "feed_outages": (history.feed_outages, sql.FEED_OUTAGES_SQL),
+    "flare_revision_timeline": (history.flare_revision_timeline, sql.FLARE_REVISION_TIMELINE_SQL),
+    "flaring_periods": (history.flaring_periods, sql.FLARING_PERIODS_SQL),
+    "flare_history_table": (history.flare_history_table, sql.FLARE_HISTORY_SQL),
+    "flare_table_correction": (corrections.flare_table_correction, sql.FLARE_TABLE_CORRECTION_SQL),
+    "missed_notification_recovery": (corrections.missed_notification_recovery, sql.MISSED_NOTIFICATIONS_SQL),
+    "feed_schema_drift": (corrections.feed_schema_drift, sql.FEED_SCHEMA_DRIFT_SQL),
     "poll_outcomes_without_clock": (
         lambda spark, path: ingest.poll_outcomes(spark, path).drop("reported_at"),
         sql.POLL_OUTCOMES_SQL,
