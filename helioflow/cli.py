@@ -27,7 +27,7 @@ from helioflow.sources.topic import kafka_options, read_kafka_stream, read_topic
 from helioflow.streaming.ingest import POLL_CYCLE, FeedIngest, read_polls_stream
 from helioflow.streaming.loaders import TableLoader, await_all
 
-REPORT_MODULES = ("analytics", "chains", "connectors", "ingest", "steps", "streams", "tables")
+REPORT_MODULES = ("analytics", "chains", "connectors", "corrections", "history", "ingest", "maintenance", "steps", "streams", "tables")
 
 
 def _trigger(args) -> dict:

@@ -130,7 +130,7 @@ _MERGED_FLARES = (
     _FLARE_ROWS
     + f""",
 merged_flares AS (
-  SELECT {_FLARE_COLS} FROM (
+  SELECT {_FLARE_COLS}, o, t FROM (
     SELECT *, row_number() OVER (PARTITION BY flr_id ORDER BY o DESC, t DESC, p DESC NULLS LAST) AS rn FROM (
       SELECT {_FLARE_COLS}, source_offset AS o, 0 AS t, NULL::INTEGER AS p FROM flare_store
       UNION ALL
@@ -143,7 +143,7 @@ _MERGED_NOTES = (
     _NOTE_MSGS
     + f""",
 merged_notes AS (
-  SELECT {_NOTE_COLS} FROM (
+  SELECT {_NOTE_COLS}, o, t FROM (
     SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY o DESC, t DESC, p DESC NULLS LAST) AS rn FROM (
       SELECT {_NOTE_COLS}, source_offset AS o, 0 AS t, NULL::INTEGER AS p FROM alert_store
       UNION ALL
@@ -242,10 +242,10 @@ KNOWN_FLARE_IDS_SQL = "SELECT DISTINCT flr_id FROM flare_store"
 KNOWN_MESSAGE_IDS_SQL = "SELECT DISTINCT message_id FROM alert_store"
 
 FLARE_STORE_MERGED_SQL = f"""WITH {_MERGED_FLARES}
-SELECT * FROM merged_flares"""
+SELECT * EXCLUDE (o, t) FROM merged_flares"""
 
 NOTIFICATION_STORE_MERGED_SQL = f"""WITH {_MERGED_NOTES}
-SELECT * FROM merged_notes"""
+SELECT * EXCLUDE (o, t) FROM merged_notes"""
 
 BOTH_TABLES_SOURCES_SQL = f"""WITH {_FLARE_ROWS}, {_NOTE_MSGS.replace(_DECODED + ",", "", 1)}
 SELECT 'solar_data' AS target, flr_id AS id, partition, "offset" FROM flare_current
@@ -664,3 +664,22 @@ SELECT feed, field,
        CASE feed WHEN 'flare' THEN field IN ('flrID', 'instruments', 'beginTime', 'peakTime', 'endTime', 'classType', 'sourceLocation', 'activeRegionNum', 'linkedEvents', 'link')
                  ELSE field IN ('messageType', 'messageID', 'messageURL', 'messageIssueTime', 'messageBody') END AS declared
 FROM typed GROUP BY ALL"""
+
+_BOTH_MERGED = _MERGED_FLARES + ", " + _MERGED_NOTES.replace(_DECODED + ",", "", 1)
+
+LIVE_TABLE_COMPACTION_SQL = f"""WITH {_BOTH_MERGED}
+SELECT 'solar_data' AS target, flr_id AS id, o AS source_offset, begin_time AS event_time, class_type AS detail, 1 AS stored_rows FROM merged_flares
+UNION ALL
+SELECT 'notifications', message_id, o, message_issue_time, message_body, 1 FROM merged_notes"""
+
+# Admission against the merged tables instead of the stored ones.
+_ELEMENTS_AFTER_MERGE = _ELEMENTS.replace("FROM flare_store", "FROM merged_flares").replace("FROM alert_store", "FROM merged_notes")
+
+OUTAGE_CATCH_UP_SQL = f"""WITH {_BOTH_MERGED}, {_ELEMENTS_AFTER_MERGE}, {_ADMITTED_FLARE_ROWS}
+SELECT 'solar_data' AS target, flr_id AS id, if(t = 1, 'topic', 'store') AS origin, begin_time AS event_time, class_type AS detail FROM merged_flares
+UNION ALL
+SELECT 'solar_data', flr_id, 'feed', begin_time, class_type FROM new_flares
+UNION ALL
+SELECT 'notifications', message_id, if(t = 1, 'topic', 'store'), message_issue_time, message_body FROM merged_notes
+UNION ALL
+SELECT 'notifications', id, 'feed', {_time("json_extract_string(el, '$.messageIssueTime')")}, {_summary("json_extract_string(el, '$.messageBody')")} FROM note_admitted"""

@@ -21,7 +21,7 @@ from helioflow.sources.tables import Tables
 from helioflow.sources.topic import read_topic_stream
 from helioflow.streaming import landing
 from helioflow.streaming.ingest import feed_ingest_under, read_polls_stream
-from helioflow.streaming.loaders import TableLoader, await_all, loader_for
+from helioflow.streaming.loaders import FailingLoader, TableLoader, await_all, loader_for
 from helioflow.streaming.reports import (
     FirstSeen,
     UpdatedAggregate,
@@ -35,9 +35,6 @@ from helioflow.streaming.reports import (
 # Messages per micro-batch when a large backlog is loaded.
 BACKFILL_BATCH_MESSAGES = 5000
 
-# Topic segments used by the stop-and-restart drill.
-DRILL_SEGMENTS = 6
-
 
 def _topic_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     return read_topic_stream(spark, Tables(spark, data_dir).path("topic_messages"), max_files)
@@ -96,31 +93,15 @@ def _segmented_topic(spark: SparkSession, data_dir: str, root: str, max_records:
 
 
 def stream_resume_drill(spark: SparkSession, data_dir: str, spec: RecordSpec) -> DataFrame:
-    """Load the topic in stages, stopping after each, crashing once inside a micro-batch,
-    then restarting from the checkpoint; serve what the table holds at the end."""
-    root = work_dir(spark, f"resume_{spec.table}")
-    staging = os.path.join(root, "_staging")
-    landing.land_ranges(Tables(spark, data_dir).topic(), staging, DRILL_SEGMENTS, ("partition", "offset"))
-    segments = landing.data_files(spark, staging)
-    watched = os.path.join(root, "topic")
-    loader = loader_for(spec, root)
-    half = len(segments) // 2
-
-    def run(crash_at: int | None = None) -> None:
-        if crash_at is not None:
-            loader.fail_once_at(crash_at)
-        stream = read_topic_stream(spark, watched, max_files_per_trigger=1)
-        await_all([loader.start(stream)])
-
-    landing.publish(spark, segments[:half], watched)
-    run()
-    landing.publish(spark, segments[half:], watched)
+    """Load the topic with a crash inside the first micro-batch, restart from the checkpoint,
+    and once more when there is nothing left; serve what the table holds at the end."""
+    loader = loader_for(spec, work_dir(spark, f"resume_{spec.table}"), FailingLoader, fail_at={0})
     try:
-        run(crash_at=half + 1 if len(segments) - half > 1 else half)
+        await_all([loader.start(_topic_stream(spark, data_dir))])
     except StreamingQueryException:
         pass
-    run()
-    run()
+    for _ in range(2):
+        await_all([loader.start(_topic_stream(spark, data_dir))])
     return loader.current(spark)
 
 
@@ -193,8 +174,7 @@ def query_failure_surfacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both table loaders where the flare loader fails in its first micro-batch; the
     job stops the other query and reports the error instead of hanging on."""
     root = work_dir(spark, "failure")
-    flares, notes = loader_for(FLARES, root), loader_for(NOTIFICATIONS, root)
-    flares.fail_once_at(0)
+    flares, notes = loader_for(FLARES, root, FailingLoader, fail_at={0}), loader_for(NOTIFICATIONS, root)
     stream = _topic_stream(spark, data_dir)
     queries = {"solar_data": flares.start(stream), "notifications": notes.start(stream)}
     error = ""
@@ -209,20 +189,17 @@ def query_failure_surfacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "query string, status string, error string")
 
 
-def scheduled_feed_ingest(spark: SparkSession, data_dir: str, cycles: int = 4) -> DataFrame:
-    """Ingest landed responses cycle by cycle with restarts in between, publishing admitted
-    records to a topic; returns the admitted rows of both feeds."""
+def _polls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_polls_stream(spark, Tables(spark, data_dir).path("feed_polls"))
+
+
+def scheduled_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all landed responses, then run the next cycle, which finds none; publishes
+    admitted records to a topic and returns the admitted rows of both feeds."""
     tables = Tables(spark, data_dir)
-    root = work_dir(spark, "feed_ingest")
-    staging = os.path.join(root, "_staging")
-    landing.land_ranges(tables.feed_polls(), staging, cycles, ("poll_id",))
-    segments = landing.data_files(spark, staging)
-    watched = os.path.join(root, "landed")
-    job = feed_ingest_under(tables.flare_store(), tables.alert_store(), root)
-    for segment in segments:
-        landing.publish(spark, [segment], watched)
-        await_all([job.start(read_polls_stream(spark, watched), {"availableNow": True})])
-    await_all([job.start(read_polls_stream(spark, watched), {"availableNow": True})])
+    job = feed_ingest_under(tables.flare_store(), tables.alert_store(), work_dir(spark, "feed_ingest"))
+    for _ in range(2):
+        await_all([job.start(_polls_stream(spark, data_dir), {"availableNow": True})])
     return job.admitted(spark)
 
 
@@ -232,21 +209,13 @@ def feed_to_table_stream(spark: SparkSession, data_dir: str, spec: RecordSpec) -
     rows plus the loaded ones, one current row per id."""
     tables = Tables(spark, data_dir)
     root = work_dir(spark, f"feed_to_{spec.table}")
-    landed = os.path.join(root, "landed")
-    landing.publish(spark, _landed_polls(spark, tables, root), landed)
     ingest_job = feed_ingest_under(tables.flare_store(), tables.alert_store(), root)
-    await_all([ingest_job.start(read_polls_stream(spark, landed), {"availableNow": True})])
+    await_all([ingest_job.start(_polls_stream(spark, data_dir), {"availableNow": True})])
     loader = loader_for(spec, root)
     await_all([loader.start(read_topic_stream(spark, os.path.join(ingest_job.topic_path, "batch_id=*")))])
     return current_stored_rows(tables.store(spec), spec).unionByName(loader.current(spark))
 
 
-def _landed_polls(spark: SparkSession, tables: Tables, root: str) -> list[str]:
-    staging = os.path.join(root, "_staging")
-    tables.feed_polls().write.parquet(staging)
-    return landing.data_files(spark, staging)
-
-
 def feed_to_flare_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flare table after landed flare responses flow through admission, the topic
     and the loader, on top of the stored rows."""

@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from helioflow import schemas
 from helioflow.operators import admission, envelopes
 from helioflow.operators.ordered import with_earlier
-from helioflow.sources.topic import bounded
-from helioflow.streaming.loaders import BATCH_COLUMN, batch_path, ensure_dir, read_batches
+from helioflow.sources.topic import bounded, stream_location
+from helioflow.streaming.loaders import BATCH_COLUMN, Connector, batch_path, ensure_dir, read_batches
 
 POLL_CYCLE = "60 seconds"
 
@@ -63,7 +63,11 @@ def topic_messages(admitted: DataFrame, key: str, topic: str, first: int = 0, ke
 
 @dataclass
 class FeedIngest:
-    """Admit and publish records of both feeds from a stream of landed responses."""
+    """Admit and publish records of both feeds from a stream of landed responses.
+
+    With ``broker``, messages go there instead of to files. A micro-batch that is repeated
+    after a failure may then publish messages twice; the tables keep one row per id.
+    """
 
     flare_store: DataFrame
     alert_store: DataFrame
@@ -71,6 +75,9 @@ class FeedIngest:
     topic_path: str
     checkpoint: str
     topic: str = "solar-flares"
+    broker: Connector | None = None
+    #: Offset of the first message, behind what the topic already holds.
+    first_offset: int = 0
 
     def _known(self, spark: SparkSession, batch_id: int, feed: str, store: DataFrame, key: str) -> DataFrame:
         earlier = read_batches(spark, self.admitted_path, ADMITTED, before=batch_id)
@@ -81,7 +88,7 @@ class FeedIngest:
         """The offset after the last one that earlier micro-batches published; the same on a retry."""
         earlier = read_batches(spark, self.topic_path, schemas.TOPIC, before=batch_id)
         last = earlier.filter(F.col("partition") == PARTITION_OF[key]).agg(F.max("offset")).first()[0]
-        return 0 if last is None else last + 1
+        return self.first_offset if last is None else last + 1
 
     def write_batch(self, polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
@@ -105,7 +112,10 @@ class FeedIngest:
                 ).unionByName(
                     topic_messages(admitted.filter(~is_note), flare_key, self.topic, self._next_offset(spark, batch_id, flare_key))
                 )
-                messages.write.mode("overwrite").parquet(batch_path(self.topic_path, batch_id))
+                if self.broker:
+                    self.broker.append(messages.select("key", "value"))
+                else:
+                    messages.write.mode("overwrite").parquet(batch_path(self.topic_path, batch_id))
                 admitted.select("feed", "poll_id", F.col("pos").cast("int").alias("pos"), "id").write.mode(
                     "overwrite"
                 ).parquet(batch_path(self.admitted_path, batch_id))
@@ -132,7 +142,7 @@ class FeedIngest:
         return read_batches(spark, self.topic_path, schemas.TOPIC).drop(BATCH_COLUMN)
 
 
-def feed_ingest_under(flare_store: DataFrame, alert_store: DataFrame, root: str) -> FeedIngest:
+def feed_ingest_under(flare_store: DataFrame, alert_store: DataFrame, root: str, **more) -> FeedIngest:
     """A feed ingest whose outputs and checkpoint live under ``root``."""
     return FeedIngest(
         flare_store=flare_store,
@@ -140,9 +150,12 @@ def feed_ingest_under(flare_store: DataFrame, alert_store: DataFrame, root: str)
         admitted_path=os.path.join(root, "admitted"),
         topic_path=os.path.join(root, "topic"),
         checkpoint=os.path.join(root, "_checkpoints", "feed_ingest"),
+        **more,
     )
 
 
-def read_polls_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed poll rows (Parquet with the poll schema) from ``folder``."""
-    return bounded(spark.readStream.schema(schemas.FEED_POLLS), max_files_per_trigger).parquet(folder)
+def read_polls_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed poll rows (Parquet with the poll schema) from a folder or file."""
+    folder, pattern = stream_location(spark, path)
+    reader = bounded(spark.readStream.schema(schemas.FEED_POLLS), max_files_per_trigger)
+    return (reader.option("pathGlobFilter", pattern) if pattern else reader).parquet(folder)

@@ -7,9 +7,13 @@ rejects table. Readers take the current row per key, so the order in which
 micro-batches land does not matter.
 
 Exactly-once output without a table format: micro-batch ``N`` writes to its own
-``batch_id=N`` folders with overwrite. The checkpoint re-runs an unfinished
-micro-batch with the same input after a crash, and the rerun replaces whatever
-the failed attempt left behind.
+``batch_id=N`` folder, and readers take only folders whose write has ended. After a crash
+the checkpoint re-runs an unfinished micro-batch with the same input; what it had already
+written in full stays.
+
+Compaction keeps a table small while it is loaded. It writes the current rows of all
+batches up to ``N`` into a folder ``upto=N``. The moment that folder is complete, readers
+take it in place of those batches.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from helioflow.operators.latest import latest_per_key
 from helioflow.schemas import RecordSpec
 
 BATCH_COLUMN = "batch_id"
+COMPACTED = "upto"
 
 # Sink table rows: the table columns, where they came from and when they were written.
 SOURCE_COLUMNS = [
@@ -63,16 +68,53 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return df
 
 
+def complete_folders(spark: SparkSession, root: str) -> dict[str, dict[int, str]]:
+    """Folders ``name=N`` under ``root`` whose write has ended: paths by number, by name."""
+    ensure_dir(root, spark)
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    found: dict[str, dict[int, str]] = {BATCH_COLUMN: {}, COMPACTED: {}}
+    for status in fs.listStatus(folder):
+        path = status.getPath()
+        name, _, number = path.getName().partition("=")
+        if name in found and fs.exists(hadoop.Path(path, "_SUCCESS")):
+            found[name][int(number)] = path.toString()
+    return found
+
+
+@dataclass(frozen=True)
+class Connector:
+    """An external system that takes rows through a Spark data source, such as ``kafka`` or a database."""
+
+    format: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.format(self.format).options(**self.options).mode("append").save()
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        reader = spark.read.format(self.format).options(**self.options)
+        return (reader.schema(schema) if schema else reader).load()
+
+
 @dataclass
 class TableLoader:
-    """Loads one record type from the topic into its sink table and rejects table."""
+    """Loads one record type from the topic into its sink table and rejects table.
+
+    With ``store``, a database whose primary key makes a later write replace an earlier one,
+    rows go there instead of to files.
+    """
 
     spec: RecordSpec
     table_path: str
     rejects_path: str
     checkpoint: str
     name: str = ""
-    _fail_at: set[int] = field(default_factory=set, repr=False)
+    store: Connector | None = None
+    #: Folders of the table that this loader has written.
+    _written: set[str] = field(default_factory=set, repr=False)
 
     def rows(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Table rows and rejects of one batch of routed messages."""
@@ -89,17 +131,26 @@ class TableLoader:
         batch = batch.persist()
         try:
             rows, rejects = self.rows(batch)
-            rows.write.mode("overwrite").parquet(batch_path(self.table_path, batch_id))
-            if batch_id in self._fail_at:
-                self._fail_at.discard(batch_id)
-                raise RuntimeError(f"injected failure in micro-batch {batch_id}")
-            rejects.write.mode("overwrite").parquet(batch_path(self.rejects_path, batch_id))
+            self.write_rows(rows, batch_id)
+            self.write_rejects(rejects, batch_id)
         finally:
             batch.unpersist()
 
-    def fail_once_at(self, batch_id: int) -> None:
-        """Make micro-batch ``batch_id`` fail once, after its table rows are written."""
-        self._fail_at.add(batch_id)
+    def write_rows(self, rows: DataFrame, batch_id: int) -> None:
+        if self.store:
+            self.store.append(self._latest(rows).select(*self.spec.column_names))
+        elif batch_id not in complete_folders(rows.sparkSession, self.table_path)[BATCH_COLUMN]:
+            self._write(rows, batch_path(self.table_path, batch_id))
+
+    def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
+        rejects.write.mode("overwrite").parquet(batch_path(self.rejects_path, batch_id))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+        self._written.add(os.path.basename(folder))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.spec.key_column], ["source_offset", "source_partition"])
 
     def start(self, topic_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the loader on a topic stream; ``trigger`` as for ``DataStreamWriter.trigger``."""
@@ -116,27 +167,85 @@ class TableLoader:
             writer = writer.queryName(self.name)
         return writer.start()
 
+    def begin_with(self, store: DataFrame) -> None:
+        """Start the table from rows stored earlier (``source_offset``, ``written_at``); once only."""
+        if not complete_folders(store.sparkSession, self.table_path)[COMPACTED]:
+            rows = store.withColumn("source_partition", F.lit(None).cast("int")).select(*loaded_schema(self.spec).names)
+            self._write(self._latest(rows), os.path.join(self.table_path, f"{COMPACTED}=-1"))
+
     def loaded(self, spark: SparkSession) -> DataFrame:
-        """Every row written so far, replays and revisions included."""
-        return read_batches(spark, self.table_path, loaded_schema(self.spec))
+        """The rows in the table's files: superseded ones stay until a compaction."""
+        return self._read(spark, self._current_folders(spark)[1])
+
+    def _current_folders(self, spark: SparkSession) -> tuple[int, list[str]]:
+        """The last batch that readers see, and the folders that hold all rows up to it."""
+        found = complete_folders(spark, self.table_path)
+        base = max(found[COMPACTED], default=None)
+        batches = {n: path for n, path in found[BATCH_COLUMN].items() if base is None or n > base}
+        folders = ([] if base is None else [found[COMPACTED][base]]) + list(batches.values())
+        return max(batches, default=-1 if base is None else base), folders
+
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        schema = loaded_schema(self.spec)
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
     def current(self, spark: SparkSession, *keep: str) -> DataFrame:
         """One current row per key: highest source offset, then partition."""
-        latest = latest_per_key(self.loaded(spark), [self.spec.key_column], ["source_offset", "source_partition"])
-        return latest.select(*self.spec.column_names, *keep)
+        if self.store:
+            return self.store.read(spark, self.spec.columns)
+        return self._latest(self.loaded(spark)).select(*self.spec.column_names, *keep)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Drop superseded and repeated rows from the files that readers see.
+
+        May run at any time, also while the loader does, but one compaction at a time. One
+        that failed is simply repeated. Earlier files stay for readers that still use them;
+        see :meth:`remove_superseded`.
+        """
+        last, folders = self._current_folders(spark)
+        if len(folders) > 1 or (folders and f"{COMPACTED}=" not in folders[0]):
+            self._write(self._latest(self._read(spark, folders)), os.path.join(self.table_path, f"{COMPACTED}={last}"))
+
+    def remove_superseded(self, spark: SparkSession) -> None:
+        """Remove files that a compaction has replaced, as far as this loader wrote them.
+
+        For moments when no reader is left that began before the last compaction.
+        """
+        found = complete_folders(spark, self.table_path)
+        base = max(found[COMPACTED], default=-1)
+        old = [p for n, p in found[BATCH_COLUMN].items() if n <= base] + [p for n, p in found[COMPACTED].items() if n < base]
+        sc = spark.sparkContext
+        for path in old:
+            if os.path.basename(path) in self._written:
+                folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.rejects_path, schemas.REJECTS)
 
 
-def loader_for(spec: RecordSpec, root: str) -> TableLoader:
+@dataclass
+class FailingLoader(TableLoader):
+    """For drills: fails once in each micro-batch of ``fail_at``, after its table rows are written."""
+
+    fail_at: set[int] = field(default_factory=set)
+
+    def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
+        if batch_id in self.fail_at:
+            self.fail_at.discard(batch_id)
+            raise RuntimeError(f"injected failure in micro-batch {batch_id}")
+        super().write_rejects(rejects, batch_id)
+
+
+def loader_for(spec: RecordSpec, root: str, kind: type[TableLoader] = TableLoader, **more) -> TableLoader:
     """A loader whose table, rejects and checkpoint live under ``root``."""
-    return TableLoader(
+    return kind(
         spec=spec,
         table_path=os.path.join(root, spec.table),
         rejects_path=os.path.join(root, f"{spec.table}_rejects"),
         checkpoint=os.path.join(root, "_checkpoints", spec.table),
         name=f"load_{spec.table}",
+        **more,
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff
 from conftest import data_dir
-from helioflow.plans import analytics, connectors, corrections, duckdb_sql as sql, history, ingest, steps, streams, tables
+from helioflow.plans import analytics, connectors, corrections, duckdb_sql as sql, history, ingest, maintenance, steps, streams, tables
 
 CASES = {
     "decode_envelopes": (tables.decode_envelopes, sql.DECODED_ENVELOPES_SQL),
@@ -94,6 +94,8 @@ CASES = {
     "flare_table_correction": (corrections.flare_table_correction, sql.FLARE_TABLE_CORRECTION_SQL),
     "missed_notification_recovery": (corrections.missed_notification_recovery, sql.MISSED_NOTIFICATIONS_SQL),
     "feed_schema_drift": (corrections.feed_schema_drift, sql.FEED_SCHEMA_DRIFT_SQL),
+    "live_table_compaction": (maintenance.live_table_compaction, sql.LIVE_TABLE_COMPACTION_SQL),
+    "outage_catch_up": (maintenance.outage_catch_up, sql.OUTAGE_CATCH_UP_SQL),
     "poll_outcomes_without_clock": (
         lambda spark, path: ingest.poll_outcomes(spark, path).drop("reported_at"),
         sql.POLL_OUTCOMES_SQL,

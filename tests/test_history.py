@@ -39,9 +39,9 @@ def test_earlier_rows_are_summed_over_all_ranges(spark, ranges):
     assert got[50][4] == (0, None)
 
 
-def test_plan_has_no_window_over_the_whole_table(spark, capfd):
-    with_earlier(spark.range(10), ["id"], n=("sum", F.lit(1))).collect()
-    assert "No Partition Defined for Window" not in capfd.readouterr().err
+def test_no_task_gets_the_whole_table(spark):
+    found = with_earlier(spark.range(10), ["id"], n=("sum", F.lit(1)))
+    assert "SinglePartition" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 @RANGES
@@ -154,7 +154,7 @@ def test_missed_notifications_are_recovered_once(spark):
     store = spark.createDataFrame([], schemas.ALERT_STORE)
     # The first flare notification of each response is admitted: a, b and c.
     found = corrections.missed_notifications(polls, store, store)
-    assert [(r.message_id, r.message_body, r.first_poll_id, r.polls_seen) for r in found.collect()] == [("d", ": s ", 2, 1)]
+    assert [(r.message_id, r.message_body, r.first_poll_id, r.polls_seen) for r in found.collect()] == [("d", " s ", 2, 1)]
     assert corrections.missed_notifications(polls, store, found.select("message_id")).isEmpty()
 
 

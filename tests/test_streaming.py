@@ -11,7 +11,7 @@ from helioflow.plans import streams
 from helioflow.session import work_dir
 from helioflow.sources.tables import Tables
 from helioflow.sources.topic import read_topic_stream
-from helioflow.streaming.loaders import await_all, loader_for
+from helioflow.streaming.loaders import FailingLoader, await_all, loader_for
 from helioflow.streaming.reports import FirstSeen
 
 SF = data_dir("sf0.01")
@@ -34,8 +34,7 @@ def test_replayed_micro_batch_changes_nothing(spark):
 
 def test_crash_inside_batch_then_restart(spark):
     root = work_dir(spark, "crash_test")
-    loader = loader_for(schemas.NOTIFICATIONS, root)
-    loader.fail_once_at(0)
+    loader = loader_for(schemas.NOTIFICATIONS, root, FailingLoader, fail_at={0})
     stream = read_topic_stream(spark, Tables(spark, SF).path("topic_messages"))
     try:
         await_all([loader.start(stream)])
@@ -84,7 +83,7 @@ def test_running_reports_independent_of_micro_batches(spark):
 
     root = work_dir(spark, "many_batches")
     staging = os.path.join(root, "_staging")
-    landing.land_ranges(Tables(spark, SF).topic(), staging, 6, ("partition", "offset"))
+    Tables(spark, SF).topic().repartitionByRange(6, "partition", "offset").write.parquet(staging)
     watched = os.path.join(root, "topic")
     landing.publish(spark, landing.data_files(spark, staging), watched)
 
