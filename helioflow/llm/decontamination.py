@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helioflow.llm.columns import unused_name
 from helioflow.llm.words import ALPHANUMERIC, Words, portions, windows
 
 WINDOW = 13
@@ -94,8 +95,10 @@ def _scan(index: _Index, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_words", "spans", "items"])
 
 
-def with_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, block: int = BLOCK_WINDOWS) -> DataFrame:
-    """Add ``contamination``: what of each document occurs in ``benchmark`` (``item_id, text``).
+def with_contamination(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, block: int = BLOCK_WINDOWS, to: str = "contamination"
+) -> DataFrame:
+    """Add column ``to``: what of each document occurs in ``benchmark`` (``item_id, text``).
 
     A struct of ``n_words``; ``spans``, the hit stretches as word positions ``start``
     to ``end`` and byte positions ``from`` to ``to``; and ``items``, the distinct ids (as
@@ -111,16 +114,16 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         index = spark.sparkContext.broadcast(_Index(rows))
         # Each block's index stays alive through its own function.
         parts.append(_finder(index)(F.col(text)))
-    names = [f"_block_{n}" for n in range(blocks)]
-    found = docs.withColumns(dict(zip(names, parts, strict=True)))
     if blocks == 1:
-        return found.withColumn("contamination", F.col(names[0])).drop(names[0])
+        return docs.withColumn(to, parts[0])
+    names = [unused_name(docs, f"block_{n}") for n in range(blocks)]
+    found = docs.withColumns(dict(zip(names, parts, strict=True)))
     merged = F.struct(
         F.col(names[0])["n_words"].alias("n_words"),
         F.array_sort(F.flatten(F.array(*[F.col(n)["spans"] for n in names]))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)["items"] for n in names])))).alias("items"),
     )
-    return found.withColumn("contamination", merged).drop(*names)
+    return found.withColumn(to, merged).drop(*names)
 
 
 def _finder(index):
@@ -156,9 +159,10 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", sp
 
     Documents below the threshold stay as they are in either case.
     """
-    found = with_contamination(docs, benchmark, text)
+    hits = unused_name(docs, "contamination")
+    found = with_contamination(docs, benchmark, text, to=hits)
     if not spans_only:
-        return found.filter(~is_contaminated("contamination")).select(*docs.columns)
+        return found.filter(~is_contaminated(hits)).select(*docs.columns)
     data = F.encode(text, "UTF-8")
     start = F.struct(F.lit(0).alias("at"), F.encode(F.lit(""), "UTF-8").alias("kept"))
 
@@ -169,5 +173,5 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", sp
     def finish(done: Column) -> Column:
         return F.decode(F.concat(done["kept"], F.substring(data, done["at"] + 1, F.octet_length(text))), "UTF-8")
 
-    cut = F.aggregate(F.col("contamination")["spans"], start, skip, finish)
-    return found.withColumn(text, F.when(is_contaminated("contamination"), cut).otherwise(F.col(text))).select(*docs.columns)
+    cut = F.aggregate(F.col(hits)["spans"], start, skip, finish)
+    return found.withColumn(text, F.when(is_contaminated(hits), cut).otherwise(F.col(text))).select(*docs.columns)

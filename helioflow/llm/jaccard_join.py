@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helioflow.llm.columns import unused_name
 from helioflow.llm.components import connected
 from helioflow.llm.packing import counted, edges_of, gathered, place_of
 from helioflow.llm.words import SPACED, Words, in_portions, mix, windows
@@ -369,8 +370,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest key.
 
-    Rows without a key and documents without words stay.
+    Rows are told apart by key and text, so a row that shares its key with a duplicate
+    stays, and of rows that share both one stays. Rows without a key and documents
+    without words all stay.
     """
-    classes = near_duplicates(docs, key, text, size, percent)
-    extra = classes.filter(F.col("component_id") < F.col(key)).select(key).distinct()
-    return docs.join(extra, key, "left_anti").select(*docs.columns)
+    row = unused_name(docs, "row")
+    told = docs.withColumn(row, F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))))
+    classes = near_duplicates(told, row, text, size, percent).filter((F.col("n_shingles") > 0) & F.col(row).isNotNull())
+    kept = told.join(classes.filter(F.col("component_id") < F.col(row)).select(row).distinct(), row, "left_anti")
+    repeated = classes.groupBy(row).agg(F.count("*").alias("rows")).filter("rows > 1").select(row)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.select(*docs.columns)

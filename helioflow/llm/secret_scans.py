@@ -8,14 +8,17 @@ formats are always reported; strings of no known format only if they look live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helioflow.llm.columns import unused_name
 from helioflow.session import checkpoint_root
 
+
 class Format(NamedTuple):
     kind: str
     pattern: str
@@ -39,6 +42,11 @@ OPAQUE = Format("opaque", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}", 0, 24, qu
 #: From so many owners on, a string counts as a copied example.
 COPIED = 3
 
+#: Matches and spans of a text that are gathered at once.
+PORTION = 500
+#: Characters in the pieces that a text is cut into to find places in it.
+PIECE = 2000
+
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,hash:bigint>"
 
 
@@ -60,7 +68,23 @@ def _spans(text: Column, rank: int, form: Format) -> Column:
         kept = F.when(valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
-    return F.aggregate(matches, start, add, lambda done: done["spans"])
+    def join(done: Column, part: Column) -> Column:
+        placed = F.transform(part["spans"], lambda s: s.withField("start", s["start"] + done["at"]).withField("end", s["end"] + done["at"]))
+        return F.struct((done["at"] + part["at"]).alias("at"), F.concat(done["spans"], placed).alias("spans"))
+
+    parts = _bound(matches, lambda m: F.transform(_in_portions(m), lambda part: F.aggregate(part, start, add)))
+    return F.aggregate(parts, start, join, lambda done: done["spans"])
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_portions(items: Column) -> Column:
+    """An array in slices: adding to a list copies it, which takes ever longer on long ones."""
+    last = F.greatest(F.lit(0), F.floor((F.size(items) - 1) / PORTION).cast("int"))
+    return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(items, n * PORTION + 1, F.lit(PORTION)))
 
 
 def _may_match(text: Column, form: Format) -> Column:
@@ -91,8 +115,10 @@ def ownership(found: DataFrame) -> DataFrame:
     return repositories.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
-def with_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "source", copied: int = COPIED) -> DataFrame:
-    """Add ``secrets``: spans ``start, rank, end, kind, live`` of each text.
+def with_secrets(
+    docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "source", copied: int = COPIED, to: str = "secrets"
+) -> DataFrame:
+    """Add column ``to``: spans ``start, rank, end, kind, live`` of each text.
 
     Positions are code points, ends exclusive; spans are ordered by start, then kind, and
     spans of different kinds may overlap. ``live`` is false if at least ``copied`` owners hold
@@ -110,10 +136,11 @@ def with_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     judged = spans.withColumn("hash", F.col("span.hash")).join(copies, "hash", "left").withColumn("live", F.col("copied").isNull())
     judged = judged.filter(F.col("live") | (F.col("span.rank") < len(KNOWN)))
     listed = F.struct(*[F.col(f"span.{c}").alias(c) for c in ("start", "rank", "end", "kind")], "live")
-    secrets = judged.groupBy(F.col("text_hash").alias("_text_hash")).agg(F.sort_array(F.collect_list(listed)).alias("_secrets"))
+    key, value = unused_name(docs, "text_hash"), unused_name(docs, "found")
+    secrets = judged.groupBy(F.col("text_hash").alias(key)).agg(F.sort_array(F.collect_list(listed)).alias(value))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,live:boolean>>")
-    found = docs.withColumn("_text_hash", text_hash).join(secrets, "_text_hash", "left")
-    return found.withColumn("secrets", F.coalesce("_secrets", none)).drop("_text_hash", "_secrets")
+    found = docs.withColumn(key, text_hash).join(secrets, key, "left")
+    return found.withColumn(to, F.coalesce(value, none)).drop(key, value)
 
 
 def listing(spans: Column | str) -> Column:
@@ -121,16 +148,48 @@ def listing(spans: Column | str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` - 1 of a text that was cut into pieces."""
+    first, last = (F.floor(at / PIECE).cast("int") for at in (start, end))
+    near = F.concat(F.get(pieces, first), F.coalesce(F.get(pieces, first + 1), F.lit("")))
+    far = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+    whole = F.coalesce(F.when(last <= first + 1, near).otherwise(far), F.lit(""))
+    return F.substring(whole, start - first * PIECE + 1, end - start)
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with spans, ordered by start, replaced by ``mask``; overlapping ones by one."""
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def merge(done: Column, more: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        over = F.filter(more, lambda s: s["start"] < last["end"])
+        end = F.greatest(last["end"], F.array_max(F.transform(over, lambda s: s["end"])))
+        longer = F.array(F.struct(last["start"].alias("start"), end.alias("end")))
+        joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), longer, F.filter(more, lambda s: s["start"] >= last["end"]))
+        return F.when(F.size(over) == 0, F.concat(done, more)).otherwise(joined)
+
+    def merged_portions(places: Column) -> Column:
+        each = F.transform(_in_portions(places), lambda part: F.aggregate(part, none, lambda done, s: merge(done, F.array(s))))
+        return F.aggregate(each, none, merge)
+
+    def cut(pieces: Column, merged: Column) -> Column:
+        begin = F.concat(F.array(F.lit(0)), merged["end"])
+        end = F.concat(merged["start"], F.array(F.length(text)))
+        return F.array_join(F.transform(F.arrays_zip(begin.alias("begin"), end.alias("end")), lambda gap: _between(pieces, gap["begin"], gap["end"])), mask)
+
+    whole = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    places = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    merged = _bound(places, merged_portions)
+    return _bound(whole, lambda pieces: _bound(merged, lambda m: cut(pieces, m)))
+
+
 def redacted(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "source", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every listed span replaced by ``mask``; overlapping spans by one."""
-    found = with_secrets(docs, text, owner, repository)
-    column = F.col(text)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
-
-    def skip(done: Column, span: Column) -> Column:
-        piece = F.concat(F.substring(column, done["at"] + 1, span["start"] - done["at"]), F.lit(mask))
-        fresh = F.when(span["start"] >= done["at"], F.concat(done["kept"], piece)).otherwise(done["kept"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), fresh.alias("kept"))
-
-    cut = F.aggregate("secrets", start, skip, lambda done: F.concat(done["kept"], F.substring(column, done["at"] + 1, F.length(column))))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(column)).select(*docs.columns)
+    """``docs`` with every live secret replaced by ``mask``; overlapping ones by one mask.
+
+    Strings that many owners hold are examples, and stay.
+    """
+    name = unused_name(docs, "secrets")
+    found = with_secrets(docs, text, owner, repository, to=name)
+    live = F.filter(name, lambda s: s["live"])
+    return found.withColumn(text, F.when(F.size(live) > 0, _masked(F.col(text), live, mask)).otherwise(F.col(text))).select(*docs.columns)
