@@ -30,7 +30,7 @@ from helioflow.session import work_dir
 #: Most bytes of hashes, keys and counts sent to the workers at once.
 BLOCK_BYTES = 96 << 20
 #: Tokens aligned at once.
-PORTION = 1 << 20
+PORTION = 1 << 18
 
 _32 = np.uint64(32)
 #: Odd multipliers that spread first ids over all parts, and back.
