@@ -14,6 +14,7 @@ still weighs in a long text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -157,6 +158,16 @@ class ClassModels:
         return PieceCache(lambda word: complex(self.differences([word])[0]))
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Models from counts of words, pickled; nothing unless both classes have words."""
+    columns = [[batch[name] for name in ("word", "ordinary", "toxic")] for batch in batches]
+    if columns:
+        words, ordinary, toxic = map(pa.concat_arrays, zip(*columns, strict=True))
+        found = words.to_pylist(), ordinary.to_numpy(), toxic.to_numpy()
+        if found[1].any() and found[2].any():
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ClassModels.learn(*found))])], ["models"])
+
+
 def evidence(words: np.ndarray) -> float:
     """How toxic a text is, from its words' differences."""
     text, worst = (words.imag.mean(), words.real.max()) if len(words) else (0.0, 0.0)
@@ -208,11 +219,12 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     sample = labelled_sample(docs, labels, "toxic", most_rows, key, text)
     judge = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     words = sample.filter(~judge).select("label", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")).toArrow()
-    found = counts["word"].to_pylist(), counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()
-    if not found[0] or not found[1].any() or not found[2].any():
+    counts = words.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
+    # The words of a bounded sample; spelling them out takes more memory than the driver should give.
+    fitted = counts.repartition(1).mapInArrow(_fit, "models binary").first()
+    if fitted is None:
         return lambda column: F.lit(0.0)
-    measure = _evidence(spark.sparkContext.broadcast(ClassModels.learn(*found)))
+    measure = _evidence(spark.sparkContext.broadcast(pickle.loads(fitted.models)))
     judged = sample.filter(judge).select(measure("text").alias("value"), "label").toArrow()
     values, truth = judged["value"].to_numpy(), judged["label"].to_numpy()
     cut = threshold(values, truth) if len(truth) and 0 < truth.sum() < len(truth) else np.log(2 * FLOOR) + 1
