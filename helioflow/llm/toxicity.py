@@ -158,6 +158,16 @@ class ClassModels:
         return PieceCache(lambda word: complex(self.differences([word])[0]))
 
 
+class _Fitted:
+    """Pickled models on their way to the workers, which alone unpack them."""
+
+    def __init__(self, pickled: bytes):
+        self.pickled = pickled
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)
+
+
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Models from counts of words, pickled; nothing unless both classes have words."""
     columns = [[batch[name] for name in ("word", "ordinary", "toxic")] for batch in batches]
@@ -221,10 +231,11 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     words = sample.filter(~judge).select("label", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
     # The words of a bounded sample; spelling them out takes more memory than the driver should give.
-    fitted = counts.repartition(1).mapInArrow(_fit, "models binary").first()
-    if fitted is None:
+    fitted = counts.repartition(1).mapInArrow(_fit, "models binary").toArrow()["models"]
+    if not len(fitted):
         return lambda column: F.lit(0.0)
-    measure = _evidence(spark.sparkContext.broadcast(pickle.loads(fitted.models)))
+    measure = _evidence(spark.sparkContext.broadcast(_Fitted(fitted[0].as_py())))
+    del fitted
     judged = sample.filter(judge).select(measure("text").alias("value"), "label").toArrow()
     values, truth = judged["value"].to_numpy(), judged["label"].to_numpy()
     cut = threshold(values, truth) if len(truth) and 0 < truth.sum() < len(truth) else np.log(2 * FLOOR) + 1
