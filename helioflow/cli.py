@@ -25,7 +25,7 @@ from helioflow.schemas import FLARES, NOTIFICATIONS
 from helioflow.sources import live
 from helioflow.sources.topic import kafka_options, read_kafka_stream, read_topic_stream
 from helioflow.streaming.ingest import POLL_CYCLE, FeedIngest, read_polls_stream
-from helioflow.streaming.loaders import TableLoader, await_all
+from helioflow.streaming.loaders import Connector, TableLoader, await_all
 
 REPORT_MODULES = ("analytics", "chains", "connectors", "corrections", "history", "ingest", "maintenance", "steps", "streams", "tables")
 
@@ -57,6 +57,7 @@ def ingest(spark: SparkSession, args) -> None:
         admitted_path=os.path.join(args.out, "admitted"),
         topic_path=os.path.join(args.out, "topic"),
         checkpoint=os.path.join(args.checkpoints, "ingest"),
+        broker=Connector("kafka", {"kafka.bootstrap.servers": args.kafka, "topic": args.topic_name}) if args.kafka else None,
     )
     await_all([job.start(read_polls_stream(spark, args.landing), _trigger(args))])
 
@@ -74,12 +75,21 @@ def load(spark: SparkSession, args) -> None:
             rejects_path=os.path.join(args.out, f"{spec.table}_rejects"),
             checkpoint=os.path.join(args.checkpoints, spec.table),
             name=f"load_{spec.table}",
+            store=_database(args, spec.table),
         )
         for spec in (FLARES, NOTIFICATIONS)
     ]
     await_all([loader.start(stream, _trigger(args)) for loader in loaders])
 
 
+def _database(args, table: str) -> Connector | None:
+    """The connector of ``--table-format``; ``{table}`` in an option stands for the table's name."""
+    if args.table_format:
+        pairs = (option.partition("=")[::2] for option in args.table_option)
+        return Connector(args.table_format, {name: value.replace("{table}", table) for name, value in pairs})
+    return None
+
+
 def report(spark: SparkSession, args) -> None:
     """Run one job over a folder of tables and write its result."""
     import importlib
@@ -114,6 +124,8 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--flare-store", required=True)
     c.add_argument("--alert-store", required=True)
     c.add_argument("--out", required=True)
+    c.add_argument("--kafka", help="bootstrap servers; messages go there instead of to files")
+    c.add_argument("--topic-name", default="solar-flares")
 
     c = streaming(sub.add_parser("load", help=load.__doc__))
     c.add_argument("--topic", help="landed topic folder")
@@ -122,6 +134,8 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--max-per-batch", type=int, default=100000, help="Kafka messages per micro-batch")
     c.add_argument("--max-files-per-batch", type=int, default=None)
     c.add_argument("--out", required=True)
+    c.add_argument("--table-format", help="data source of a database that takes the rows instead of files")
+    c.add_argument("--table-option", action="append", default=[], help="name=value for that data source, repeatable")
 
     c = sub.add_parser("report", help=report.__doc__)
     c.add_argument("name")

@@ -37,5 +37,9 @@ def test_jobs_chain_end_to_end(spark):
     assert got == {"F-1": (1800, 51.5), "F-2": (None, None)}
     notes_loaded = spark.read.parquet(f"{root}/tables/notifications").select("message_id", "message_body").collect()
     assert [tuple(r) for r in notes_loaded] == [("N-1", "hi")]
+    # JSON folders stand in for a database.
+    cli.main(["load", "--once", "--checkpoints", f"{ck}/json", "--topic", f"{root}/ingest/topic/batch_id=*", "--out", f"{root}/unused",
+              "--table-format", "json", "--table-option", f"path={root}/database/{{table}}"])
+    assert {r.flr_id for r in spark.read.json(f"{root}/database/solar_data").collect()} == {"F-1", "F-2"}
     cli.main(["report", "strongest_flares_top10", "--data", SF, "--out", f"{root}/report"])
     assert spark.read.parquet(f"{root}/report").count() == 10
