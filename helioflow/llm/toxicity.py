@@ -35,10 +35,11 @@ ORDER = 8
 DISCOUNT = 0.75
 #: Most labelled documents of each class that are learned from.
 MOST_ROWS = 3000
-#: Share of a toxic text's words that come from the toxic model.
+#: Share of a toxic text's words that come from the toxic model. It and FLOOR made the
+#: fewest errors in cross-validation on training documents alone.
 SHARE = 0.003
 #: Differences of texts well below this one all say the same: nothing.
-FLOOR = 0.001
+FLOOR = 0.003
 
 #: Words for Spark and Python alike; combining marks belong to them.
 WORD = r"[\p{L}\p{M}\p{N}]+"
