@@ -3,7 +3,8 @@
 A closed syncmer is a run of tokens whose smallest inner run (by hash) is its first or
 its last one. Whether a run is chosen depends on its own tokens alone, so two texts
 choose the same anchors wherever they agree, whatever surrounds the passage. A
-fingerprint keeps the anchors with the smallest hashes and where each first occurs.
+fingerprint keeps every anchor whose hash lies below a fixed bound, and where it first
+occurs, so it grows with the text; short texts fill up with their next smallest hashes.
 """
 
 from __future__ import annotations
@@ -16,38 +17,48 @@ from pyspark.sql import functions as F
 #: Tokens: words, cut into pieces of 16 characters, and single characters of scripts
 #: written without spaces.
 TOKEN = r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]|[^\s\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]{1,16}"
-#: Tokens of an anchor; its inner runs are single tokens.
-ANCHOR = 3
-#: Anchors kept per text.
-KEPT = 32
-#: An anchor is a packed number: 40 bits of hash, then 24 bits of relative position.
+#: Anchors kept of a text with few hashes below the bound, if it has so many.
+FEWEST = 32
+#: An anchor is a packed number: 39 bits of hash, then 24 bits of relative position.
 _PLACES = 1 << 24
+#: Every anchor with a hash below this one is kept: one in sixteen.
+BOUND = 1 << 35
 #: Shared anchors count only if they moved by at most this share of the text.
 MOST_SHIFT = 0.25
 
 
 def anchors(text: Column | str) -> Column:
-    """The packed anchors of a text, by hash; at most KEPT.
+    """The packed anchors of a text, by hash: all below BOUND, and at least FEWEST if there are so many.
 
-    Texts with fewer tokens than an anchor are one anchor as a whole. NULL and empty
-    texts have none.
+    A text without any, of at most three tokens, is one anchor as a whole. NULL and
+    empty texts have none.
     """
     column = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
-    def of_tokens(hashes: Column) -> Column:
-        return F.when(F.size(hashes) >= ANCHOR, F.array_compact(F.transform(hashes, lambda first, i: chosen(hashes, first, i)))).when(
-            column != "", F.array(_packed(F.xxhash64(column), F.lit(0)))
-        ).otherwise(F.array().cast("array<bigint>"))
+    def chosen(hashes: Column) -> Column:
+        def anchor(first: Column, i: Column) -> Column:
+            middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
+            edge = last.isNotNull() & ((first <= middle) | (last <= middle))
+            return F.when(edge, _packed(F.xxhash64(first, middle, last), i / F.size(hashes) * _PLACES))
 
-    def chosen(hashes: Column, first: Column, i: Column) -> Column:
-        middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
-        return F.when((first <= middle) | (last <= middle), _packed(F.xxhash64(first, middle, last), i / F.size(hashes) * _PLACES))
+        return F.array_compact(F.transform(hashes, anchor))
 
-    def firsts(ordered: Column) -> Column:
-        return F.filter(ordered, lambda x, i: (i == 0) | (_hash(x) != _hash(F.get(ordered, i - 1))))
+    def or_whole(found: Column) -> Column:
+        whole = F.when(column != "", F.array(_packed(F.xxhash64(column), F.lit(0)))).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(found) > 0, found).otherwise(whole)
 
     hashes = F.transform(F.regexp_extract_all(column, F.lit(TOKEN), F.lit(0)), lambda token: F.xxhash64(token))
-    return F.slice(_once(F.sort_array(_once(hashes, of_tokens)), firsts), 1, KEPT)
+    return _once(_once(F.sort_array(_once(_once(hashes, chosen), or_whole)), _firsts), _kept)
+
+
+def _firsts(ordered: Column) -> Column:
+    """The first of each hash in sorted anchors."""
+    return F.filter(ordered, lambda x, i: (i == 0) | (_hash(x) != _hash(F.get(ordered, i - 1))))
+
+
+def _kept(ordered: Column) -> Column:
+    below = F.size(F.filter(ordered, lambda x: _hash(x) < BOUND))
+    return F.slice(ordered, F.lit(1), F.greatest(F.lit(FEWEST), below))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -71,18 +82,20 @@ def fingerprint(packed: Column | str) -> Column:
 def likeness(left: Column | str, right: Column | str) -> Column:
     """Estimated share of anchors that two texts have in common, from 0 to 1.
 
-    Of the smallest hashes of both, those that both have at about the same place count.
-    Two texts without anchors are alike.
+    Of the hashes that a fingerprint of both together would keep, those count that both
+    have at about the same place. Two texts without anchors are alike.
     """
     left, right = (F.col(a) if isinstance(a, str) else a for a in (left, right))
-    smallest = F.slice(F.sort_array(F.array_union(F.transform(left, _hash), F.transform(right, _hash))), 1, KEPT)
+    shift = int(_PLACES * MOST_SHIFT)
+
+    def share(merged: Column) -> Column:
+        # Each side has a hash once, so common ones are neighbours.
+        def common(last: Column) -> Column:
+            return F.filter(merged, lambda x, i: (_hash(x) <= last) & (_hash(x) == _hash(F.get(merged, i - 1))) & (x - F.get(merged, i - 1) <= shift))
 
-    def share(hashes: Column) -> Column:
-        bound, shift = F.element_at(hashes, -1), int(_PLACES * MOST_SHIFT)
-        both = F.filter(left, lambda a: (_hash(a) <= bound) & F.exists(right, lambda b: (_hash(a) == _hash(b)) & (F.abs(a - b) <= shift)))
-        return F.size(both) / F.size(hashes)
+        return _once(_kept(_firsts(merged)), lambda all_kept: F.size(_once(_hash(F.element_at(all_kept, -1)), common)) / F.size(all_kept))
 
-    return F.when(F.size(left) + F.size(right) == 0, 1.0).otherwise(_once(smallest, share))
+    return F.when(F.size(left) + F.size(right) == 0, 1.0).otherwise(_once(F.sort_array(F.concat(left, right)), share))
 
 
 def with_next_text(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
