@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioflow.session import ship_library
+from helioflow.sources.responses import ResponseFiles
+
 POLL_COLUMNS = ["poll_id", "fetched_at", "status", "body"]
 
 
@@ -31,17 +34,18 @@ def _poll_rows(files: DataFrame) -> DataFrame:
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read one-file-per-response landings as poll rows with a ``feed`` column.
 
-    The body is the file's whole content as UTF-8 text; ``fetched_at`` is the file's
-    modification time. Feed, poll id and status come from the folder names. Spark's
-    file scans skip zero-byte files, so a response without a body gives no row here;
-    land such responses as table rows (``feed_polls``) to keep them.
+    The body is the file's whole content as UTF-8 text, '' for an empty file;
+    ``fetched_at`` is the file's modification time.
     """
-    return _poll_rows(spark.read.format("binaryFile").load(path))
+    ship_library(spark)
+    spark.dataSource.register(ResponseFiles)
+    return _poll_rows(spark.read.format(ResponseFiles.name()).load(path))
 
 
 def read_landed_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming form of :func:`read_landed_files`: each new response file becomes a
-    poll row as it lands (zero-byte files give no row)."""
+    poll row as it lands. Spark's file stream skips empty files; read the folder as a
+    batch to see them."""
     schema = "path string, modificationTime timestamp, length bigint, content binary, feed string, poll_id bigint, status int"
     reader = spark.readStream.format("binaryFile").schema(schema)
     if max_files_per_trigger:

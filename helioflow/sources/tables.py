@@ -2,7 +2,7 @@
 
 Tables are Parquet, read with their fixed schemas so that no footer is scanned
 for inference. A table lives at ``<root>/<name>.parquet`` (a file or a folder
-of files) or at ``<root>/<name>``.
+of files) or at ``<root>/<name>``. Polls may also be landed as one file per response.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from helioflow import schemas
 from helioflow.session import REPEATED_KEYS
+from helioflow.sources.feeds import read_landed_files
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "feed_polls": schemas.FEED_POLLS,
@@ -52,8 +53,17 @@ class Tables:
         return table_path(self.root, name)
 
     def feed_polls(self) -> DataFrame:
+        """Landed polls: the table or, where there is none, the response files in ``<root>/responses``."""
+        responses = os.path.join(self.root, "responses")
+        if self._exists(responses) and not self._exists(self.path("feed_polls")):
+            return read_landed_files(self.spark, responses)
         return read_table(self.spark, self.root, "feed_polls")
 
+    def _exists(self, path: str) -> bool:
+        sc = self.spark.sparkContext
+        found = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
+
     def topic(self) -> DataFrame:
         return read_table(self.spark, self.root, "topic_messages")
 

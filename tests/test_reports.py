@@ -265,9 +265,22 @@ def test_landed_files_read_back_as_poll_rows(spark, SF):
     land_response_files(polls, folder).collect()
     back = read_landed_files(spark, folder)
     got = {r.poll_id: (r.status, r.body) for r in scan_feed(back, "flare").collect()}
-    # Zero-byte files (responses without a body) are skipped by file scans.
-    want = {r.poll_id: (r.status, r.body) for r in scan_feed(polls, "flare").collect() if r.body}
-    assert got == want
+    # A missing body lands as an empty file.
+    assert got == {r.poll_id: (r.status, r.body or "") for r in scan_feed(polls, "flare").collect()}
+
+
+def test_queries_read_a_folder_of_response_files(spark, tmp_path):
+    # Made-up responses, one file each.
+    bodies = {("flare", 1, "200"): b'[{"flrID": "a"}]', ("flare", 2, "503"): b"", ("flare", 3, "200"): b"\xff[", ("notification", 4, "200"): b"[]"}
+    for (feed, poll, status), body in bodies.items():
+        folder = tmp_path / "responses" / f"feed={feed}" / f"poll_id={poll}" / f"status={status}"
+        folder.mkdir(parents=True)
+        (folder / "body.json").write_bytes(body)
+        (folder / ".body.json.crc").write_bytes(b"hidden")
+    rows = ingest.flare_feed_scan(spark, str(tmp_path)).sort("poll_id").collect()
+    assert [(r.poll_id, r.status) for r in rows] == [(1, 200), (2, 503), (3, 200)]
+    assert rows[0].body == '[{"flrID": "a"}]' and rows[1].body == "" and all(r.fetched_at for r in rows)
+    assert [(r.feed, r.poll_id, r.record_id) for r in ingest.poll_records(spark, str(tmp_path)).collect()] == [("flare", 1, "a")]
 
 
 def test_first_notification_and_published_topic(spark, SF):
