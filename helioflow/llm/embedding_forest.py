@@ -3,7 +3,8 @@
 Every tree splits the vectors of a group again and again by random directions, at the
 mean of a cell's projections. Vectors close to a split go to both sides, so a pair near
 the threshold is seldom torn apart, and hardly ever in all trees. Vectors meet only in
-the leaves, where each pair's cosine is computed in double precision.
+the leaves, where all pairs are compared. Comparing is cheap next to moving vectors: leaves
+are large, and a group that fits into as many leaves as there are trees is compared whole.
 
 Equal vectors are one node, however many rows hold them. A leaf that no longer shrinks,
 because its vectors all lie close together, is compared block by block. A pair counts in
@@ -12,6 +13,7 @@ the first leaf that its two vectors share, so leaves report sums and no pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,7 +25,7 @@ from helioflow.llm.components import connected
 from helioflow.session import checkpoint_root
 
 #: Trees, and vectors in a leaf at which a tree stops splitting.
-TREES, LEAF_ROWS = 4, 1500
+TREES, LEAF_ROWS = 4, 16384
 #: Half the width of the band that goes to both sides of a split, in standard deviations
 #: of how far apart a random direction puts two vectors that just reach the threshold.
 SPILL = 0.5
@@ -32,9 +34,9 @@ SPLITS = 4
 #: A cell that kept more than this share of its parent is not split again.
 SHRINKS = 0.8
 #: Vectors of a leaf that meet the others at once.
-BLOCK_ROWS = 2048
-#: Pairs whose leaves are compared at once.
-PAIRS = 1 << 16
+BLOCK_ROWS = 16384
+#: Rows and columns of the cosines computed at once.
+TILE = 512, 4096
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -85,25 +87,30 @@ def _sides(at: Column, middle: Column, band: Column, levels: Column) -> Column:
 
 
 def _leaves(nodes: DataFrame, margin: float, trees: int, leaf_rows: int) -> DataFrame:
-    """``node, vector, leaf, rows``: each node in every leaf of every tree that it falls into."""
-    cells = nodes.select("node", "vector", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"), "comparable")
-    cells = cells.select("node", "vector", "tree", F.xxhash64("comparable", "tree").alias("cell"), F.lit(None).cast("long").alias("parent"))
+    """``node, leaf, rows``: each node in every leaf that it falls into."""
+    groups = nodes.groupBy("comparable").agg(F.count("*").alias("rows"))
+    groups = groups.withColumn("trees", F.when(F.col("rows") > trees * leaf_rows, F.lit(trees)).otherwise(1))
+    cells = nodes.select("node", "comparable").join(groups, "comparable")
+    cells = cells.select("node", "rows", (F.col("trees") > 1).alias("grows"), F.explode(F.sequence(F.lit(1), "trees")).alias("tree"), "comparable")
+    cells = cells.select("node", "tree", F.xxhash64("comparable", "tree").alias("cell"), "rows", "grows").checkpoint()
     done: list[DataFrame] = []
     depth = 0
     while True:
-        cells = cells.withColumn("p", _projector(depth, margin)("vector", "tree"))
-        sizes = cells.groupBy("cell").agg(F.count("*").alias("rows"), F.array(*[F.avg(F.col("p.at")[i]) for i in range(SPLITS)]).alias("middle"))
-        # A split leaves each side somewhat more than half of the cell.
-        levels = F.ceil(F.log(F.col("rows") / (0.8 * leaf_rows)) / np.log(1.75))
-        grows = (F.col("rows") > leaf_rows) & (F.col("parent").isNull() | (F.col("rows") <= SHRINKS * F.col("parent")))
-        sized = cells.join(sizes, "cell").withColumn("levels", F.when(grows, F.least(levels, F.lit(SPLITS))).otherwise(0))
-        codes = _sides(F.col("p.at"), F.col("middle"), F.col("p.band"), F.col("levels"))
-        split = sized.select("node", "vector", "tree", "cell", "rows", (F.col("levels") > 0).alias("grows"), F.explode(codes).alias("code"))
-        split = split.withColumn("cell", F.when(F.col("grows"), F.xxhash64("cell", "code")).otherwise(F.col("cell"))).drop("code").checkpoint()
-        done.append(split.filter(~F.col("grows")).select("node", "vector", F.col("cell").alias("leaf"), "rows"))
-        cells = split.filter("grows").select("node", "vector", "tree", "cell", F.col("rows").alias("parent"))
+        done.append(cells.filter(~F.col("grows")).select("node", F.col("cell").alias("leaf"), "rows"))
+        cells = cells.filter("grows")
         if cells.isEmpty():
             return reduce(DataFrame.union, done)
+        placed = cells.join(nodes.select("node", "vector"), "node").withColumn("p", _projector(depth, margin)("vector", "tree"))
+        placed = placed.select("node", "tree", "cell", "rows", "p").checkpoint()
+        middles = placed.groupBy("cell").agg(F.array(*[F.avg(F.col("p.at")[i]) for i in range(SPLITS)]).alias("middle"))
+        # A split leaves each side somewhat more than half of the cell.
+        levels = F.least(F.ceil(F.log(F.col("rows") / (0.8 * leaf_rows)) / np.log(1.75)), F.lit(SPLITS))
+        codes = _sides(F.col("p.at"), F.col("middle"), F.col("p.band"), levels)
+        split = placed.join(middles, "cell").select("node", "tree", "cell", F.col("rows").alias("parent"), F.explode(codes).alias("code"))
+        split = split.select("node", "tree", F.xxhash64("cell", "code").alias("cell"), "parent")
+        sizes = split.groupBy("cell").agg(F.count("*").alias("rows"))
+        grows = (F.col("rows") > leaf_rows) & (F.col("rows") <= SHRINKS * F.col("parent"))
+        cells = split.join(sizes, "cell").select("node", "tree", "cell", "rows", grows.alias("grows")).checkpoint()
         depth += 1
 
 
@@ -131,6 +138,30 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _close(first: np.ndarray, second: np.ndarray, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs whose cosine is ``threshold`` or more; each pair once if both sides are the same.
+
+    Single precision settles all pairs but those within its error of the threshold,
+    which are computed again in double precision.
+    """
+    error = (first.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    a, b = first.astype(np.float32), second.astype(np.float32)
+    rows, columns = TILE
+    for top in range(0, len(a), rows):
+        for left in range(top // columns * columns if same else 0, len(b), columns):
+            cosines = a[top : top + rows] @ b[left : left + columns].T
+            found = np.flatnonzero(cosines >= threshold - error)
+            i, j = np.divmod(found, cosines.shape[1])
+            sure = cosines.ravel()[found] >= threshold + error
+            i, j = i + top, j + left
+            if same:
+                once = i < j
+                i, j, sure = i[once], j[once], sure[once]
+            unsure = np.flatnonzero(~sure)
+            sure[unsure] = np.einsum("ij,ij->i", first[i[unsure]], second[j[unsure]]) >= threshold
+            yield i[sure], j[sure]
+
+
 def _comparer(threshold: float):
     """Compares the vectors of a leaf, or of two of its blocks."""
 
@@ -147,29 +178,20 @@ def _comparer(threshold: float):
         leaves[np.arange(leaves.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
         first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        links, ends = np.zeros(len(nodes), dtype=np.int64), []
-        step = max(1, (1 << 21) // max(1, len(second)))
-        for start in range(0, len(first), step):
-            part = first[start : start + step]
-            i, j = np.nonzero(units[part] @ units[second].T >= threshold)
-            a, b = part[i], second[j]
-            if low == high:
-                a, b = a[a < b], b[a < b]
-            for at in range(0, len(a), PAIRS):
-                x, y = a[at : at + PAIRS], b[at : at + PAIRS]
+        links, root = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+        for i, j in _close(units[first], units[second], threshold, low == high):
+            x, y = first[i], second[j]
+            if leaves.shape[1] > 1:
                 new = _first_shared(leaf, leaves[x], leaves[y])
                 x, y = x[new], y[new]
-                np.add.at(links, x, copies[y])
-                np.add.at(links, y, copies[x])
+            np.add.at(links, x, copies[y])
+            np.add.at(links, y, copies[x])
+            apart = root[x] != root[y]
+            if apart.any():
                 # What is connected so far, as one link for each node.
-                joined = np.concatenate([*ends, np.stack([x, y])], axis=1) if ends else np.stack([x, y])
-                root = _roots(len(nodes), *joined)
                 hung = np.flatnonzero(root != np.arange(len(nodes)))
-                ends = [np.stack([hung, root[hung]])]
+                root = _roots(len(nodes), np.concatenate([hung, x[apart]]), np.concatenate([root[hung], y[apart]]))
         found = np.flatnonzero(links)
-        root = np.arange(len(nodes))
-        if ends:
-            root[ends[0][0]] = ends[0][1]
         return pa.table({"node": nodes[found], "links": links[found], "other": nodes[root[found]]})
 
     return compare
@@ -177,8 +199,8 @@ def _comparer(threshold: float):
 
 def _links(leaves: DataFrame, nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """``node, links, other`` for each leaf in which a node has links of its own."""
-    placed = leaves.groupBy("node").agg(F.first("vector").alias("vector"), F.collect_set(F.struct("leaf", "rows")).alias("places"))
-    placed = placed.join(nodes.select("node", "copies"), "node").withColumn("leaves", F.col("places.leaf"))
+    placed = leaves.groupBy("node").agg(F.collect_set(F.struct("leaf", "rows")).alias("places"))
+    placed = placed.join(nodes.select("node", "vector", "copies"), "node").withColumn("leaves", F.col("places.leaf"))
     spread = placed.select("node", "vector", "copies", "leaves", F.explode("places").alias("place"))
     blocks = F.ceil(F.col("place.rows") / block_rows).cast("int")
     spread = spread.withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helioflow.llm import embedding_forest, perfect_hash, ranked_search, tokenizer_alignment
+from helioflow.session import checkpoint_root
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FIRST, SECOND = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -191,3 +192,11 @@ def test_vector_links_match_all_pairs(spark, vectors, leaf_rows):
 def test_vectors_of_an_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_forest.near_duplicate_vectors(frame).isEmpty()
+
+
+def test_small_groups_of_vectors_are_one_leaf(spark):
+    checkpoint_root(spark)
+    vector, comparable = F.array(F.cos("id"), F.sin("id")), F.struct(F.lit(1), F.lit(2))
+    nodes = spark.range(300).select(F.col("id").alias("node"), vector.alias("vector"), comparable.alias("comparable"))
+    assert embedding_forest._leaves(nodes, 0.1, trees=4, leaf_rows=100).count() == 300
+    assert embedding_forest._leaves(nodes, 0.1, trees=4, leaf_rows=50).count() >= 1200
