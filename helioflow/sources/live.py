@@ -29,6 +29,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 POLL_SCHEMA = "poll_id bigint, feed string, fetched_at timestamp, status int, body string"
 
 DEFAULT_TIMEOUT = 30.0
+#: Characters of bodies after which a task hands its rows on.
+BATCH_CHARS = 8 << 20
 
 
 def fetch(url: str, timeout: float = DEFAULT_TIMEOUT) -> tuple[int | None, str | None]:
@@ -48,18 +50,35 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _poll_rows(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["poll_id", "feed", "fetched_at", "status", "body"])
+    frame["status"] = frame["status"].astype("Int32")
+    return frame
+
+
+def fetch_in_portions(batches: Iterator[pd.DataFrame], timeout: float, most_chars: int) -> Iterator[pd.DataFrame]:
+    """Fetch every request; poll rows are handed on whenever their bodies reach ``most_chars`` characters."""
+    rows, size = [], 0
+    for batch in batches:
+        for poll_id, feed, url in zip(batch["poll_id"], batch["feed"], batch["url"]):
+            status, body = fetch(url, timeout)
+            rows.append((poll_id, feed, pd.Timestamp(_now()), status, body))
+            size += len(body or "")
+            if size >= most_chars:
+                yield _poll_rows(rows)
+                rows, size = [], 0
+    if rows:
+        yield _poll_rows(rows)
+
+
 def fetch_responses(requests: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Fetch every request ``(poll_id, feed, url)`` inside Spark tasks; returns poll rows."""
+    """Fetch every request ``(poll_id, feed, url)`` inside Spark tasks; returns poll rows.
+
+    However many requests a task has, it holds few responses at a time.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for poll_id, feed, url in zip(batch["poll_id"], batch["feed"], batch["url"]):
-                status, body = fetch(url, timeout)
-                out.append((poll_id, feed, pd.Timestamp(_now()), status, body))
-            frame = pd.DataFrame(out, columns=["poll_id", "feed", "fetched_at", "status", "body"])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+        return fetch_in_portions(batches, timeout, BATCH_CHARS)
 
     return requests.select("poll_id", "feed", "url").mapInPandas(run, POLL_SCHEMA)
 

@@ -1,8 +1,10 @@
 """Connector settings and fallbacks."""
 
+import pandas as pd
 from conftest import data_dir
 from helioflow.plans import connectors
 from helioflow.sinks.tables import connector_available
+from helioflow.sources import live
 from helioflow.sources.tables import Tables
 from helioflow.sources.topic import kafka_options
 
@@ -38,3 +40,14 @@ def test_broker_round_trip_without_a_broker(spark):
         for r in Tables(spark, SF).topic().collect()
     )
     assert got == want
+
+
+def test_fetched_responses_are_handed_on_in_portions(tmp_path):
+    # Made-up responses of 40 characters each.
+    for i in range(10):
+        (tmp_path / f"{i}.json").write_text("x" * 40)
+    requests = pd.DataFrame({"poll_id": range(10), "feed": "flare", "url": [f"file://{tmp_path}/{i}.json" for i in range(10)]})
+    portions = list(live.fetch_in_portions(iter([requests[:7], requests[7:]]), 5, most_chars=100))
+    assert [len(p) for p in portions] == [3, 3, 3, 1]
+    assert [i for p in portions for i in p["poll_id"]] == list(range(10))
+    assert all(body == "x" * 40 for p in portions for body in p["body"])
