@@ -11,6 +11,7 @@ from helioflow.plans import streams
 from helioflow.session import work_dir
 from helioflow.sources.tables import Tables
 from helioflow.sources.topic import read_topic_stream
+from helioflow.streaming import landing, loaders
 from helioflow.streaming.loaders import FailingLoader, await_all, loader_for
 from helioflow.streaming.reports import FirstSeen
 
@@ -101,3 +102,23 @@ def test_running_reports_independent_of_micro_batches(spark):
     assert rows(volume.select("window_start", "key", F.col("messages").cast("bigint"))) == rows(
         streams.topic_volume_by_hour(spark, SF)
     )
+
+
+def test_segments_are_full(spark, tmp_path):
+    landing.land_segments(spark.range(20_000), str(tmp_path / "segments"), 1000, ("id",))
+    files = landing.data_files(spark, str(tmp_path / "segments"))
+    sizes = [spark.read.parquet(f).count() for f in files]
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000
+    assert len(files) <= 23
+
+
+def test_a_batch_is_written_once_without_listing_the_others(spark, tmp_path, monkeypatch):
+    loader = loader_for(schemas.FLARES, str(tmp_path))
+    rows = spark.createDataFrame([], loaders.loaded_schema(schemas.FLARES))
+    with monkeypatch.context() as patched:
+        patched.setattr(loaders, "complete_folders", None)
+        loader.write_rows(rows, 0)
+        first = landing.data_files(spark, loaders.batch_path(loader.table_path, 0))
+        loader.write_rows(rows, 0)
+    assert landing.data_files(spark, loaders.batch_path(loader.table_path, 0)) == first
+    assert set(loaders.complete_folders(spark, loader.table_path)["batch_id"]) == {0}
