@@ -36,7 +36,7 @@ SHRINKS = 0.8
 #: Vectors of a leaf that meet the others at once.
 BLOCK_ROWS = 16384
 #: Rows and columns of the cosines computed at once.
-TILE = 512, 4096
+TILE = 512, 512
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
