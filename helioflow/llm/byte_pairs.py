@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from helioflow.llm.pieces import LONGEST_CACHED, PieceCache, by_bytes, spaced_pieces
+from helioflow.llm.pieces import PieceCache, by_bytes, spaced_pieces
 
 #: How the vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,7 +89,7 @@ class BytePairs:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.pieces))
         self.split = regex.compile(pattern).findall
         self.cuttable = pattern == SPLIT_PATTERN
-        self.cache = PieceCache(lambda piece: self._encode([piece])[0])
+        self.cache = PieceCache()
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         """Ids of texts that are cut by the pattern here; each distinct part is merged once."""
@@ -104,11 +104,10 @@ class BytePairs:
         """The ids of each text; NULL as the empty text."""
         for group in by_bytes(texts):
             cut = [spaced_pieces(text) if self.cuttable else None for text in group]
-            new = [p for p in self.cache.unknown(set().union(*filter(None, cut))) if len(p) <= LONGEST_CACHED]
-            self.cache.update(zip(new, self._encode(new), strict=True))
+            distinct = set().union(*filter(None, cut))
+            ids = dict(zip(distinct, self.cache.look_up(distinct, self._encode), strict=True))
             for text, pieces in zip(group, cut, strict=True):
-                yield self._encode([text])[0] if pieces is None else b"".join(map(self.cache.__getitem__, pieces))
-            self.cache.trim()
+                yield self._encode([text])[0] if pieces is None else b"".join(map(ids.__getitem__, pieces))
 
 
 class _Vocabulary:

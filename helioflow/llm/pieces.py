@@ -7,7 +7,7 @@ worker and looking it up afterwards costs a fraction of encoding every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 #: Distinct pieces kept per generation; at most two generations are held.
 CACHED_PIECES = 300_000
@@ -17,11 +17,6 @@ LONGEST_CACHED = 200
 _TWO_SPACES = re.compile(r"\s\s|\0")
 
 
-def words(text: str) -> list[str]:
-    """Pieces for tokenizers that drop white space: cut at every space and line end."""
-    return text.replace("\n", " ").split(" ")
-
-
 def spaced_pieces(text: str) -> list[str] | None:
     """Pieces for tokenizers that put a space before its word and never join across one.
 
@@ -33,34 +28,32 @@ def spaced_pieces(text: str) -> list[str] | None:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
-class PieceCache(dict):
-    """What ``encode`` gives for each piece; rarely used pieces fall out.
+class PieceCache:
+    """What pieces became; rarely used ones fall out.
 
     Two generations: when the young one is full it becomes the old one, and what is
-    asked for again moves back.
+    asked for again moves back. Nothing here refers to the cache's owner, so both go as
+    soon as the owner is let go.
     """
 
-    def __init__(self, encode: Callable[[str], object]):
-        super().__init__()
-        self.encode = encode
+    def __init__(self, most: int = CACHED_PIECES) -> None:
+        self.most = most
+        self.young: dict[str, object] = {}
         self.old: dict[str, object] = {}
 
-    def __missing__(self, piece: str) -> object:
-        value = self.old.get(piece)
-        if value is None:
-            value = self.encode(piece)
-        if len(piece) <= LONGEST_CACHED:
-            self[piece] = value
-        return value
-
-    def unknown(self, pieces: Iterable[str]) -> list[str]:
-        return [p for p in pieces if p not in self and p not in self.old]
-
-    def trim(self) -> None:
-        """Call between texts: starts a new generation when the young one is full."""
-        if len(self) > CACHED_PIECES:
-            self.old = dict(self)
-            self.clear()
+    def look_up(self, pieces: Collection[str], encode: Callable[[list[str]], Iterable]) -> list:
+        """What each of the distinct ``pieces`` becomes; ``encode`` gets all new ones at once."""
+        found = list(map(self.young.get, pieces))
+        missing = [(at, piece, self.old.get(piece)) for at, (piece, value) in enumerate(zip(pieces, found, strict=True)) if value is None]
+        new = [piece for _, piece, value in missing if value is None]
+        encoded = iter(encode(new) if new else ())
+        for at, piece, value in missing:
+            found[at] = value = next(encoded) if value is None else value
+            if len(piece) <= LONGEST_CACHED:
+                self.young[piece] = value
+        if len(self.young) > self.most:
+            self.old, self.young = self.young, {}
+        return found
 
 
 def by_bytes(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[str]]:

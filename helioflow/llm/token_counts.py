@@ -1,60 +1,87 @@
 """Token counts of whole texts, for budgets and length filters.
 
-Texts are taken in groups of about equal bytes. Each is cut at white space where the
-tokenizer drops it, the pieces a worker has not met yet are encoded in one batch,
-and only lengths leave the Arrow function.
+Texts are taken in portions of about equal bytes. Each is cut at white space where the
+tokenizer drops it, the pieces a worker has not met yet are encoded together, and
+only lengths leave the Arrow function.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioflow.llm.pieces import LONGEST_CACHED, PieceCache, by_bytes, words
+from helioflow.llm.pieces import PieceCache, by_bytes
+from helioflow.llm.words import portions
+
+#: Stands between pieces that are encoded as one text; texts hardly ever hold it.
+MARK = "\x01"
+#: Characters of pieces that are encoded as one text.
+JOINED = 1 << 14
+#: Texts of so many bytes are cut together; pieces per generation of the cache.
+PORTION, CACHED = 8 << 20, 500_000
 
 
 class WordTokenizer:
-    """A tokenizer file with a cache of ``keep(ids)`` for each piece between white space."""
+    """A tokenizer file with a cache of the ids of each piece between white space.
+
+    Ids are little-endian and of type ``kind``: 16-bit integers if the vocabulary allows.
+    """
 
-    def __init__(self, spec: str, keep):
+    def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.keep = keep
-        self.cache = PieceCache(lambda piece: self._encode([piece])[0])
-        one, two = self._ids(["Ab,", " Ab,\n"])
-        both = self._ids(["Ab, Ab,"])[0]
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.cache = PieceCache(CACHED)
+        one, two, both, mark, marked = self._ids(["Ab,", " Ab,\n", "Ab, Ab,", MARK, f"Ab, {MARK} Ab,"])
         #: Whether texts may be cut at white space; other tokenizers take them whole.
         self.cuttable = one == two and both == one + one
+        #: The one id of MARK, if it has one.
+        self.mark = mark[0] if len(mark) == 1 and marked == one + mark + one else None
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> list:
-        return [self.keep(ids) for ids in self._ids(texts)]
+    def _each(self, texts: list[str]) -> Iterator[bytes]:
+        return (np.array(ids, self.kind).tobytes() for ids in self._ids(texts))
 
-    def each(self, texts: list[str | None]):
-        """For every text, the kept values of its pieces in order."""
-        for group in by_bytes(texts):
-            if not self.cuttable:
-                yield from ([value] for value in self._encode(group))
+    def _pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of each piece; a call for every single one would take twice as long."""
+        for group in by_bytes(pieces, JOINED):
+            ids = np.array(self._ids([f" {MARK} ".join(group)])[0], self.kind)
+            marks = np.flatnonzero(ids == self.mark) if self.mark is not None else ids[:0]
+            if len(marks) != len(group) - 1:  # a piece holds the mark itself
+                yield from self._each(group)
                 continue
-            cut = [words(text) for text in group]
-            new = [p for p in self.cache.unknown(set().union(*cut)) if len(p) <= LONGEST_CACHED]
-            self.cache.update(zip(new, self._encode(new), strict=True))
-            for pieces in cut:
-                yield map(self.cache.__getitem__, pieces)
-            self.cache.trim()
+            data, width = ids.tobytes(), self.kind.itemsize
+            starts, ends = [0, *((marks + 1) * width).tolist()], [*(marks * width).tolist(), len(data)]
+            yield from (data[a:b] for a, b in zip(starts, ends, strict=True))
+
+    def _portion(self, texts: pa.Array) -> pa.Array:
+        if not self.cuttable:
+            return pa.array(self._each(texts.to_pylist()), pa.binary())
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        pieces = cut.values.dictionary_encode()
+        ids = pa.array(self.cache.look_up(pieces.dictionary.to_pylist(), self._pieces), pa.binary()).take(pieces.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), b"")
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as one binary value; NULL as the empty text."""
+        found = [self._portion(texts.slice(start, end - start).fill_null("")) for start, end in portions(texts, PORTION)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
 
 @lru_cache(maxsize=1)
-def _counter(spec: str) -> WordTokenizer:
-    return WordTokenizer(spec, len)
+def word_tokenizer(spec: str) -> WordTokenizer:
+    return WordTokenizer(spec)
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", limit: int = 2048) -> DataFrame:
@@ -70,7 +97,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text",
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array((sum(lengths) for lengths in _counter(spec.value).each(texts.to_pylist())), pa.int64())
+        tokenizer = word_tokenizer(spec.value)
+        return pc.divide(pc.binary_length(tokenizer.encode(texts)), tokenizer.kind.itemsize).cast(pa.int64())
 
     n_tokens = count(F.col(text))
     return docs.withColumns(

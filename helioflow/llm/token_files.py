@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioflow.llm import range_coding
 from helioflow.llm.range_coding import BLOCK, FrequencyTable
-from helioflow.llm.token_counts import WordTokenizer
+from helioflow.llm.token_counts import word_tokenizer
 
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT = 4 * BLOCK
@@ -34,28 +34,18 @@ _BLOCK_TYPE = pa.list_(
 )
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u2").tobytes()
-
-
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> WordTokenizer:
-    encoder = WordTokenizer(spec, _packed)
-    if encoder.tokenizer.get_vocab_size() > 1 << 16:
-        raise ValueError("ids must fit in 16 bits")
-    return encoder
-
-
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, text: str, bounds: list[float]) -> DataFrame:
     """``key``, ``shard`` and ``ids``: little-endian 16-bit ids with ``end_id`` last."""
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    end, edges = _packed([end_id]), np.array(bounds)
+    end, edges = np.array([end_id], "<u2").tobytes(), np.array(bounds)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        found = _encoder(spec.value).each(texts.to_pylist())
-        return pa.array((b"".join([*pieces, end]) for pieces in found), pa.binary())
+        tokenizer = word_tokenizer(spec.value)
+        if tokenizer.kind != "<u2":
+            raise ValueError("ids must fit in 16 bits")
+        return pc.binary_join_element_wise(tokenizer.encode(texts), end, b"")
 
     @F.arrow_udf("int")
     def shard_of(keys: pa.Array) -> pa.Array:

@@ -44,6 +44,8 @@ FLOOR = 0.003
 #: Words for Spark and Python alike; combining marks belong to them.
 WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD = regex.compile(WORD)
+#: Words that are spelled out at once; each takes about a kilobyte then.
+SPELLED = 8192
 _START, _END = 2, 3
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, i, 1 << 64)) for i in range(ORDER)]
@@ -156,7 +158,16 @@ class ClassModels:
     @cached_property
     def known(self) -> PieceCache:
         """Differences of words met before, in this process."""
-        return PieceCache(lambda word: complex(self.differences([word])[0]))
+        return PieceCache()
+
+    def differences_of(self, words: set[str]) -> dict[str, complex]:
+        """``differences`` by word, worked out once for each and a few words at a time."""
+
+        def unknown(new: list[str]) -> Iterator[complex]:
+            for start in range(0, len(new), SPELLED):
+                yield from self.differences(new[start : start + SPELLED]).tolist()
+
+        return dict(zip(words, self.known.look_up(words, unknown), strict=True))
 
 
 class _Fitted:
@@ -190,14 +201,11 @@ def _evidence(models: Broadcast):
 
     @F.arrow_udf("double")
     def measure(texts: pa.Array) -> pa.Array:
-        known = models.value.known
         out = []
         for group in by_bytes(texts.to_pylist()):
             cut = [_WORD.findall(text.lower()) for text in group]
-            new = known.unknown(set().union(*cut))
-            known.update(zip(new, models.value.differences(new).tolist(), strict=True))
-            out += [evidence(np.fromiter(map(known.__getitem__, words), complex, len(words))) for words in cut]
-            known.trim()
+            found = models.value.differences_of(set().union(*cut))
+            out += [evidence(np.fromiter(map(found.__getitem__, words), complex, len(words))) for words in cut]
         return pa.array(out, pa.float64())
 
     return measure
