@@ -17,12 +17,13 @@ from helioflow.llm.jaccard_join import one_per_group
 from helioflow.llm.queries import table, tokenizer_file
 from helioflow.llm.secret_scans import redacted
 from helioflow.llm.toxicity import toxicity_scorer
-from helioflow.session import ship_library, work_dir
+from helioflow.session import bound_arrow_batches, ship_library, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that score as toxic, learned from the table of labels."""
     ship_library(spark)
+    bound_arrow_batches(spark)
     score = toxicity_scorer(docs, table(spark, sf_dir, "labels"))
     return docs.filter(score("text") < 0.5)
 
@@ -30,12 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest id, of each group of near-duplicates."""
     ship_library(spark)
+    bound_arrow_batches(spark)
     return one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents of which a twentieth or more occurs in the benchmark."""
     ship_library(spark)
+    bound_arrow_batches(spark)
     return decontaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
@@ -48,6 +51,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text (little-endian unsigned 32-bit integers), and whether they decode to it."""
     ship_library(spark)
+    bound_arrow_batches(spark)
     round_trip = byte_pair_columns(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken")).round_trip
     text = F.coalesce("text", F.lit(""))
     encoded = docs.select("doc_id", "lang", "source", text.alias("text"), round_trip("text").alias("bpe"))

@@ -44,6 +44,8 @@ ENOUGH = 1 << 32
 #: Rows and n-grams of one block of the product.
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 2_000_000
 COLUMNS = 4096
+#: Bytes of texts whose n-grams are in memory at once, at some twenty times that size.
+PORTION = 4 << 20
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -69,7 +71,7 @@ def document_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """``id, n_shingles, node``; node is NULL for documents without words."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, most=PORTION):
             sets = [(len(s), _key(s) if len(s) else None) for s in _sets(batch["text"], size)]
             counts, nodes = zip(*sets, strict=True) if sets else ((), ())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())], ["id", "n_shingles", "node"])
@@ -97,7 +99,7 @@ def _ranks(docs: DataFrame, text: str, size: int, parts: int) -> _Ranks:
     most = max(1, RANKED // parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, most=PORTION):
             sets = list(_distinct_sets(batch["text"], size).values())
             if sets:
                 yield counted(np.concatenate(sets), parts)
@@ -187,7 +189,7 @@ def _candidate_edges(docs: DataFrame, text: str, size: int, percent: int) -> Dat
     packed = "part int, columns binary, nodes binary, needs binary, common boolean"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, most=PORTION):
             sets = _distinct_sets(batch["text"], size)
             if not sets:
                 continue
@@ -318,7 +320,7 @@ def _product(docs: DataFrame, members: DataFrame, key: str, text: str, size: int
     wanted = placed.select(F.col("id").alias("_id"), F.col("node").alias("_node"), "root", "blocks", "side", F.when(F.col("blocks") == 1, shared).otherwise(F.col("root")).alias("task"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, most=PORTION):
             kept = [(i, s.tobytes()) for i, (s, node) in enumerate(zip(_sets(batch["text"], size), batch["node"].to_pylist(), strict=True)) if len(s) and _key(s) == node]
             rows = batch.select(["node", "group", "blocks", "side", "task"]).take(pa.array([i for i, _ in kept], pa.int64()))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([s for _, s in kept], pa.binary())], [*rows.schema.names, "shingles"])

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 
 #: Distinct pieces kept per generation; at most two generations are held.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 #: Longer pieces are encoded each time, so that no huge "word" stays in memory.
 LONGEST_CACHED = 200
 

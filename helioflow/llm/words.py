@@ -86,10 +86,10 @@ def portions(texts: pa.Array, most: int = 4 * SLICE_BYTES) -> Iterator[tuple[int
         start = end
 
 
-def in_portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_portions(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in smaller ones, by the bytes of a text column."""
     for batch in batches:
-        for start, end in portions(batch[column], 8 * SLICE_BYTES):
+        for start, end in portions(batch[column], most):
             yield batch.slice(start, end - start)
 
 
