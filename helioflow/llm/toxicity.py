@@ -21,14 +21,16 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import regex
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioflow.llm.labelled import labelled_sample
 from helioflow.llm.pieces import PieceCache, by_bytes
 from helioflow.llm.words import mix
+from helioflow.session import work_dir
 
 #: Bytes of an n-gram: one byte given up to seven before it.
 ORDER = 8
@@ -171,13 +173,18 @@ class ClassModels:
 
 
 class _Fitted:
-    """Pickled models on their way to the workers, which alone unpack them."""
+    """Models in a file that Spark hands to its workers, which unpack them on first use.
 
-    def __init__(self, pickled: bytes):
-        self.pickled = pickled
+    It is broadcast, so a worker that goes on with another job lets go of the models.
+    The file stays with the Spark context.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
 
-    def __reduce__(self):
-        return pickle.loads, (self.pickled,)
+    @cached_property
+    def models(self) -> ClassModels:
+        return pickle.loads(pq.ParquetFile(SparkFiles.get(self.name)).read()["models"][0].as_buffer())
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +203,7 @@ def evidence(words: np.ndarray) -> float:
     return float(np.log(max(text, 0.0) + FLOOR) + worst)
 
 
-def _evidence(models: Broadcast):
+def _evidence(fitted: Broadcast):
     """A function from a text column to the evidence that it is toxic."""
 
     @F.arrow_udf("double")
@@ -204,7 +211,7 @@ def _evidence(models: Broadcast):
         out = []
         for group in by_bytes(texts.to_pylist()):
             cut = [_WORD.findall(text.lower()) for text in group]
-            found = models.value.differences_of(set().union(*cut))
+            found = fitted.value.models.differences_of(set().union(*cut))
             out += [evidence(np.fromiter(map(found.__getitem__, words), complex, len(words))) for words in cut]
         return pa.array(out, pa.float64())
 
@@ -239,12 +246,16 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     judge = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     words = sample.filter(~judge).select("label", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
-    # The words of a bounded sample; spelling them out takes more memory than the driver should give.
-    fitted = counts.repartition(1).mapInArrow(_fit, "models binary").toArrow()["models"]
-    if not len(fitted):
+    # The words of a bounded sample; one task spells them out. The models go to the workers as a
+    # file: on their way through the driver, several copies of them would make its heap grow.
+    folder = f"{work_dir(spark, 'toxicity')}/models"
+    counts.repartition(1).mapInArrow(_fit, "models binary").write.parquet(folder)
+    written = spark.read.schema("models binary").parquet(folder)
+    if written.isEmpty():
         return lambda column: F.lit(0.0)
-    measure = _evidence(spark.sparkContext.broadcast(_Fitted(fitted[0].as_py())))
-    del fitted
+    (file,) = written.inputFiles()
+    spark.sparkContext.addFile(file)
+    measure = _evidence(spark.sparkContext.broadcast(_Fitted(file.rsplit("/", 1)[-1])))
     judged = sample.filter(judge).select(measure("text").alias("value"), "label").toArrow()
     values, truth = judged["value"].to_numpy(), judged["label"].to_numpy()
     cut = threshold(values, truth) if len(truth) and 0 < truth.sum() < len(truth) else np.log(2 * FLOOR) + 1
